@@ -1,0 +1,36 @@
+"""Join helpers that keep a small side small and a skewed key spread out."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest side, in rows, that may be shipped whole to every task.
+BROADCAST_ROW_LIMIT = 2_000_000
+# Salt fan-out when the small side turns out too large to broadcast.
+DEFAULT_SALTS = 32
+
+
+def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> bool:
+    """Check, with a bounded job, that ``df`` has at most ``max_rows`` rows."""
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
+def join_small(big: DataFrame, small: DataFrame, on: list[str], how: str = "inner",
+               max_rows: int = BROADCAST_ROW_LIMIT,
+               salts: int = DEFAULT_SALTS) -> DataFrame:
+    """Join ``big`` to a side expected to be small, on a low-cardinality key.
+
+    When the small side is proven to fit (a bounded count), it is broadcast
+    and ``big`` is never shuffled.  Otherwise the join salts the key: ``big``
+    gets a deterministic salt from a hash of its row and ``small`` is
+    replicated once per salt, so a hot key (a size label worn by a third of
+    all people, say) spreads over ``salts`` tasks instead of one.
+    """
+    if fits_broadcast(small, max_rows):
+        return big.join(F.broadcast(small), on, how)
+    salted_big = big.withColumn(
+        "_salt", F.pmod(F.xxhash64(*[F.col(c) for c in big.columns]), F.lit(salts)))
+    salted_small = small.withColumn(
+        "_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1)).cast("array<bigint>")))
+    return salted_big.join(salted_small, on + ["_salt"], how).drop("_salt")
