@@ -54,14 +54,18 @@ def daily_counts(requests: DataFrame, feed: DataFrame) -> DataFrame:
 
 
 def approx_daily_requesters(requests: DataFrame, feed: DataFrame,
-                            rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct shoppers per day and category.
-
-    The sketch has a fixed size per group and merges map-side, so it needs
-    neither a shuffle of user ids nor memory that grows with a hot day.
+                            lg_k: int = 14) -> DataFrame:
+    """HLL sketch estimate of distinct shoppers per day and category.
+
+    DataSketches HLL keeps small groups in an exact list or set mode and
+    switches to a fixed-size sketch (relative error about 1.04 / sqrt(2^lg_k),
+    0.8% at lg_k 14) for large ones.  Sketches merge map-side, so neither user
+    ids nor memory that grows with a hot day are shuffled.  (The built-in
+    HyperLogLog++ has no exact small mode and can miss one of eight.)
     """
     return (_with_category(requests, feed).groupBy("day", "category")
-            .agg(F.approx_count_distinct("user_id", rsd).cast("double").alias("shoppers")))
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("user_id", lg_k))
+                 .cast("double").alias("shoppers")))
 
 
 def top_requested(requests: DataFrame, n: int = 100) -> DataFrame:
