@@ -1,0 +1,151 @@
+"""Incremental tables on plain parquet: upserts as a keyed change log.
+
+Without a transactional table format, an upsert is stored as a change log:
+every batch writes its rows to its own partition ``batch_id=<n>``, and readers
+take the latest row per key.  Writing a batch costs O(batch), never a rewrite
+of the table; re-applying a batch overwrites its own partition with the same
+rows, so it is harmless; and a crash before the write completes leaves the
+batch to be applied again.  Readers fold the log with one aggregation that
+combines map-side before the shuffle.  ``compact`` folds the log into a
+single base partition when it grows long.
+
+Three tables use this:
+
+* the *current feed*: raw rows, latest ``fetched_at`` per variant wins, so
+  late rows never replace newer fetches and batch order does not matter;
+* *clean variants* and *size charts*: rows recomputed for the keys a batch
+  touches, the entry of the latest batch wins, and a tombstone removes a key
+  whose current rows turned invalid.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.errors import AnalysisException
+
+from fitweave.operators import feed as feedops
+from fitweave.operators.charts import size_charts
+from fitweave.session import cut_lineage
+
+LOG = "log"
+BATCH = "batch_id"
+DELETED = "_deleted"
+
+
+def _log_path(table: str) -> str:
+    return f"{table.rstrip('/')}/{LOG}"
+
+
+def write_log_entry(df: DataFrame, table: str, batch_id: int) -> None:
+    """Write one batch's rows as partition ``batch_id`` (overwriting a replay)."""
+    df.write.mode("overwrite").parquet(f"{_log_path(table)}/{BATCH}={batch_id:012d}")
+
+
+def read_log(spark: SparkSession, table: str) -> DataFrame:
+    return spark.read.parquet(_log_path(table))
+
+
+def has_log(spark: SparkSession, table: str) -> bool:
+    """Whether any batch has been written to ``table`` yet."""
+    try:
+        spark.read.parquet(_log_path(table)).schema
+    except AnalysisException:
+        return False
+    return True
+
+
+def latest_by(log: DataFrame, key: str, order: str) -> DataFrame:
+    """Per ``key`` the row with the greatest ``order`` (ties: identical rows)."""
+    cols = [c for c in log.columns if c != BATCH]
+    return (log.groupBy(key).agg(F.max_by(F.struct(*cols), F.col(order)).alias("_r"))
+            .select("_r.*"))
+
+
+def latest_entries(spark: SparkSession, table: str, key: str) -> DataFrame:
+    """Live rows of a recomputed table: latest batch entry per key, no tombstones."""
+    log = read_log(spark, table)
+    cols = [c for c in log.columns if c not in (BATCH,)]
+    out = (log.groupBy(key).agg(F.max_by(F.struct(*cols), F.col(BATCH)).alias("_r"))
+           .select("_r.*"))
+    return out.filter(~F.col(DELETED)).drop(DELETED)
+
+
+# --- current feed ------------------------------------------------------------
+
+def apply_feed_batch(spark: SparkSession, table: str, batch: DataFrame,
+                     batch_id: int) -> None:
+    """Merge a batch of raw feed rows into the current-feed table."""
+    write_log_entry(batch, table, batch_id)
+
+
+def read_current_feed(spark: SparkSession, table: str) -> DataFrame:
+    """The latest fetch of every variant, raw columns unchanged."""
+    return latest_by(read_log(spark, table), "ProductUrlId", "fetched_at")
+
+
+def compact(spark: SparkSession, table: str, key: str, order: str,
+            upto_batch: int, staging: str) -> None:
+    """Fold the log into one partition ``upto_batch`` (for the current feed).
+
+    The folded rows are first written to ``staging`` (a fresh folder), then
+    written as the new entry; older partitions are then redundant and can be
+    dropped by the caller's retention job.
+    """
+    folded = latest_by(read_log(spark, table).filter(F.col(BATCH) <= upto_batch), key, order)
+    folded.write.mode("overwrite").parquet(staging)
+    write_log_entry(spark.read.parquet(staging), table, upto_batch)
+
+
+# --- clean variants ----------------------------------------------------------
+
+CLEAN_COLUMNS = ["index", "key", "name", "gender", "category", "size", "brand",
+                 "shoulder", "chest", "waist", "pelvis", "hip", "thigh", "fetched_at"]
+
+
+def clean_entries(current_rows: DataFrame, touched: DataFrame) -> DataFrame:
+    """Clean-table entries for touched variant ids: a row, or a tombstone."""
+    valid = (feedops.normalize_feed(feedops.validate_feed(current_rows),
+                                    keep_fetched_at=True).select(*CLEAN_COLUMNS))
+    keys = touched.select(F.col("ProductUrlId").alias("index")).distinct()
+    return (keys.join(valid, "index", "left")
+            .withColumn(DELETED, F.col("key").isNull())
+            .select(*CLEAN_COLUMNS, DELETED))
+
+
+# --- size charts -------------------------------------------------------------
+
+def touched_products(spark: SparkSession, feed_table: str, batch: DataFrame) -> DataFrame:
+    """Products a batch touches: its own, plus any product a variant moves from."""
+    own = batch.select("ProductId")
+    if not has_log(spark, feed_table):
+        return own.distinct()
+    ids = batch.select("ProductUrlId").distinct()
+    stored = (read_current_feed(spark, feed_table).join(ids, "ProductUrlId", "left_semi")
+              .select("ProductId"))
+    return own.unionByName(stored).distinct()
+
+
+def chart_entries_for(spark: SparkSession, feed_table: str, products: DataFrame) -> DataFrame:
+    """Rebuilt charts of ``products``, with tombstones for those left empty."""
+    current = read_current_feed(spark, feed_table).join(products, "ProductId", "left_semi")
+    charts = size_charts(feedops.dedupe_colors(
+        feedops.normalize_feed(feedops.validate_feed(current))))
+    keys = products.select(F.col("ProductId").alias("key"))
+    return (keys.join(charts, "key", "left")
+            .withColumn(DELETED, F.col("chart").isNull()))
+
+
+def refresh_charts(spark: SparkSession, feed_table: str, charts_table: str,
+                   batch: DataFrame, batch_id: int) -> None:
+    """Apply a feed batch, then rebuild only the charts of touched products."""
+    # Touched products read the stored state, so they are fixed (with a
+    # reliable checkpoint) before the batch lands in that state.
+    touched = cut_lineage(touched_products(spark, feed_table, batch))
+    apply_feed_batch(spark, feed_table, batch, batch_id)
+    write_log_entry(chart_entries_for(spark, feed_table, touched), charts_table, batch_id)
+
+
+def read_charts(spark: SparkSession, charts_table: str) -> DataFrame:
+    return latest_entries(spark, charts_table, "key")
+
