@@ -355,3 +355,9 @@ CATALOG_LANDING_LOAD_SQL = f"SELECT * FROM garment_catalog WHERE {VALID_CATALOG}
 CATALOG_CSV_ROUNDTRIP_SQL = "SELECT * FROM garment_catalog"
 
 
+
+
+def garment_shape_clusters(spark: SparkSession, data_dir: str, k: int = 8) -> DataFrame:
+    """Products grouped by k-means over their five shares (cluster, distance)."""
+    from fitweave.operators.clusters import shape_clusters
+    return shape_clusters(_products(spark, data_dir), k=k)

@@ -219,3 +219,17 @@ def test_garment_group_codes(spark, mid_dir):
     for r in rows:
         parts = r.group.split("-")
         assert parts[0] == r.gender[0] and parts[3] == str(r.n) and len(parts[2]) >= 3
+
+
+def test_shape_clusters_assign_nearest_centre(spark, mid_dir):
+    import numpy as np
+    from fitweave.operators.clusters import assign_shape_clusters, fit_shape_clusters
+    products = catalog.size_runs(spark, mid_dir)
+    model = fit_shape_clusters(products, k=6)
+    out = assign_shape_clusters(products, model).toPandas()
+    centres = np.array(model.clusterCenters())
+    pts = out[["shoulder", "chest", "waist", "hip", "thigh"]].to_numpy()
+    d = ((pts[:, None, :] - centres[None, :, :]) ** 2).sum(axis=2)
+    assert len(out) == products.count()
+    assert np.allclose(d.min(axis=1), out.distance.to_numpy())
+    assert (d[np.arange(len(out)), out.cluster.to_numpy()] <= d.min(axis=1) + 1e-12).all()
