@@ -12,8 +12,7 @@ from pyspark.sql import functions as F
 
 from fitweave.dimensions import (BASE_DIMENSIONS, EXTENDED_DIMENSIONS,
                                  FEED_BASE_MEASURES)
-from fitweave.functions.numbers import (decimal_or_zero, is_decimal_text,
-                                        width_or_round)
+from fitweave.functions.numbers import DECIMAL_PATTERN, decimal_or_zero, width_or_round
 from fitweave.functions.text import strip_ws
 
 GENDERS = ["male", "female"]
@@ -32,16 +31,52 @@ def current_feed(feed: DataFrame, key: str = "ProductUrlId",
     the fetch.  ``max_by`` is combined map-side before the shuffle, which keeps
     a variant fetched very often from loading one task.
     """
-    cols = feed.columns
-    return (feed.groupBy(key)
-            .agg(F.max_by(F.struct(*cols), F.col(ts)).alias("_r"))
-            .select("_r.*"))
+    return latest_row(feed, [key], ts)
+
+
+def latest_row(df: DataFrame, keys: list[str], order: str) -> DataFrame:
+    """Per ``keys`` the row with the greatest ``order``, columns in place.
+
+    Grouping columns are kept as grouping output (not struct fields), so
+    Spark knows the result stays partitioned by them.
+    """
+    rest = [c for c in df.columns if c not in keys]
+    picked = (df.groupBy(*keys)
+              .agg(F.max_by(F.struct(*rest), F.col(order)).alias("_r")))
+    return picked.select(*[F.col(c) if c in keys else F.col(f"_r.{c}") for c in df.columns])
+
+
+def earliest_row(df: DataFrame, keys: list[str], order: str) -> DataFrame:
+    """Per ``keys`` the row with the least ``order``, columns in place."""
+    rest = [c for c in df.columns if c not in keys]
+    picked = (df.groupBy(*keys)
+              .agg(F.min_by(F.struct(*rest), F.col(order)).alias("_r")))
+    return picked.select(*[F.col(c) if c in keys else F.col(f"_r.{c}") for c in df.columns])
+
+
+STRIPPED = "_s_"  # prefix of helper columns holding stripped measure text
+
+
+def with_stripped_measures(df: DataFrame, cols: list[str] = FEED_BASE_MEASURES) -> DataFrame:
+    """Add each measure stripped of white space once, as ``_s_<name>``."""
+    return df.select("*", *[strip_ws(c).alias(STRIPPED + c) for c in cols])
+
+
+def drop_stripped(df: DataFrame) -> DataFrame:
+    return df.drop(*[c for c in df.columns if c.startswith(STRIPPED)])
+
+
+def _stripped_ok(c: str) -> Column:
+    s = F.col(STRIPPED + c)
+    return F.coalesce(s.rlike(DECIMAL_PATTERN)
+                      & (F.abs(s.try_cast("double")) < F.lit(float("inf"))), F.lit(False))
 
 
 def measures_ok(cols: list[str] = FEED_BASE_MEASURES) -> Column:
+    """All measures are finite decimals (needs ``with_stripped_measures``)."""
     ok = F.lit(True)
     for c in cols:
-        ok = ok & is_decimal_text(c)
+        ok = ok & _stripped_ok(c)
     return ok
 
 
@@ -64,22 +99,27 @@ def first_bad_measure() -> Column:
     """Name of the first base measure (in column order) that is not a number."""
     expr = F.lit(None).cast("string")
     for c in reversed(FEED_BASE_MEASURES):
-        expr = F.when(~is_decimal_text(c), F.lit(c)).otherwise(expr)
+        expr = F.when(~_stripped_ok(c), F.lit(c)).otherwise(expr)
     return expr
 
 
 def validate_feed(feed: DataFrame) -> DataFrame:
     """Keep valid rows, all columns unchanged, repeats included."""
-    return feed.filter(is_valid_feed_row())
+    return drop_stripped(with_stripped_measures(feed).filter(is_valid_feed_row()))
 
 
 def quarantine_feed(feed: DataFrame) -> DataFrame:
     """Failing rows with ``reason`` and, for bad measures, ``bad_column``."""
-    reason = rejection_reason()
-    return (feed.withColumn("reason", reason)
-            .filter(F.col("reason").isNotNull())
-            .withColumn("bad_column",
-                        F.when(F.col("reason") == BAD_MEASURE, first_bad_measure())))
+    checked = with_stripped_measures(feed).withColumn("reason", rejection_reason())
+    return drop_stripped(
+        checked.filter(F.col("reason").isNotNull())
+        .withColumn("bad_column",
+                    F.when(F.col("reason") == BAD_MEASURE, first_bad_measure())))
+
+
+def feed_rejections(feed: DataFrame) -> DataFrame:
+    """Every row with its rejection ``reason`` (null when valid)."""
+    return drop_stripped(with_stripped_measures(feed).withColumn("reason", rejection_reason()))
 
 
 def normalized_measures(extended: bool = False) -> list[Column]:
@@ -124,16 +164,18 @@ def dedupe_colors(variants: DataFrame) -> DataFrame:
 
     A null size forms one group.  Applying it twice changes nothing.
     """
-    cols = variants.columns
-    return (variants.groupBy("key", "size")
-            .agg(F.min_by(F.struct(*cols), F.col("index")).alias("_r"))
-            .select("_r.*"))
+    return earliest_row(variants, ["key", "size"], "index")
 
 
 def clean_variants(feed: DataFrame, extended: bool = False) -> DataFrame:
-    """Current, valid, normalised variants with colourways collapsed."""
-    return dedupe_colors(normalize_feed(validate_feed(current_feed(feed)),
-                                        extended=extended))
+    """Current, valid, normalised variants with colourways collapsed.
+
+    The variants are hash-partitioned by product once; the colour dedupe
+    (grouped by product and size) and any later per-product step such as
+    ``size_charts`` reuse that partitioning instead of shuffling again.
+    """
+    variants = normalize_feed(validate_feed(current_feed(feed)), extended=extended)
+    return dedupe_colors(variants.repartition("key"))
 
 
 def ordered_variants(variants: DataFrame, n: int = 0) -> DataFrame:

@@ -15,7 +15,6 @@ from fitweave.dimensions import SHAPE_NAMES
 from fitweave.functions.material import material_code
 from fitweave.operators.classifier import predict_titles
 from fitweave.operators.codebooks import gender_codebook, shape_codebook
-from fitweave.operators.joins import join_small
 
 OUTPUT = ["key", "brand", "category", "gender", "size", "material", *SHAPE_NAMES, "group"]
 
@@ -33,11 +32,10 @@ def group_codes(products: DataFrame, model: PipelineModel,
     shapes = shapes if shapes is not None else shape_codebook(products)
     genders = genders if genders is not None else gender_codebook(products)
     predicted = predict_titles(model, products)
-    with_shape = join_small(predicted, shapes.withColumnRenamed("code", "_shape"),
-                            SHAPE_NAMES, how="left")
-    with_gender = join_small(
-        with_shape, genders.select(F.col("value").alias("gender"),
-                                   F.col("code").alias("_gender")),
+    with_shape = predicted.join(shapes.withColumnRenamed("code", "_shape"),
+                                SHAPE_NAMES, how="left")
+    with_gender = with_shape.join(
+        genders.select(F.col("value").alias("gender"), F.col("code").alias("_gender")),
         ["gender"], how="left")
     group = F.concat(F.col("_gender"), F.lit("-"), F.col("prediction").cast("string"),
                      F.lit("-"), F.col("_shape"), F.lit("-"),

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from fitweave.dimensions import BASE_NAMES, SHOPPER_BODY
 from fitweave.operators.charts import chart_entries
 from fitweave.operators.fit import residual
-from fitweave.operators.joins import join_small
 
 SHOPPER_DIMS = [d for d, _ in SHOPPER_BODY]
 
@@ -23,7 +22,10 @@ SHOPPER_DIMS = [d for d, _ in SHOPPER_BODY]
 def ease_columns(ease: DataFrame, dims: list[str]) -> DataFrame:
     """Ease means pivoted to one row per (category, gender): ``e_<dim>``.
 
-    The result is bounded by categories x genders, so it is broadcast.
+    The table holds one row per category and gender.  It is joined without a
+    hint: adaptive execution measures it after its aggregation and broadcasts
+    it when it is under the broadcast threshold, with no extra pass over the
+    inputs to check its size.
     """
     return (ease.filter(F.col("dimension").isin(dims))
             .groupBy("category", "gender")
@@ -59,7 +61,7 @@ def recommend_sizes(requests: DataFrame, bodies: DataFrame, charts: DataFrame,
 
     ``bodies`` has ``user_id`` and shopper measures (``shoulderM`` ...).
     Requests are reduced to distinct pairs first; the chart side of the join
-    is a handful of rows per product, and the ease table is broadcast.  A
+    is a handful of rows per product, and the ease table is tiny.  A
     popular product is a hot join key: adaptive execution splits its
     partition of requests, and every task still joins against the small
     chart slice of that product.
@@ -69,7 +71,7 @@ def recommend_sizes(requests: DataFrame, bodies: DataFrame, charts: DataFrame,
     entries = chart_entries(charts).select(
         "key", "category", "gender", "index", "size", *SHOPPER_DIMS)
     rows = pairs.join(body, "user_id").join(entries, "key")
-    rows = join_small(rows, ease_columns(ease, SHOPPER_DIMS), ["category", "gender"], "left")
+    rows = rows.join(ease_columns(ease, SHOPPER_DIMS), ["category", "gender"], "left")
     return best_size(rows.withColumn("score", score(SHOPPER_DIMS)), ["user_id", "key"])
 
 
@@ -84,7 +86,7 @@ def hit_rate(pairs: DataFrame, charts: DataFrame, ease: DataFrame) -> DataFrame:
                            *[f"u_{d}" for d in BASE_NAMES])
     entries = chart_entries(charts).select("key", "index", "size", *BASE_NAMES)
     rows = wearers.join(entries, "key")
-    rows = join_small(rows, ease_columns(ease, BASE_NAMES), ["category", "gender"], "left")
+    rows = rows.join(ease_columns(ease, BASE_NAMES), ["category", "gender"], "left")
     scored = rows.withColumn("score", score(BASE_NAMES))
     advised = (scored.filter(F.col("score").isNotNull())
                .groupBy("user_id", "key", "category", "gender", "worn")

@@ -67,8 +67,8 @@ def feed_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_rejection_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     """Failing raw rows counted per stripped brand and reason."""
-    q = feed(spark, data_dir).select(strip_ws("brand").alias("brand"),
-                                     feedops.rejection_reason().alias("reason"))
+    q = feedops.feed_rejections(feed(spark, data_dir)).select(
+        strip_ws("brand").alias("brand"), "reason")
     return (q.filter(F.col("reason").isNotNull())
             .groupBy("brand", "reason").agg(F.count("*").alias("rows")))
 

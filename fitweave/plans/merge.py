@@ -57,17 +57,12 @@ def has_log(spark: SparkSession, table: str) -> bool:
 
 def latest_by(log: DataFrame, key: str, order: str) -> DataFrame:
     """Per ``key`` the row with the greatest ``order`` (ties: identical rows)."""
-    cols = [c for c in log.columns if c != BATCH]
-    return (log.groupBy(key).agg(F.max_by(F.struct(*cols), F.col(order)).alias("_r"))
-            .select("_r.*"))
+    return feedops.latest_row(log.drop(BATCH), [key], order)
 
 
 def latest_entries(spark: SparkSession, table: str, key: str) -> DataFrame:
     """Live rows of a recomputed table: latest batch entry per key, no tombstones."""
-    log = read_log(spark, table)
-    cols = [c for c in log.columns if c not in (BATCH,)]
-    out = (log.groupBy(key).agg(F.max_by(F.struct(*cols), F.col(BATCH)).alias("_r"))
-           .select("_r.*"))
+    out = feedops.latest_row(read_log(spark, table), [key], BATCH).drop(BATCH)
     return out.filter(~F.col(DELETED)).drop(DELETED)
 
 
