@@ -7,7 +7,7 @@ layers followed by the 2-digit codes of the three largest distinct fibres.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 OUTER = "겉감"   # outer layer
@@ -79,7 +79,11 @@ def material_code(material: Column | str) -> Column:
     descending, outer before lining, then code and name; ``99`` fills unknown
     fibres and missing slots.
     """
-    layers = material_layers(material)
+    return material_code_from_layers(material_layers(material))
+
+
+def material_code_from_layers(layers: Column) -> Column:
+    """``material_code`` over an already parsed ``material_layers`` column."""
     count = sum((F.when(layer_object(layer_value(layers, l)).isNotNull(), 1)
                  .otherwise(0) for l in LAYERS), F.lit(0))
     merged = F.array_sort(F.concat(*[layer_entries(layers, i, l)
@@ -127,6 +131,13 @@ def material_issues(material: Column | str) -> Column:
             .otherwise(F.filter(others, lambda x: x.isNotNull())))
 
 
+def with_material_code(df: DataFrame, material: str = "material",
+                       out: str = "material_code") -> DataFrame:
+    """Add the material code, parsing each JSON text once per row."""
+    parsed = df.withColumn("_layers", material_layers(material))
+    return parsed.withColumn(out, material_code_from_layers(F.col("_layers"))).drop("_layers")
+
+
 def outer_shares(material: Column | str) -> Column:
     """Entries of the outer layer with a numeric (or quoted-number) share.
 

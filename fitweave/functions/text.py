@@ -12,13 +12,17 @@ WHITE_SPACE_CLASS = (
     r"[\x{9}-\x{D}\x{20}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}"
     r"\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
 )
-_EDGE_SPACE = f"^{WHITE_SPACE_CLASS}+|{WHITE_SPACE_CLASS}+$"
+# The same characters as a plain set, for ``btrim`` (no regex per row).
+WHITE_SPACE_CHARS = "".join(
+    [chr(c) for c in range(0x9, 0xE)] + [" ", "\x85", "\xa0", "\u1680"]
+    + [chr(c) for c in range(0x2000, 0x200B)]
+    + ["\u2028", "\u2029", "\u202f", "\u205f", "\u3000"])
 
 
 def strip_ws(col: Column | str) -> Column:
     """Remove Unicode white space at both ends; null stays null."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.regexp_replace(c, _EDGE_SPACE, "")
+    return F.btrim(c, F.lit(WHITE_SPACE_CHARS))
 
 
 def title_suffix_label(title: Column | str) -> Column:

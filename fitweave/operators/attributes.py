@@ -5,17 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fitweave.functions.material import material_code, material_issues, outer_shares
+from fitweave.functions.material import material_issues, outer_shares, with_material_code
 
 
 def material_codes(catalog: DataFrame) -> DataFrame:
     """Material code of every catalog row (null for non-object material)."""
-    return catalog.select("row_id", material_code("material").alias("material_code"))
+    return with_material_code(catalog.select("row_id", "material")).select(
+        "row_id", "material_code")
 
 
 def distinct_materials(products: DataFrame) -> DataFrame:
     """Distinct non-null material codes among products."""
-    return (products.select(material_code("material").alias("material_code"))
+    return (with_material_code(products.select("material")).select("material_code")
             .filter(F.col("material_code").isNotNull()).distinct())
 
 

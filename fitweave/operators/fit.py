@@ -59,19 +59,21 @@ def match_by_gender(charts: DataFrame, panel: DataFrame, size_col: str = "top_si
     return join_small(entries, wearers, ["sex", "size"])
 
 
-def residual(name: str, null_unmeasured: bool = False) -> Column:
+def residual(name: str, null_unmeasured: bool = False, garment=None) -> Column:
     """Residual expression of one dimension over a matched row.
 
-    Garment measures are the chart entry's columns and body measures the
-    ``u_``-prefixed columns.  Unmeasured garment dimensions give 0, or null
-    when ``null_unmeasured``; a null body measure gives null.
+    Garment measures are the chart entry's columns (or ``garment(name)``, e.g.
+    fields of a chart element) and body measures the ``u_``-prefixed columns.
+    Unmeasured garment dimensions give 0, or null when ``null_unmeasured``; a
+    null body measure gives null.
     """
+    garment = garment or F.col
     missing = F.lit(None).cast("double") if null_unmeasured else F.lit(0.0)
-    g, u = F.col(name), F.col(f"u_{name}")
+    g, u = garment(name), F.col(f"u_{name}")
     if name == "shoulder":
         return F.when(g != 0, g * 2 - u).otherwise(missing)
     if name == "pelvis":
-        w = F.col("waist")
+        w = garment("waist")
         return (F.when(w != 0, w - u).when(g != 0, g - u).otherwise(missing))
     return F.when(g != 0, g - u).otherwise(missing)
 

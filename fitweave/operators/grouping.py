@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fitweave.dimensions import SHAPE_NAMES
-from fitweave.functions.material import material_code
+from fitweave.functions.material import with_material_code
 from fitweave.operators.classifier import predict_titles
 from fitweave.operators.codebooks import gender_codebook, shape_codebook
 
@@ -40,6 +40,6 @@ def group_codes(products: DataFrame, model: PipelineModel,
     group = F.concat(F.col("_gender"), F.lit("-"), F.col("prediction").cast("string"),
                      F.lit("-"), F.col("_shape"), F.lit("-"),
                      F.size("size").cast("string"))
-    return with_gender.select(
-        "key", "brand", "category", "gender", "size",
-        material_code("material").alias("material"), *SHAPE_NAMES, group.alias("group"))
+    coded = with_material_code(with_gender.withColumn("group", group), "material", "_code")
+    return coded.select("key", "brand", "category", "gender", "size",
+                        F.col("_code").alias("material"), *SHAPE_NAMES, "group")

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from fitweave.dimensions import BASE_NAMES, SHOPPER_BODY
 from fitweave.operators.charts import chart_entries
 from fitweave.operators.fit import residual
+from fitweave.operators.joins import join_small
 
 SHOPPER_DIMS = [d for d, _ in SHOPPER_BODY]
 
@@ -22,10 +23,7 @@ SHOPPER_DIMS = [d for d, _ in SHOPPER_BODY]
 def ease_columns(ease: DataFrame, dims: list[str]) -> DataFrame:
     """Ease means pivoted to one row per (category, gender): ``e_<dim>``.
 
-    The table holds one row per category and gender.  It is joined without a
-    hint: adaptive execution measures it after its aggregation and broadcasts
-    it when it is under the broadcast threshold, with no extra pass over the
-    inputs to check its size.
+    The table holds one row per category and gender.
     """
     return (ease.filter(F.col("dimension").isin(dims))
             .groupBy("category", "gender")
@@ -33,26 +31,42 @@ def ease_columns(ease: DataFrame, dims: list[str]) -> DataFrame:
                    for d in dims]))
 
 
-def score(dims: list[str]) -> Column:
+def score(dims: list[str], garment=None) -> Column:
     """Mean of (residual - ease)^2 over counted dimensions; null if none count.
 
-    Needs garment columns, ``u_<dim>`` body columns and ``e_<dim>`` ease.
+    Needs garment measures (columns, or ``garment(name)``), ``u_<dim>`` body
+    columns and ``e_<dim>`` ease columns.
     """
-    terms = []
+    total, count = F.lit(0.0), F.lit(0)
     for d in dims:
-        r, e = residual(d, null_unmeasured=True), F.col(f"e_{d}")
-        terms.append(F.when(r.isNotNull() & e.isNotNull(), F.pow(r - e, 2)))
-    counted = F.filter(F.array(*terms), lambda x: x.isNotNull())
-    total = F.aggregate(counted, F.lit(0.0), lambda acc, x: acc + x)
-    return F.when(F.size(counted) > 0, total / F.size(counted))
+        r, e = residual(d, null_unmeasured=True, garment=garment), F.col(f"e_{d}")
+        gap = r - e  # null unless both the residual and the ease exist
+        total = total + F.coalesce(gap * gap, F.lit(0.0))
+        count = count + F.when(gap.isNotNull(), 1).otherwise(0)
+    return F.when(count > 0, total / count)
 
 
-def best_size(scored: DataFrame, keys: list[str]) -> DataFrame:
-    """Per ``keys``, the size with the least score; ties to the lower index."""
-    return (scored.filter(F.col("score").isNotNull())
-            .groupBy(*keys)
-            .agg(F.min(F.struct("score", "index", "size")).alias("_b"))
-            .select(*keys, F.col("_b.size").alias("size"), F.col("_b.score").alias("score")))
+def best_in_chart(dims: list[str], chart: str = "chart") -> Column:
+    """The chart entry with the least score: struct(score, index, size).
+
+    Scoring runs over the row's own chart array, so picking the best size
+    needs no shuffle or sort of (pair, size) rows; ties go to the lower index
+    because the struct compares score first, then index.
+    """
+    scored = F.transform(F.col(chart), lambda c: F.struct(
+        score(dims, garment=lambda n: c[n]).alias("score"),
+        c["index"].alias("index"), c["size"].alias("size")))
+    return F.array_min(F.filter(scored, lambda x: x["score"].isNotNull()))
+
+
+def charts_with_ease(charts: DataFrame, ease: DataFrame, dims: list[str]) -> DataFrame:
+    """Charts with the ease means of their category and gender attached.
+
+    The ease table has one row per category and gender; it is broadcast after
+    a bounded size check, so the charts are never shuffled on that
+    low-cardinality key.
+    """
+    return join_small(charts, ease_columns(ease, dims), ["category", "gender"], "left")
 
 
 def recommend_sizes(requests: DataFrame, bodies: DataFrame, charts: DataFrame,
@@ -60,19 +74,21 @@ def recommend_sizes(requests: DataFrame, bodies: DataFrame, charts: DataFrame,
     """Recommend a size per distinct (user_id, key) request.
 
     ``bodies`` has ``user_id`` and shopper measures (``shoulderM`` ...).
-    Requests are reduced to distinct pairs first; the chart side of the join
-    is a handful of rows per product, and the ease table is tiny.  A
-    popular product is a hot join key: adaptive execution splits its
-    partition of requests, and every task still joins against the small
-    chart slice of that product.
+    Requests are reduced to distinct pairs, joined to the shopper's body and
+    to the product's chart (one row per product, ease attached), and the best
+    size is picked inside the chart array.  Nothing is aggregated after the
+    join, so adaptive execution may split a popular product's partition of
+    requests across tasks.
     """
     pairs = requests.select("user_id", "key").distinct()
     body = bodies.select("user_id", *[F.col(c).alias(f"u_{d}") for d, c in SHOPPER_BODY])
-    entries = chart_entries(charts).select(
-        "key", "category", "gender", "index", "size", *SHOPPER_DIMS)
-    rows = pairs.join(body, "user_id").join(entries, "key")
-    rows = rows.join(ease_columns(ease, SHOPPER_DIMS), ["category", "gender"], "left")
-    return best_size(rows.withColumn("score", score(SHOPPER_DIMS)), ["user_id", "key"])
+    chart = charts_with_ease(charts, ease, SHOPPER_DIMS).select(
+        "key", "chart", *[f"e_{d}" for d in SHOPPER_DIMS])
+    best = pairs.join(body, "user_id").join(chart, "key").select(
+        "user_id", "key", best_in_chart(SHOPPER_DIMS).alias("_b"))
+    return (best.filter(F.col("_b").isNotNull())
+            .select("user_id", "key", F.col("_b.size").alias("size"),
+                    F.col("_b.score").alias("score")))
 
 
 def hit_rate(pairs: DataFrame, charts: DataFrame, ease: DataFrame) -> DataFrame:
@@ -84,16 +100,17 @@ def hit_rate(pairs: DataFrame, charts: DataFrame, ease: DataFrame) -> DataFrame:
     wearers = pairs.select("user_id", "key", "category", "gender",
                            F.col("size").alias("worn"),
                            *[f"u_{d}" for d in BASE_NAMES])
-    entries = chart_entries(charts).select("key", "index", "size", *BASE_NAMES)
-    rows = wearers.join(entries, "key")
-    rows = rows.join(ease_columns(ease, BASE_NAMES), ["category", "gender"], "left")
-    scored = rows.withColumn("score", score(BASE_NAMES))
-    advised = (scored.filter(F.col("score").isNotNull())
-               .groupBy("user_id", "key", "category", "gender", "worn")
-               .agg(F.min(F.struct("score", "index", "size")).alias("_b")))
+    chart = charts_with_ease(charts, ease, BASE_NAMES).select(
+        "key", "chart", *[f"e_{d}" for d in BASE_NAMES])
+    advised = (wearers.join(chart, "key")
+               .select("category", "gender", "worn", best_in_chart(BASE_NAMES).alias("_b")))
+    # Pairs without a counted dimension (null best) are skipped by counting
+    # only non-null results; a filter here would be pushed into the join and
+    # evaluate the scoring twice.
     return (advised.groupBy("category", "gender")
-            .agg(F.count("*").alias("pairs"),
+            .agg(F.count("_b").alias("pairs"),
                  F.count(F.when(F.col("_b.size") == F.col("worn"), 1)).alias("hits"))
+            .filter(F.col("pairs") > 0)
             .withColumn("hit_rate", F.col("hits") / F.col("pairs")))
 
 

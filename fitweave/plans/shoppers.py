@@ -13,7 +13,7 @@ from fitweave.operators import fit as fitops
 from fitweave.operators import recommend as rec
 from fitweave.operators import requests as reqops
 from fitweave.operators import shoppers as shopops
-from fitweave.plans.common import charts_from_dir, feed
+from fitweave.plans.common import charts_from_dir, feed, write_and_read
 from fitweave.plans.sql_parts import CHART_CTES, GENDER_PAIRS, long_residuals_sql, strip
 from fitweave.sources.tables import read_table
 
@@ -73,30 +73,42 @@ def learned_ease(spark: SparkSession, data_dir: str, charts: DataFrame) -> DataF
     return fitops.learn_ease(fitops.match_by_gender(charts, _t(spark, data_dir, "fit_panel")))
 
 
-def size_recommendation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A recommended size per distinct (shopper, product) request."""
-    charts = charts_from_dir(spark, data_dir)
+def charts_and_ease(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Size charts and panel ease, each written once to the shared folder.
+
+    Both feed several branches of the advice jobs; writing them cuts the
+    lineage (a lost executor recomputes from the tables, not the raw feed)
+    and makes the small ease table cheap to size-check before broadcasting.
+    """
+    charts = write_and_read(charts_from_dir(spark, data_dir), "size_charts")
+    ease = write_and_read(learned_ease(spark, data_dir, charts), "ease")
+    return charts, ease
+
+
+def _recommendations(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    charts, ease = charts_and_ease(spark, data_dir)
     bodies = shopops.mean_bodies(_t(spark, data_dir, "shoppers"),
                                  _t(spark, data_dir, "shopper_sizes"))
     return rec.recommend_sizes(_t(spark, data_dir, "size_requests"), bodies, charts,
-                               learned_ease(spark, data_dir, charts))
+                               ease), charts
+
+
+def size_recommendation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A recommended size per distinct (shopper, product) request."""
+    return _recommendations(spark, data_dir)[0]
 
 
 def recommended_size_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each size label is recommended per category and gender."""
-    charts = charts_from_dir(spark, data_dir)
-    bodies = shopops.mean_bodies(_t(spark, data_dir, "shoppers"),
-                                 _t(spark, data_dir, "shopper_sizes"))
-    recs = rec.recommend_sizes(_t(spark, data_dir, "size_requests"), bodies, charts,
-                               learned_ease(spark, data_dir, charts))
+    recs, charts = _recommendations(spark, data_dir)
     return rec.size_mix(recs, charts)
 
 
 def recommendation_hit_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of panel pairs where the advised size is the size worn."""
-    charts = charts_from_dir(spark, data_dir)
+    charts, ease = charts_and_ease(spark, data_dir)
     pairs = fitops.match_by_gender(charts, _t(spark, data_dir, "fit_panel"))
-    return rec.hit_rate(pairs, charts, fitops.learn_ease(pairs))
+    return rec.hit_rate(pairs, charts, ease)
 
 
 # --- reference SQL (DuckDB) -------------------------------------------------
