@@ -22,11 +22,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.errors import AnalysisException
+from pyspark.sql.types import LongType, StructField, StructType
 
+from fitweave import schemas
 from fitweave.operators import feed as feedops
 from fitweave.operators.charts import size_charts
-from fitweave.session import cut_lineage
 
 LOG = "log"
 BATCH = "batch_id"
@@ -42,17 +42,13 @@ def write_log_entry(df: DataFrame, table: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{_log_path(table)}/{BATCH}={batch_id:012d}")
 
 
-def read_log(spark: SparkSession, table: str) -> DataFrame:
-    return spark.read.parquet(_log_path(table))
-
-
-def has_log(spark: SparkSession, table: str) -> bool:
-    """Whether any batch has been written to ``table`` yet."""
-    try:
-        spark.read.parquet(_log_path(table)).schema
-    except AnalysisException:
-        return False
-    return True
+def read_log(spark: SparkSession, table: str,
+             schema: StructType | None = None) -> DataFrame:
+    """All batch partitions of a table; a known schema skips footer inference."""
+    reader = spark.read
+    if schema is not None:
+        reader = reader.schema(StructType(schema.fields + [StructField(BATCH, LongType())]))
+    return reader.parquet(_log_path(table))
 
 
 def latest_by(log: DataFrame, key: str, order: str) -> DataFrame:
@@ -76,7 +72,7 @@ def apply_feed_batch(spark: SparkSession, table: str, batch: DataFrame,
 
 def read_current_feed(spark: SparkSession, table: str) -> DataFrame:
     """The latest fetch of every variant, raw columns unchanged."""
-    return latest_by(read_log(spark, table), "ProductUrlId", "fetched_at")
+    return latest_by(read_log(spark, table, schemas.FEED), "ProductUrlId", "fetched_at")
 
 
 def compact(spark: SparkSession, table: str, key: str, order: str,
@@ -110,15 +106,17 @@ def clean_entries(current_rows: DataFrame, touched: DataFrame) -> DataFrame:
 
 # --- size charts -------------------------------------------------------------
 
-def touched_products(spark: SparkSession, feed_table: str, batch: DataFrame) -> DataFrame:
-    """Products a batch touches: its own, plus any product a variant moves from."""
-    own = batch.select("ProductId")
-    if not has_log(spark, feed_table):
-        return own.distinct()
-    ids = batch.select("ProductUrlId").distinct()
-    stored = (read_current_feed(spark, feed_table).join(ids, "ProductUrlId", "left_semi")
-              .select("ProductId"))
-    return own.unionByName(stored).distinct()
+def touched_products(spark: SparkSession, feed_table: str, batch_id: int) -> DataFrame:
+    """Products a landed batch touches: every product any of its variants has
+    been listed under in the log (its own, and any it moves from).
+
+    The log keeps older fetches, so this is read after the batch lands and
+    needs no snapshot of the state before it.  Rebuilding a product that did
+    not change is harmless.
+    """
+    log = read_log(spark, feed_table, schemas.FEED)
+    ids = log.filter(F.col(BATCH) == batch_id).select("ProductUrlId").distinct()
+    return log.join(ids, "ProductUrlId", "left_semi").select("ProductId").distinct()
 
 
 def chart_entries_for(spark: SparkSession, feed_table: str, products: DataFrame) -> DataFrame:
@@ -134,10 +132,8 @@ def chart_entries_for(spark: SparkSession, feed_table: str, products: DataFrame)
 def refresh_charts(spark: SparkSession, feed_table: str, charts_table: str,
                    batch: DataFrame, batch_id: int) -> None:
     """Apply a feed batch, then rebuild only the charts of touched products."""
-    # Touched products read the stored state, so they are fixed (with a
-    # reliable checkpoint) before the batch lands in that state.
-    touched = cut_lineage(touched_products(spark, feed_table, batch))
     apply_feed_batch(spark, feed_table, batch, batch_id)
+    touched = touched_products(spark, feed_table, batch_id)
     write_log_entry(chart_entries_for(spark, feed_table, touched), charts_table, batch_id)
 
 
