@@ -26,19 +26,20 @@ def product_categories(feed: DataFrame) -> DataFrame:
 def request_integrity(requests: DataFrame, shoppers: DataFrame,
                       feed: DataFrame) -> DataFrame:
     """One row: raw rows, distinct requests, repeats, unknown users and products."""
-    rows = requests.agg(F.count("*").alias("rows"))
-    unique = distinct_requests(requests)
+    unique = (requests.groupBy("request_id")
+              .agg(F.count("*").alias("_copies"), F.any_value("user_id").alias("user_id"),
+                   F.any_value("key").alias("key")))
     users = shoppers.select(F.col("key").alias("user_id"), F.lit(1).alias("_u"))
     products = feed.select(F.col("ProductId").alias("key")).distinct() \
         .withColumn("_p", F.lit(1))
     flagged = unique.join(users, "user_id", "left").join(products, "key", "left")
-    counts = flagged.agg(
+    return (flagged.agg(
+        F.coalesce(F.sum("_copies"), F.lit(0)).cast("bigint").alias("rows"),
         F.count("*").alias("requests"),
         F.count(F.when(F.col("_u").isNull(), 1)).alias("unknown_users"),
         F.count(F.when(F.col("_p").isNull(), 1)).alias("unknown_products"))
-    return (rows.crossJoin(counts)  # two single-row aggregates
-            .select("rows", "requests", (F.col("rows") - F.col("requests")).alias("repeats"),
-                    "unknown_users", "unknown_products"))
+        .select("rows", "requests", (F.col("rows") - F.col("requests")).alias("repeats"),
+                "unknown_users", "unknown_products"))
 
 
 def _with_category(requests: DataFrame, feed: DataFrame) -> DataFrame:

@@ -13,8 +13,8 @@ from fitweave.dimensions import BASE_NAMES
 from fitweave.operators import fit as fitops
 from fitweave.operators.charts import filter_category
 from fitweave.plans.common import charts_from_dir
-from fitweave.plans.sql_parts import (CHART_CTES, GENDER_PAIRS, long_residuals_sql,
-                                      residual_sql)
+from fitweave.plans.sql_parts import (CHART_CTES, GENDER_PAIRS, chart_ctes,
+                                      long_residuals_sql, residual_sql)
 from fitweave.sources.tables import read_table
 
 TEE = "티셔츠"  # the T-shirt category
@@ -104,6 +104,16 @@ SELECT u.user_id, e.key, e.h_name AS name, e.h_gender AS gender, e.size,
 FROM entries e JOIN fit_panel u ON u.top_size = e.size AND u.sex = 'm'
 """
 
+EXTENDED_FIT_RESIDUALS_SQL = f"""
+WITH {chart_ctes(extended=True)}
+SELECT u.user_id, e.key, e.h_name AS name, e.h_gender AS gender, e.size,
+       {residual_sql()},
+       CASE WHEN e.arm <> 0 THEN e.arm - u.arm ELSE 0.0 END AS arm,
+       CASE WHEN e.leg <> 0 THEN e.leg - u.leg ELSE 0.0 END AS leg,
+       CASE WHEN e.calf <> 0 THEN e.calf - u.calf ELSE 0.0 END AS calf
+FROM entries e JOIN fit_panel u ON u.top_size = e.size AND u.sex = 'm'
+"""
+
 WORN_SIZE_MATCHES_SQL = f"""
 WITH {CHART_CTES}
 SELECT e.key, u.user_id, e.size, e.pos

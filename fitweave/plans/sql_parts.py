@@ -46,6 +46,25 @@ NORMALISED = f"""
     {width_or_round('hipWidth', 'hipRound')} AS hip,
     {width_or_round('thighWidth', 'thighRound')} AS thigh"""
 
+
+def num_or_zero(x: str) -> str:
+    return f"CASE WHEN {is_num(x)} THEN {num(x)} ELSE 0.0 END"
+
+
+EXTENDED = f"""
+    {num_or_zero('sleeveLength')} AS arm, {num_or_zero('legLength')} AS leg,
+    CASE WHEN {num_or_zero('calfWidth')} <> 0 THEN 2 * {num_or_zero('calfWidth')}
+         ELSE {num_or_zero('calfRound')} END AS calf"""
+
+
+def chart_ctes(extended: bool = False) -> str:
+    """The chart CTEs, optionally carrying arm, leg and calf."""
+    if not extended:
+        return CHART_CTES
+    return CHART_CTES.replace(f"SELECT {NORMALISED} FROM cur",
+                              f"SELECT {NORMALISED}, {EXTENDED} FROM cur")
+
+
 # cur: latest fetch per variant; norm: valid + normalised; kept: colourways
 # collapsed; entries: kept rows with the product header and chart position.
 CHART_CTES = f"""

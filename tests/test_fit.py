@@ -35,3 +35,9 @@ def test_wearer_fit_summary_sql(spark, mid_dir):
 def test_product_fit_coverage_sql(spark, mid_dir):
     check_against_sql(fit.product_fit_coverage(spark, mid_dir), mid_dir,
                       fit.PRODUCT_FIT_COVERAGE_SQL)
+
+
+def test_extended_fit_residuals_sql(spark, mid_dir, odd_dir):
+    for data_dir in (mid_dir, odd_dir):
+        check_against_sql(fit.extended_fit_residuals(spark, data_dir), data_dir,
+                          fit.EXTENDED_FIT_RESIDUALS_SQL)
