@@ -1,7 +1,7 @@
 """Declared schemas of the raw inputs.
 
 Readers use these instead of inference, so a landing file with a bad value
-keeps the value as text for validation to judge.
+keeps the value as text for validation to decide on.
 """
 
 from __future__ import annotations
