@@ -222,10 +222,9 @@ def category_model_eval(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def garment_group_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group code per product: gender letter, predicted category, shape, sizes."""
-    from fitweave.operators.grouping import group_codes
-    products = _products(spark, data_dir)
+    from fitweave.operators.pipelines import grouping_pipeline
     model = _trained_model(spark, _labels(spark, data_dir))
-    return group_codes(products, model)
+    return grouping_pipeline(_catalog(spark, data_dir), model)
 
 
 

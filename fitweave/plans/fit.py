@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fitweave.dimensions import BASE_NAMES
 from fitweave.operators import fit as fitops
-from fitweave.operators.charts import filter_category
+from fitweave.operators.pipelines import fit_pipeline
 from fitweave.plans.common import charts_from_dir
 from fitweave.plans.sql_parts import (CHART_CTES, GENDER_PAIRS, chart_ctes,
                                       long_residuals_sql, residual_sql)
@@ -32,10 +32,8 @@ def tee_fit_residuals(spark: SparkSession, data_dir: str,
     Charts are filtered on their first-row category and gender after they are
     built, then paired with wearers by their usual size.
     """
-    charts = filter_category(charts_from_dir(spark, data_dir),
-                             categories or [TEE], genders or ["male"])
-    matches = fitops.match_worn_size(charts, _panel(spark, data_dir), sex=sex)
-    return fitops.fit_residuals(matches)
+    return fit_pipeline(read_table(spark, data_dir, "size_feed"), _panel(spark, data_dir),
+                        categories or [TEE], genders or ["male"], sex)
 
 
 def all_fit_residuals(spark: SparkSession, data_dir: str, sex: str = "m") -> DataFrame:
