@@ -7,7 +7,7 @@ and carries a finite decimal in each of the ten base measures.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fitweave.dimensions import (BASE_DIMENSIONS, EXTENDED_DIMENSIONS,
@@ -28,30 +28,28 @@ def current_feed(feed: DataFrame, key: str = "ProductUrlId",
     """The latest fetch of every variant (one row per ``key``).
 
     Rows equal in key and timestamp are copies, so any of them may represent
-    the fetch.  ``max_by`` is combined map-side before the shuffle, which keeps
-    a variant fetched very often from loading one task.
+    the fetch.
     """
     return latest_row(feed, [key], ts)
 
 
 def latest_row(df: DataFrame, keys: list[str], order: str) -> DataFrame:
-    """Per ``keys`` the row with the greatest ``order``, columns in place.
+    """Per ``keys`` the row with the greatest ``order``, columns unchanged.
 
-    Grouping columns are kept as grouping output (not struct fields), so
-    Spark knows the result stays partitioned by them.
+    A top-1 window: Spark plans a partial group limit before the shuffle, so
+    each task keeps one row per key before anything is exchanged (a variant
+    fetched very often costs no more shuffle than one fetched once), and the
+    final pick is a sort within the key's partition.  Ties keep any one row;
+    callers use it where tied rows are copies or cannot occur.
     """
-    rest = [c for c in df.columns if c not in keys]
-    picked = (df.groupBy(*keys)
-              .agg(F.max_by(F.struct(*rest), F.col(order)).alias("_r")))
-    return picked.select(*[F.col(c) if c in keys else F.col(f"_r.{c}") for c in df.columns])
+    w = Window.partitionBy(*keys).orderBy(F.col(order).desc())
+    return df.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
 
 
 def earliest_row(df: DataFrame, keys: list[str], order: str) -> DataFrame:
-    """Per ``keys`` the row with the least ``order``, columns in place."""
-    rest = [c for c in df.columns if c not in keys]
-    picked = (df.groupBy(*keys)
-              .agg(F.min_by(F.struct(*rest), F.col(order)).alias("_r")))
-    return picked.select(*[F.col(c) if c in keys else F.col(f"_r.{c}") for c in df.columns])
+    """Per ``keys`` the row with the least ``order``, columns unchanged."""
+    w = Window.partitionBy(*keys).orderBy(F.col(order).asc())
+    return df.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
 
 
 STRIPPED = "_s_"  # prefix of helper columns holding stripped measure text
