@@ -15,9 +15,6 @@ from fitweave.dimensions import BASE_NAMES, EXTENDED_NAMES, GENDER_TO_SEX
 from fitweave.operators.charts import chart_entries
 from fitweave.operators.joins import join_small
 
-PAIR_KEYS = ["user_id", "key"]
-
-
 def sex_of_gender(gender: Column) -> Column:
     """Wearer sex code of a garment gender, null for any other gender."""
     expr = F.lit(None).cast("string")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fitweave.functions.text import strip_ws
@@ -76,6 +76,5 @@ def top_requested(requests: DataFrame, n: int = 100) -> DataFrame:
     """
     per_key = requests.groupBy("key").agg(F.countDistinct("user_id").alias("shoppers"))
     top = per_key.orderBy(F.desc("shoppers"), F.asc("key")).limit(n)
-    from pyspark.sql import Window
     w = Window.orderBy(F.desc("shoppers"), F.asc("key"))
     return top.select(F.row_number().over(w).cast("int").alias("rank"), "key", "shoppers")

@@ -5,8 +5,8 @@ every batch writes its rows to its own partition ``batch_id=<n>``, and readers
 take the latest row per key.  Writing a batch costs O(batch), never a rewrite
 of the table; re-applying a batch overwrites its own partition with the same
 rows, so it is harmless; and a crash before the write completes leaves the
-batch to be applied again.  Readers fold the log with one aggregation that
-combines map-side before the shuffle.  ``compact`` folds the log into a
+batch to be applied again.  Readers fold the log with a top-1 window per key
+that keeps one row per key in each task before the shuffle.  ``compact`` folds the log into a
 single base partition when it grows long.
 
 Three tables use this:
