@@ -98,3 +98,36 @@ def test_colour_dedupe_is_idempotent(spark, mid_dir):
     from fitweave.operators.feed import dedupe_colors
     once = feed.colour_dedupe(spark, mid_dir)
     assert_same_rows(rows_of_spark(dedupe_colors(once)), rows_of_spark(once))
+
+
+def test_measure_revisions_hot_variant_across_ranges(spark):
+    import datetime
+    from fitweave.dimensions import FEED_COLUMNS
+    from fitweave.operators.feed_audit import measure_revisions
+    from fitweave.schemas import FEED
+    # made-up feed: one variant fetched 600 times, its chest text changing every
+    # 7th fetch, plus a quiet variant; repeats of the same fetch are copies
+    t0 = datetime.datetime(2026, 1, 1)
+    rows = []
+    for i in range(600):
+        values = dict.fromkeys(FEED_COLUMNS)
+        values.update(ProductUrlId=1, ProductId=10, chestWidth=str(50 + i // 7),
+                      fetched_at=t0 + datetime.timedelta(minutes=i))
+        rows.append(tuple(values[c] for c in FEED_COLUMNS))
+        if i % 50 == 0:
+            rows.append(rows[-1])
+    for i in range(5):
+        values = dict.fromkeys(FEED_COLUMNS)
+        values.update(ProductUrlId=2, ProductId=11, hipRound=None if i % 2 else "9",
+                      fetched_at=t0 + datetime.timedelta(hours=i))
+        rows.append(tuple(values[c] for c in FEED_COLUMNS))
+    df = spark.createDataFrame(rows, FEED)
+    want = {(1, i) for i in range(7, 600, 7)} | {(2, i) for i in range(1, 5)}
+    for ranges in (1, 7, 64):
+        got = measure_revisions(df, ranges=ranges).collect()
+        keys = {(r.ProductUrlId, int((r.fetched_at - t0).total_seconds() // 60)
+                 if r.ProductUrlId == 1 else int((r.fetched_at - t0).total_seconds() // 3600))
+                for r in got}
+        assert keys == want
+        assert all(r.changed == (["chestWidth"] if r.ProductUrlId == 1 else ["hipRound"])
+                   for r in got)
