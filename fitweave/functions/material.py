@@ -82,19 +82,37 @@ def material_code(material: Column | str) -> Column:
     return material_code_from_layers(material_layers(material))
 
 
-def material_code_from_layers(layers: Column) -> Column:
-    """``material_code`` over an already parsed ``material_layers`` column."""
-    count = sum((F.when(layer_object(layer_value(layers, l)).isNotNull(), 1)
-                 .otherwise(0) for l in LAYERS), F.lit(0))
-    merged = F.array_sort(F.concat(*[layer_entries(layers, i, l)
-                                     for i, l in enumerate(LAYERS)]))
-    names = merged.getField("name")
-    distinct = F.filter(merged, lambda x, i: ~F.array_contains(
+def layer_count(layers: Column) -> Column:
+    """Layers that are JSON objects (an empty object counts)."""
+    return sum((F.when(layer_object(layer_value(layers, l)).isNotNull(), 1).otherwise(0)
+                for l in LAYERS), F.lit(0))
+
+
+def sorted_entries(layers: Column) -> Column:
+    """Entries of both layers sorted by share desc, layer, code, name."""
+    return F.array_sort(F.concat(*[layer_entries(layers, i, l)
+                                   for i, l in enumerate(LAYERS)]))
+
+
+def code_from_sorted(count: Column, entries: Column) -> Column:
+    """Layer count plus the codes of the first three distinct fibres.
+
+    ``entries`` should be a column reference: expressions inside array
+    lambdas are evaluated once per element, so a computed array would be
+    rebuilt for every element.
+    """
+    names = entries.getField("name")
+    distinct = F.filter(entries, lambda x, i: ~F.array_contains(
         F.slice(names, 1, i), x["name"]))
     codes = F.concat(F.transform(F.slice(distinct, 1, 3), lambda x: x["code"]),
                      F.array_repeat(F.lit(UNKNOWN_CODE), 3))
-    return F.when(layers.isNotNull(), F.concat(
-        count.cast("string"), codes[0], codes[1], codes[2]))
+    return F.concat(count.cast("string"), codes[0], codes[1], codes[2])
+
+
+def material_code_from_layers(layers: Column) -> Column:
+    """``material_code`` over an already parsed ``material_layers`` column."""
+    return F.when(layers.isNotNull(),
+                  code_from_sorted(layer_count(layers), sorted_entries(layers)))
 
 
 ISSUE_NULL = "null"
@@ -134,8 +152,11 @@ def material_issues(material: Column | str) -> Column:
 def with_material_code(df: DataFrame, material: str = "material",
                        out: str = "material_code") -> DataFrame:
     """Add the material code, parsing each JSON text once per row."""
-    parsed = df.withColumn("_layers", material_layers(material))
-    return parsed.withColumn(out, material_code_from_layers(F.col("_layers"))).drop("_layers")
+    parsed = (df.withColumn("_layers", material_layers(material))
+              .withColumn("_entries", sorted_entries(F.col("_layers"))))
+    code = F.when(F.col("_layers").isNotNull(),
+                  code_from_sorted(layer_count(F.col("_layers")), F.col("_entries")))
+    return parsed.withColumn(out, code).drop("_layers", "_entries")
 
 
 def outer_shares(material: Column | str) -> Column:
