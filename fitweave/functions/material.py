@@ -123,10 +123,13 @@ ISSUE_QUOTED = "quoted_share"
 ISSUE_UNKNOWN = "unknown_fibre"
 
 
-def material_issues(material: Column | str) -> Column:
-    """Array of problems that stop a material text from encoding cleanly."""
+def material_issues(material: Column | str, layers: Column | None = None) -> Column:
+    """Array of problems that stop a material text from encoding cleanly.
+
+    Pass ``layers`` (a column holding ``material_layers``) to parse once.
+    """
     m = _c(material)
-    layers = material_layers(m)
+    layers = material_layers(m) if layers is None else layers
 
     def is_empty_string(v: Column) -> Column:
         return F.coalesce((F.schema_of_variant(v) == "STRING")
@@ -159,6 +162,13 @@ def with_material_code(df: DataFrame, material: str = "material",
     return parsed.withColumn(out, code).drop("_layers", "_entries")
 
 
+def with_material_issues(df: DataFrame, material: str = "material",
+                         out: str = "issues") -> DataFrame:
+    """Add the array of material problems, parsing each JSON text once per row."""
+    parsed = df.withColumn("_layers", material_layers(material))
+    return parsed.withColumn(out, material_issues(material, F.col("_layers"))).drop("_layers")
+
+
 def outer_shares(material: Column | str) -> Column:
     """Entries of the outer layer with a numeric (or quoted-number) share.
 

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fitweave.functions.material import material_issues, outer_shares, with_material_code
+from fitweave.functions.material import (outer_shares, with_material_code,
+                                         with_material_issues)
 
 
 def material_codes(catalog: DataFrame) -> DataFrame:
@@ -22,7 +23,8 @@ def distinct_materials(products: DataFrame) -> DataFrame:
 
 def material_parse_issues(catalog: DataFrame) -> DataFrame:
     """One row per catalog row and problem found in its material text."""
-    return catalog.select("row_id", F.explode(material_issues("material")).alias("issue"))
+    return (with_material_issues(catalog.select("row_id", "material"))
+            .select("row_id", F.explode("issues").alias("issue")))
 
 
 def material_mix_by_brand(first_rows: DataFrame) -> DataFrame:
