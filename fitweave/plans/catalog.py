@@ -6,6 +6,7 @@ codebooks and the classifier, ``category_labels`` and ``title_labels``).
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -162,9 +163,12 @@ def catalog_landing_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def land_catalog(spark: SparkSession, source_csv: str, clean_path: str,
                  quarantine_path: str) -> tuple[DataFrame, DataFrame]:
     """Land a catalog CSV export into clean and quarantine tables."""
-    raw = read_csv(spark, source_csv, schemas.CATALOG)
-    cat.validate_catalog(raw).write.mode("overwrite").parquet(clean_path)
-    cat.quarantine_catalog(raw).write.mode("overwrite").parquet(quarantine_path)
+    raw = read_csv(spark, source_csv, schemas.CATALOG).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        cat.validate_catalog(raw).write.mode("overwrite").parquet(clean_path)
+        cat.quarantine_catalog(raw).write.mode("overwrite").parquet(quarantine_path)
+    finally:
+        raw.unpersist()
     return spark.read.parquet(clean_path), spark.read.parquet(quarantine_path)
 
 

@@ -6,6 +6,7 @@ friends) and returns a DataFrame.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -114,11 +115,15 @@ def land_feed(spark: SparkSession, source: str, clean_path: str,
     leaves the same two tables.
     """
     raw = spark.read.schema(schemas.FEED).parquet(source)
-    current = feedops.current_feed(raw)
-    clean = (feedops.normalize_feed(feedops.validate_feed(current), keep_fetched_at=True)
-             .select(*LANDED_COLUMNS))
-    clean.write.mode("overwrite").parquet(clean_path)
-    (feedops.quarantine_feed(current).write.mode("overwrite").parquet(quarantine_path))
+    # both tables come from the same current rows: compute them once
+    current = feedops.current_feed(raw).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        clean = (feedops.normalize_feed(feedops.validate_feed(current), keep_fetched_at=True)
+                 .select(*LANDED_COLUMNS))
+        clean.write.mode("overwrite").parquet(clean_path)
+        feedops.quarantine_feed(current).write.mode("overwrite").parquet(quarantine_path)
+    finally:
+        current.unpersist()
     return spark.read.parquet(clean_path), spark.read.parquet(quarantine_path)
 
 
