@@ -5,11 +5,17 @@ from __future__ import annotations
 import functools
 import os
 import re
+from array import array
 
 # Latin letters; a run of them that no other letter follows is a chunk of its own.
 LATIN = "A-Za-zÀ-ÖØ-öø-ɏ"
 CHUNK = re.compile(rf" ?[{LATIN}]+(?![^\x00-@\[-`{{-\x7f])|\n(?=\S)|[ \n]*[^ \n]+|[ \n]+")
+WORD = re.compile(f" ?[{LATIN}]+")
 OTHER_SPACE = re.compile(r"[^\S \n]")
+# Byte-level vocabularies write each byte as a character: visible ones as
+# themselves, the others as those from 256 on.
+VISIBLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
+BYTE_CHARS = {b: b for b in VISIBLE} | {b: 256 + i for i, b in enumerate(sorted({*range(256)} - VISIBLE))}
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -32,12 +38,21 @@ class Encoder:
 
         self._tokenizer, self._limit = Tokenizer.from_file(path), limit
         self._memo: dict[str, bytes] = {}
+        self._lower = self._tokenizer.normalizer is not None
+        words = ["Probe", " Probe", " größe", "À"]
+        self._direct = self._encode_words(words) == self._encode(words)
 
     def _encode(self, texts: list[str]) -> list[bytes]:
-        import numpy as np
-
         encoded = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(e.ids, "<u4").tobytes() for e in encoded]
+        return [array("I", e.ids).tobytes() for e in encoded]
+
+    def _encode_words(self, words: list[str]) -> list[bytes]:
+        """Runs of letters straight through the tokenizer's model, without its other steps."""
+        if self._lower:
+            words = [w.strip(" ").lower() for w in words]
+        merge = self._tokenizer.model.tokenize
+        return [array("I", [t.id for t in merge(w.encode().decode("latin-1").translate(BYTE_CHARS))]).tobytes()
+                for w in words]
 
     def encode(self, texts: list[str]) -> list[bytes]:
         chunks = [None if OTHER_SPACE.search(t) else CHUNK.findall(t) for t in texts]
@@ -45,9 +60,11 @@ class Encoder:
         if len(self._memo) + len(new) > self._limit:
             self._memo.clear()
             new = set().union(*(c for c in chunks if c))
-        fresh = list(new)
-        for at in range(0, len(fresh), 20_000):
-            part = fresh[at:at + 20_000]
+        runs = [c for c in new if self._direct and WORD.fullmatch(c)]
+        self._memo.update(zip(runs, self._encode_words(runs)))
+        rest = list(new.difference(runs))
+        for at in range(0, len(rest), 20_000):
+            part = rest[at:at + 20_000]
             self._memo.update(zip(part, self._encode(part)))
         known = self._memo.__getitem__
         return [self._encode([t])[0] if c is None else b"".join(map(known, c))
