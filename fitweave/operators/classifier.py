@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 
 from fitweave.functions.text import WHITE_SPACE_CLASS, title_terms
 
-# Largest vocabulary kept (most frequent terms first); titles use far fewer.
-VOCAB_SIZE = 1 << 20
+# The vectorizer keeps the smaller of this and the number of distinct terms: all of them.
+ALL_TERMS = (1 << 31) - 1
 
 
 def term_counts(labelled: DataFrame) -> DataFrame:
@@ -31,8 +31,7 @@ def term_counts(labelled: DataFrame) -> DataFrame:
             .groupBy("row_id", "term").agg(F.count("*").cast("int").alias("count")))
 
 
-def train_title_model(labelled: DataFrame, vocab_size: int = VOCAB_SIZE,
-                      smoothing: float = 1.0) -> PipelineModel:
+def train_title_model(labelled: DataFrame, smoothing: float = 1.0) -> PipelineModel:
     """Fit the title -> label pipeline on rows with a title."""
     train = labelled.filter(F.col("title").isNotNull()).select(
         "title", F.col("label").cast("string").alias("_label_text"))
@@ -41,7 +40,7 @@ def train_title_model(labelled: DataFrame, vocab_size: int = VOCAB_SIZE,
     tokenizer = RegexTokenizer(inputCol="title", outputCol="_terms",
                                pattern=WHITE_SPACE_CLASS + "+", gaps=True,
                                toLowercase=False, minTokenLength=1)
-    tf = CountVectorizer(inputCol="_terms", outputCol="_tf", vocabSize=vocab_size,
+    tf = CountVectorizer(inputCol="_terms", outputCol="_tf", vocabSize=ALL_TERMS,
                          minDF=1.0)
     nb = NaiveBayes(featuresCol="_tf", labelCol="_label_idx",
                     predictionCol="_pred_idx", modelType="multinomial",
