@@ -48,9 +48,15 @@ def process_feed_batch(batch: DataFrame, batch_id: int, out_dir: str) -> None:
 
 def start_feed_stream(spark: SparkSession, source_dir: str, out_dir: str,
                       checkpoint_dir: str, available_now: bool = True,
-                      max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Start the feed stream; with ``available_now`` it stops when caught up."""
+                      max_files_per_trigger: int | None = None,
+                      files: str | None = None) -> StreamingQuery:
+    """Start the feed stream; with ``available_now`` it stops when caught up.
+
+    ``files`` is a name pattern, for a folder that holds other files too.
+    """
     reader = spark.readStream.schema(schemas.FEED)
+    if files:
+        reader = reader.option("pathGlobFilter", files)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     writer = (reader.parquet(source_dir).writeStream

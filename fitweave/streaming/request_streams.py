@@ -29,9 +29,17 @@ from fitweave.operators import recommend
 BATCH = "batch_id"
 
 
-def _requests(spark: SparkSession, source_dir: str,
+def _source(spark: SparkSession, source_dir: str, files: str | None) -> DataFrame:
+    """The request files of a folder; ``files`` is a name pattern if others lie there too."""
+    reader = spark.readStream.schema(schemas.SIZE_REQUESTS)
+    if files:
+        reader = reader.option("pathGlobFilter", files)
+    return reader.parquet(source_dir)
+
+
+def _requests(spark: SparkSession, source_dir: str, files: str | None,
               dedupe_horizon: str | None) -> DataFrame:
-    stream = spark.readStream.schema(schemas.SIZE_REQUESTS).parquet(source_dir)
+    stream = _source(spark, source_dir, files)
     if dedupe_horizon:
         return (stream.withWatermark("requested_at", dedupe_horizon)
                 .dropDuplicatesWithinWatermark(["request_id"]))
@@ -47,9 +55,9 @@ def _finish(writer, checkpoint_dir: str, available_now: bool) -> StreamingQuery:
 
 def start_request_dedupe(spark: SparkSession, source_dir: str, out_dir: str,
                          checkpoint_dir: str, dedupe_horizon: str | None = None,
-                         available_now: bool = True) -> StreamingQuery:
+                         available_now: bool = True, files: str | None = None) -> StreamingQuery:
     """Append each distinct request once to the parquet table at ``out_dir``."""
-    unique = _requests(spark, source_dir, dedupe_horizon)
+    unique = _requests(spark, source_dir, files, dedupe_horizon)
     writer = unique.writeStream.format("parquet").option("path", out_dir).outputMode("append")
     return _finish(writer, checkpoint_dir, available_now)
 
@@ -66,10 +74,10 @@ def _hour_counts(batch: DataFrame, batch_id: int, out_dir: str) -> None:
 
 
 def start_hourly_counts(spark: SparkSession, source_dir: str, out_dir: str,
-                        checkpoint_dir: str, dedupe_horizon: str | None = "3 days",
-                        available_now: bool = True) -> StreamingQuery:
+                        checkpoint_dir: str, dedupe_horizon: str | None = None,
+                        available_now: bool = True, files: str | None = None) -> StreamingQuery:
     """Maintain hourly request counts; repeats count once, late rows count."""
-    unique = _requests(spark, source_dir, dedupe_horizon)
+    unique = _requests(spark, source_dir, files, dedupe_horizon)
     writer = unique.writeStream.foreachBatch(
         lambda df, bid: _hour_counts(df, bid, out_dir))
     return _finish(writer, checkpoint_dir, available_now)
@@ -89,7 +97,8 @@ def _answer(batch: DataFrame, batch_id: int, out_dir: str, bodies: DataFrame,
 
 def start_recommendations(spark: SparkSession, source_dir: str, out_dir: str,
                           checkpoint_dir: str, bodies: DataFrame, charts: DataFrame,
-                          ease: DataFrame, available_now: bool = True) -> StreamingQuery:
+                          ease: DataFrame, available_now: bool = True,
+                          files: str | None = None) -> StreamingQuery:
     """Answer each (user_id, key) pair once as requests stream in.
 
     ``bodies``, ``charts`` and ``ease`` are static tables (write them once and
@@ -97,7 +106,7 @@ def start_recommendations(spark: SparkSession, source_dir: str, out_dir: str,
     Pairs are deduplicated in streaming state, so a pair asked again later
     is not answered twice; a replayed micro-batch overwrites its own output.
     """
-    pairs = (spark.readStream.schema(schemas.SIZE_REQUESTS).parquet(source_dir)
+    pairs = (_source(spark, source_dir, files)
              .select("user_id", "key").dropDuplicates(["user_id", "key"]))
     writer = pairs.writeStream.foreachBatch(
         lambda df, bid: _answer(df, bid, out_dir, bodies, charts, ease))
