@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fitweave.functions.numbers import DECIMAL_PATTERN
+
 OUTER = "겉감"   # outer layer
 LINING = "안감"  # lining layer
 LAYERS = [OUTER, LINING]
@@ -42,9 +44,29 @@ def fibre_code(name: Column) -> Column:
     return F.coalesce(F.try_element_at(codes, name), F.lit(UNKNOWN_CODE))
 
 
+def json_value(text: Column | str) -> Column:
+    """The text as one strict JSON value, else null.
+
+    The parser stops after a complete value and takes single quotes by default.
+    Inside an array with a mark behind it, anything but one value shows up as a
+    wrong element count.
+    """
+    framed = F.from_json(F.concat(F.lit("["), _c(text), F.lit(',"end"]')), "array<variant>",
+                         {"allowSingleQuotes": "false"})
+    return F.when(F.size(framed) == 2, F.get(framed, F.lit(0)))
+
+
+def share_value(value: Column) -> Column:
+    """A share given as a JSON number or a quoted decimal number, else null."""
+    kind = F.schema_of_variant(value)
+    text = F.try_variant_get(value, "$", "string")
+    return F.when((kind == "STRING") & text.rlike(DECIMAL_PATTERN) | ~kind.isin("STRING", "BOOLEAN"),
+                  F.try_variant_get(value, "$", "double"))
+
+
 def material_layers(material: Column | str) -> Column:
     """The material as ``map<string, variant>``; null unless a JSON object."""
-    return F.from_json(_c(material), "map<string,variant>")
+    return F.try_variant_get(json_value(material), "$", "map<string,variant>")
 
 
 def layer_value(layers: Column, layer: str) -> Column:
@@ -62,7 +84,7 @@ def layer_entries(layers: Column, position: int, layer: str) -> Column:
     return F.coalesce(
         F.transform(F.map_entries(obj), lambda e: F.struct(
             # sort key: largest share first, unparsable shares last
-            F.coalesce(-F.try_variant_get(e["value"], "$", "double"),
+            F.coalesce(-share_value(e["value"]),
                        F.lit(float("inf"))).alias("neg_share"),
             F.lit(position).alias("layer"),
             fibre_code(e["key"]).alias("code"),
@@ -178,5 +200,5 @@ def outer_shares(material: Column | str) -> Column:
     obj = layer_object(layer_value(material_layers(material), OUTER))
     pairs = F.transform(F.map_entries(obj), lambda e: F.struct(
         e["key"].alias("fibre"),
-        F.try_variant_get(e["value"], "$", "double").alias("share")))
+        share_value(e["value"]).alias("share")))
     return F.filter(pairs, lambda x: x["share"].isNotNull())

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fitweave.functions.material import (outer_shares, with_material_code,
+from fitweave.functions.material import (json_value, outer_shares, with_material_code,
                                          with_material_issues)
 
 
@@ -42,8 +42,7 @@ def _object_keys(element):
 
 
 def _details(size_detail: str = "size_detail"):
-    # from_json parses the whole text: truncated or invalid arrays give null.
-    return F.from_json(F.col(size_detail), "array<variant>")
+    return F.try_variant_get(json_value(size_detail), "$", "array<variant>")
 
 
 def size_detail_key_counts(catalog: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from fitweave.dimensions import BASE_NAMES, EXTENDED_NAMES, GENDER_TO_SEX
 from fitweave.operators.charts import chart_entries
-from fitweave.operators.joins import join_small
+
 
 def sex_of_gender(gender: Column) -> Column:
     """Wearer sex code of a garment gender, null for any other gender."""
@@ -37,13 +37,13 @@ def match_worn_size(charts: DataFrame, panel: DataFrame, sex: str = "m",
 
     One row per (product, wearer), carrying the chart entry at that size
     (``pos``, ``index``, garment measures) and the wearer's body.  Wearers
-    whose size is in no chart are skipped.  The wearer side is small and
-    broadcast after a size check; otherwise the size-label key is salted.
+    whose size is in no chart are skipped.  Spark broadcasts the wearer side
+    while its bytes allow, and splits the partitions of common sizes otherwise.
     """
     entries = chart_entries(charts)
     wearers = (wearer_side(panel, size_col, extended)
                .filter(F.col("sex") == F.lit(sex)).drop("sex"))
-    return join_small(entries, wearers.withColumnRenamed("_worn", "size"), ["size"])
+    return entries.join(wearers.withColumnRenamed("_worn", "size"), "size")
 
 
 def match_by_gender(charts: DataFrame, panel: DataFrame, size_col: str = "top_size",
@@ -53,7 +53,7 @@ def match_by_gender(charts: DataFrame, panel: DataFrame, size_col: str = "top_si
                .withColumn("sex", sex_of_gender(F.col("gender")))
                .filter(F.col("sex").isNotNull()))
     wearers = wearer_side(panel, size_col, extended).withColumnRenamed("_worn", "size")
-    return join_small(entries, wearers, ["sex", "size"])
+    return entries.join(wearers, ["sex", "size"])
 
 
 def residual(name: str, null_unmeasured: bool = False, garment=None) -> Column:
@@ -98,16 +98,49 @@ def long_residuals(matches: DataFrame, names: list[str] = BASE_NAMES) -> DataFra
         .filter(F.col("r").isNotNull())
 
 
-def learn_ease(matches: DataFrame) -> DataFrame:
-    """Ease per category, gender and dimension: count, mean and sample sd.
+def garment_measure(name: str) -> Column:
+    """What a body measure is taken from to give the residual; null if unmeasured."""
+    measured = F.when(F.col(name) != 0, F.col(name))
+    if name == "shoulder":
+        return measured * 2
+    if name == "pelvis":
+        return F.coalesce(F.when(F.col("waist") != 0, F.col("waist")), measured)
+    return measured
+
+
+def _sized_garments(charts: DataFrame) -> DataFrame:
+    """Chart entries with the sex that wears them and their garment measures."""
+    entries = chart_entries(charts).withColumn("sex", sex_of_gender(F.col("gender")))
+    return entries.filter(F.col("sex").isNotNull()).select(
+        "key", "category", "gender", "sex", "size",
+        *[garment_measure(n).alias(n) for n in BASE_NAMES])
 
-    The aggregation is combined map-side, so a hot category costs no more
-    than a cold one.
+
+def learn_ease(charts: DataFrame, panel: DataFrame, size_col: str = "top_size") -> DataFrame:
+    """Ease per category, gender and dimension: count, mean and sample sd of residuals.
+
+    Wearers are first reduced to count, mean and squared deviation per sex, size
+    and dimension.  Each chart entry then adds one combined term, so the work
+    grows with the charts and not with their pairs with wearers.
     """
-    return (long_residuals(matches)
+    body = (panel.select("sex", F.col(size_col).alias("size"), F.explode(F.array(*[
+        F.struct(F.lit(n).alias("dimension"), F.col(n).alias("u")) for n in BASE_NAMES])).alias("_d"))
+        .select("sex", "size", "_d.*").filter(F.col("u").isNotNull())
+        .groupBy("sex", "size", "dimension")
+        .agg(F.count("u").alias("w"), F.avg("u").alias("body"),
+             (F.var_pop("u") * F.count("u")).alias("spread")))
+    garments = _sized_garments(charts).select("category", "gender", "sex", "size", F.explode(F.array(*[
+        F.struct(F.lit(n).alias("dimension"), F.col(n).alias("g")) for n in BASE_NAMES])).alias("_d"))
+    room = F.col("g") - F.col("body")
+    sums = (garments.select("category", "gender", "sex", "size", "_d.*").filter(F.col("g").isNotNull())
+            .join(body, ["sex", "size", "dimension"])
             .groupBy("category", "gender", "dimension")
-            .agg(F.count("r").alias("n"), F.avg("r").alias("mean"),
-                 F.stddev_samp("r").alias("sd")))
+            .agg(F.sum("w").alias("n"), F.sum(F.col("w") * room).alias("_sum"),
+                 F.sum(F.col("spread") + F.col("w") * room * room).alias("_squares")))
+    mean = F.col("_sum") / F.col("n")
+    deviation = F.greatest(F.col("_squares") - F.col("_sum") * mean, F.lit(0.0))
+    return sums.select("category", "gender", "dimension", "n", mean.alias("mean"),
+                       F.when(F.col("n") > 1, F.sqrt(deviation / (F.col("n") - 1))).alias("sd"))
 
 
 def residual_histograms(matches: DataFrame, width: float = 5.0) -> DataFrame:
@@ -118,13 +151,16 @@ def residual_histograms(matches: DataFrame, width: float = 5.0) -> DataFrame:
             .agg(F.count("*").alias("n")))
 
 
-def wearer_fit_summary(matches: DataFrame) -> DataFrame:
-    """Per wearer: paired products and mean residual per dimension."""
-    res = matches.select("user_id", "key",
-                         *[residual(n, null_unmeasured=True).alias(n) for n in BASE_NAMES])
-    return (res.groupBy("user_id")
-            .agg(F.count("key").alias("products"),
-                 *[F.avg(n).alias(f"mean_{n}") for n in BASE_NAMES]))
+def wearer_fit_summary(charts: DataFrame, panel: DataFrame, size_col: str = "top_size") -> DataFrame:
+    """Per wearer: products in their usual size and mean residual per dimension.
+
+    Garments are averaged per sex and size first, so a wearer meets one row.
+    """
+    garments = _sized_garments(charts).groupBy("sex", "size").agg(
+        F.count("key").alias("products"), *[F.avg(n).alias(n) for n in BASE_NAMES])
+    wearers = wearer_side(panel, size_col).withColumnRenamed("_worn", "size")
+    return wearers.join(garments, ["sex", "size"]).select(
+        "user_id", "products", *[(F.col(n) - F.col(f"u_{n}")).alias(f"mean_{n}") for n in BASE_NAMES])
 
 
 def product_fit_coverage(charts: DataFrame, panel: DataFrame,
@@ -138,6 +174,6 @@ def product_fit_coverage(charts: DataFrame, panel: DataFrame,
               .agg(F.count("*").alias("wearers")))
     entries = (chart_entries(charts).select("key", "size", "gender")
                .withColumn("sex", sex_of_gender(F.col("gender"))))
-    return (join_small(entries, counts, ["sex", "size"], how="left")
+    return (entries.join(counts, ["sex", "size"], "left")
             .select("key", "size", F.coalesce("wearers", F.lit(0)).cast("bigint")
                     .alias("wearers")))

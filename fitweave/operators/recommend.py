@@ -14,8 +14,7 @@ from pyspark.sql import functions as F
 
 from fitweave.dimensions import BASE_NAMES, SHOPPER_BODY
 from fitweave.operators.charts import chart_entries
-from fitweave.operators.fit import residual
-from fitweave.operators.joins import join_small
+from fitweave.operators.fit import residual, sex_of_gender, wearer_side
 
 SHOPPER_DIMS = [d for d, _ in SHOPPER_BODY]
 
@@ -62,11 +61,10 @@ def best_in_chart(dims: list[str], chart: str = "chart") -> Column:
 def charts_with_ease(charts: DataFrame, ease: DataFrame, dims: list[str]) -> DataFrame:
     """Charts with the ease means of their category and gender attached.
 
-    The ease table has one row per category and gender; it is broadcast after
-    a bounded size check, so the charts are never shuffled on that
-    low-cardinality key.
+    The ease table has one row per category and gender, so Spark broadcasts it.
+    A product without a category belongs to none, so it has no ease and gets no advice.
     """
-    return join_small(charts, ease_columns(ease, dims), ["category", "gender"], "left")
+    return charts.join(ease_columns(ease, dims), ["category", "gender"], "left")
 
 
 def recommend_sizes(requests: DataFrame, bodies: DataFrame, charts: DataFrame,
@@ -91,18 +89,17 @@ def recommend_sizes(requests: DataFrame, bodies: DataFrame, charts: DataFrame,
                     F.col("_b.score").alias("score")))
 
 
-def hit_rate(pairs: DataFrame, charts: DataFrame, ease: DataFrame) -> DataFrame:
+def hit_rate(charts: DataFrame, panel: DataFrame, ease: DataFrame) -> DataFrame:
     """How often the advised size equals the size each panel wearer wears.
 
-    ``pairs`` are (chart, wearer) matches with the wearer's ``u_`` body
-    columns; each pair is scored at every size of its chart.
+    Every product is paired with the wearers whose usual size it has.  The chart
+    and its ease go along, so each pair is scored at every size in place.
     """
-    wearers = pairs.select("user_id", "key", "category", "gender",
-                           F.col("size").alias("worn"),
-                           *[f"u_{d}" for d in BASE_NAMES])
-    chart = charts_with_ease(charts, ease, BASE_NAMES).select(
-        "key", "chart", *[f"e_{d}" for d in BASE_NAMES])
-    advised = (wearers.join(chart, "key")
+    sized = charts_with_ease(charts, ease, BASE_NAMES).select(
+        "category", "gender", sex_of_gender(F.col("gender")).alias("sex"), "chart",
+        *[f"e_{d}" for d in BASE_NAMES], F.explode("chart.size").alias("worn"))
+    wearers = wearer_side(panel).withColumnRenamed("_worn", "worn")
+    advised = (sized.join(wearers, ["sex", "worn"])
                .select("category", "gender", "worn", best_in_chart(BASE_NAMES).alias("_b")))
     # Pairs without a counted dimension (null best) are skipped by counting
     # only non-null results; a filter here would be pushed into the join and

@@ -98,7 +98,8 @@ def material_parse_issues(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def material_mix_by_brand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Outer fibres per brand with product counts and mean share."""
-    return attributes.material_mix_by_brand(cat.first_rows(_catalog(spark, data_dir)))
+    return attributes.material_mix_by_brand(cat.first_rows(
+        _catalog(spark, data_dir).select("key", "row_id", "brand", "material")))
 
 
 def size_detail_key_counts(spark: SparkSession, data_dir: str) -> DataFrame:

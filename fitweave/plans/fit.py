@@ -66,7 +66,7 @@ def _gender_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ease_learning(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ease (count, mean, sd of residuals) per category, gender, dimension."""
-    return fitops.learn_ease(_gender_pairs(spark, data_dir))
+    return fitops.learn_ease(charts_from_dir(spark, data_dir), _panel(spark, data_dir))
 
 
 def residual_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,7 +76,7 @@ def residual_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def wearer_fit_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per panel wearer: fitting products and mean room per dimension."""
-    return fitops.wearer_fit_summary(_gender_pairs(spark, data_dir))
+    return fitops.wearer_fit_summary(charts_from_dir(spark, data_dir), _panel(spark, data_dir))
 
 
 def product_fit_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

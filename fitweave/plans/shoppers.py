@@ -70,7 +70,7 @@ def top_requested_products(spark: SparkSession, data_dir: str, n: int = 100) ->
 
 def learned_ease(spark: SparkSession, data_dir: str, charts: DataFrame) -> DataFrame:
     """Ease learned from the fit panel against the given charts."""
-    return fitops.learn_ease(fitops.match_by_gender(charts, _t(spark, data_dir, "fit_panel")))
+    return fitops.learn_ease(charts, _t(spark, data_dir, "fit_panel"))
 
 
 def charts_and_ease(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -107,8 +107,7 @@ def recommended_size_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def recommendation_hit_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of panel pairs where the advised size is the size worn."""
     charts, ease = charts_and_ease(spark, data_dir)
-    pairs = fitops.match_by_gender(charts, _t(spark, data_dir, "fit_panel"))
-    return rec.hit_rate(pairs, charts, ease)
+    return rec.hit_rate(charts, _t(spark, data_dir, "fit_panel"), ease)
 
 
 # --- reference SQL (DuckDB) -------------------------------------------------

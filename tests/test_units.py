@@ -11,7 +11,7 @@ from fitweave.operators import feed as feedops
 from fitweave.operators import fit as fitops
 from fitweave.operators.charts import size_charts
 from fitweave.operators.codebooks import pad3
-from fitweave.operators.joins import join_small
+from fitweave.functions.material import material_code, outer_shares
 from fitweave.schemas import FEED
 
 T0 = datetime.datetime(2026, 1, 1, 0, 0, 0)
@@ -120,12 +120,15 @@ def test_dedupe_groups_null_sizes(spark):
     assert sorted(r["index"] for r in kept.collect()) == [3, 4]
 
 
-def test_salted_join_equals_broadcast_join(spark):
-    big = spark.range(0, 2000).select(F.col("id"), (F.col("id") % 3).cast("string").alias("k"))
-    small = spark.createDataFrame([("0", 1), ("1", 2), ("1", 3)], "k string, v int")
-    plain = {tuple(r) for r in join_small(big, small, ["k"]).collect()}
-    salted = join_small(big, small, ["k"], max_rows=0, salts=7).collect()
-    assert len(salted) == len(plain) and {tuple(r) for r in salted} == plain
+def test_json_cells_are_parsed_strictly(spark):
+    """Made-up material texts; only the first three are single JSON objects."""
+    texts = ['{"겉감": {"면/코튼": 60}}', ' {"겉감": {"면/코튼": "60.5"}} ', '{"겉감": {"면/코튼": "60d", "실크": true}}',
+             "{'겉감': {}}", '{"겉감": {}} xyz', '{"겉감": {}}] x', '{"겉감": {}},{"b": 2}', "[1]", "", None]
+    rows = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "row_id int, t string")
+    got = [tuple(r) for r in rows.select(
+        material_code("t"), F.transform(outer_shares("t"), lambda x: x["share"])).collect()]
+    assert [c is not None for c, _ in got] == [True] * 3 + [False] * 7
+    assert [s for _, s in got[:3]] == [[60.0], [60.5], []]
 
 
 def test_no_python_udf_or_cartesian_in_headline_plans(spark, small_dir):
