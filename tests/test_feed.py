@@ -100,7 +100,7 @@ def test_colour_dedupe_is_idempotent(spark, mid_dir):
     assert_same_rows(rows_of_spark(dedupe_colors(once)), rows_of_spark(once))
 
 
-def test_measure_revisions_hot_variant_across_ranges(spark):
+def test_measure_revisions_hot_variant_across_blocks(spark):
     import datetime
     from fitweave.dimensions import FEED_COLUMNS
     from fitweave.operators.feed_audit import measure_revisions
@@ -123,8 +123,8 @@ def test_measure_revisions_hot_variant_across_ranges(spark):
         rows.append(tuple(values[c] for c in FEED_COLUMNS))
     df = spark.createDataFrame(rows, FEED)
     want = {(1, i) for i in range(7, 600, 7)} | {(2, i) for i in range(1, 5)}
-    for ranges in (1, 7, 64):
-        got = measure_revisions(df, ranges=ranges).collect()
+    for block_days in (30, 0.1, 0.003):
+        got = measure_revisions(df, block_days=block_days).collect()
         keys = {(r.ProductUrlId, int((r.fetched_at - t0).total_seconds() // 60)
                  if r.ProductUrlId == 1 else int((r.fetched_at - t0).total_seconds() // 3600))
                 for r in got}
