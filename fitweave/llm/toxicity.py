@@ -30,6 +30,7 @@ COVER = 3                 # landmarks that a toxic training text should hold
 STEMS = range(4, 8)       # lengths of word starts that may be landmarks
 LEAST = 0.65              # kernel values up to here count as no likeness
 LONGEST = 24              # longer words are looked at in overlapping parts of this length
+START = "^"               # stands before each word, so that a word's start counts too
 NOT_ALNUM = re.compile(r"[\W_]+")
 EDGES = ".,;:!?\"'()[]{}<>|*_-"
 
@@ -70,7 +71,7 @@ class Likeness:
     """Likeness, from 0 to 1, of words to the landmarks: the share of a landmark's own kernel value."""
 
     def __init__(self, landmarks: list[str]):
-        self.codes = _codes(landmarks)
+        self.codes = _codes([START + z for z in landmarks])
         self.own = kernel(self.codes, self.codes)
         self.letters = _letter_sets(self.codes)
         self.needed = np.ceil(0.75 * np.bitwise_count(self.letters))
@@ -79,8 +80,8 @@ class Likeness:
         out = np.zeros((len(words), len(self.own)), np.float32)
         owner, parts = [], []
         for i, word in enumerate(words):
-            word = NOT_ALNUM.sub("", word)  # also takes out marks put between letters
-            if len(word) >= ORDER:
+            word = START + NOT_ALNUM.sub("", word)  # also takes out marks put between letters
+            if len(word) > ORDER:
                 for at in range(0, max(1, len(word) - LONGEST // 2), LONGEST // 2):
                     owner.append(i)
                     parts.append(word[at:at + LONGEST])
@@ -134,8 +135,8 @@ def choose_landmarks(texts: list[str], toxic: np.ndarray) -> list[str]:
     seen = {t: n for t, n in seen.items() if n >= least}
     elsewhere = Counter(t for text, y in zip(texts, toxic) if not y for t in _terms(text) & seen.keys())
     clean, chosen = max(1, len(texts) - len(bad)), []
-    # Keep terms at least five times as common in toxic texts.
-    telling = {t for t, n in seen.items() if n / len(bad) > 5 * (elsewhere[t] + 0.5) / clean}
+    # Keep terms at least twenty times as common in toxic texts.
+    telling = {t for t, n in seen.items() if n / len(bad) > 20 * (elsewhere[t] + 0.5) / clean}
     left, held = [terms & telling for terms in bad], [0] * len(bad)
     while len(chosen) < LANDMARKS:
         gain = Counter(t for terms in left for t in terms)
@@ -187,7 +188,7 @@ def fit(texts: list[str], toxic: np.ndarray) -> Model:
         return Model([], np.zeros(1), 0.0, math.log(rate / (1 - rate)))
     features = Features(landmarks)
     x = np.concatenate([features(part) for _, part in slices(texts)]).astype(float)
-    codes = _codes(landmarks)
+    codes = _codes([START + z for z in landmarks])
     a, b = np.divmod(np.arange(len(codes) ** 2), len(codes))
     gram = kernel(codes[a], codes[b]).reshape(len(codes), -1)
     gram /= np.sqrt(np.outer(np.diag(gram), np.diag(gram)))

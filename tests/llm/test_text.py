@@ -109,7 +109,8 @@ def test_signatures_estimate_probability_jaccard():
     owner, grams, counts = near_duplicates.shingle_sets(
         [" ".join(shared + own[0]), " ".join(shared + own[1])], 1)
     found = near_duplicates.signatures(owner, grams, counts, 2, 4_096)
-    assert abs((found[0] == found[1]).mean() - 0.6) < 0.04 or abs((found[0] == found[1]).mean() - 0.75) < 0.04
+    # Equal weights: 300 shared of 400 in either text.
+    assert abs((found[0] == found[1]).mean() - 300 / 500) < 0.04
 
 
 def test_components(spark):
@@ -164,7 +165,10 @@ def test_search_equals_brute_force(spark):
 def test_language_model(docs, rows, no_docs):
     learn = F.col("doc_id") % 5 != 1
     got = {r.doc_id: r for r in language_model.score(docs, learn).collect()}
-    split = lambda t: re.findall(rb"[^\x20\x09-\x0d]+", (t or "").encode().lower()) + [b"\n"]
+
+    def split(text):
+        return re.findall(rb"[^\x20\x09-\x0d]+", (text or "").encode().lower()) + [b"\n"]
+
     counts = collections.Counter(w for r in rows if r[0] % 5 != 1 for w in split(r[1]))
     total = sum(counts.values())
     for r in rows:
@@ -199,6 +203,7 @@ def held(doc_id, folds):
 
 
 def test_held_out_toxicity(spark, data_dir):
+    data_dir = data_dir.replace("sf0.01", "sf0.1")  # the smaller folder has 38 toxic texts to learn from
     scores = jobs.toxicity_scores(spark, data_dir).toPandas().set_index("doc_id")
     labels = pd.read_parquet(f"{data_dir}/labels.parquet").set_index("doc_id").toxic
     mine = scores.join(labels, how="inner").query("held_out")
