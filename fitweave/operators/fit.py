@@ -108,7 +108,7 @@ def garment_measure(name: str) -> Column:
     return measured
 
 
-def _sized_garments(charts: DataFrame) -> DataFrame:
+def sized_garments(charts: DataFrame) -> DataFrame:
     """Chart entries with the sex that wears them and their garment measures."""
     entries = chart_entries(charts).withColumn("sex", sex_of_gender(F.col("gender")))
     return entries.filter(F.col("sex").isNotNull()).select(
@@ -127,15 +127,15 @@ def learn_ease(charts: DataFrame, panel: DataFrame, size_col: str = "top_size")
         F.struct(F.lit(n).alias("dimension"), F.col(n).alias("u")) for n in BASE_NAMES])).alias("_d"))
         .select("sex", "size", "_d.*").filter(F.col("u").isNotNull())
         .groupBy("sex", "size", "dimension")
-        .agg(F.count("u").alias("w"), F.avg("u").alias("body"),
+        .agg(F.count("u").alias("w"), F.avg("u").alias("body"), F.sum("u").alias("bodies"),
              (F.var_pop("u") * F.count("u")).alias("spread")))
-    garments = _sized_garments(charts).select("category", "gender", "sex", "size", F.explode(F.array(*[
+    garments = sized_garments(charts).select("category", "gender", "sex", "size", F.explode(F.array(*[
         F.struct(F.lit(n).alias("dimension"), F.col(n).alias("g")) for n in BASE_NAMES])).alias("_d"))
     room = F.col("g") - F.col("body")
     sums = (garments.select("category", "gender", "sex", "size", "_d.*").filter(F.col("g").isNotNull())
             .join(body, ["sex", "size", "dimension"])
             .groupBy("category", "gender", "dimension")
-            .agg(F.sum("w").alias("n"), F.sum(F.col("w") * room).alias("_sum"),
+            .agg(F.sum("w").alias("n"), F.sum(F.col("w") * F.col("g") - F.col("bodies")).alias("_sum"),
                  F.sum(F.col("spread") + F.col("w") * room * room).alias("_squares")))
     mean = F.col("_sum") / F.col("n")
     deviation = F.greatest(F.col("_squares") - F.col("_sum") * mean, F.lit(0.0))
@@ -156,7 +156,7 @@ def wearer_fit_summary(charts: DataFrame, panel: DataFrame, size_col: str = "top
 
     Garments are averaged per sex and size first, so a wearer meets one row.
     """
-    garments = _sized_garments(charts).groupBy("sex", "size").agg(
+    garments = sized_garments(charts).groupBy("sex", "size").agg(
         F.count("key").alias("products"), *[F.avg(n).alias(n) for n in BASE_NAMES])
     wearers = wearer_side(panel, size_col).withColumnRenamed("_worn", "size")
     return wearers.join(garments, ["sex", "size"]).select(

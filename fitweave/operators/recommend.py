@@ -13,8 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fitweave.dimensions import BASE_NAMES, SHOPPER_BODY
-from fitweave.operators.charts import chart_entries
-from fitweave.operators.fit import residual, sex_of_gender, wearer_side
+from fitweave.operators.fit import residual, sex_of_gender, sized_garments, wearer_side
 
 SHOPPER_DIMS = [d for d, _ in SHOPPER_BODY]
 
@@ -58,18 +57,19 @@ def best_in_chart(dims: list[str], chart: str = "chart") -> Column:
     return F.array_min(F.filter(scored, lambda x: x["score"].isNotNull()))
 
 
-def charts_with_ease(charts: DataFrame, ease: DataFrame, dims: list[str]) -> DataFrame:
-    """Charts with the ease means of their category and gender attached.
+def with_ease(df: DataFrame, ease: DataFrame, dims: list[str]) -> DataFrame:
+    """Rows with the ease means of their category and gender attached.
 
     The ease table has one row per category and gender, so Spark broadcasts it.
-    A product without a category belongs to none, so it has no ease and gets no advice.
+    Products without a category share an ease of their own.
     """
-    return charts.join(ease_columns(ease, dims), ["category", "gender"], "left")
+    table = ease_columns(ease, dims).withColumnsRenamed({"category": "_category", "gender": "_gender"})
+    same = F.col("category").eqNullSafe(F.col("_category")) & (F.col("gender") == F.col("_gender"))
+    return df.join(table, same, "left").drop("_category", "_gender")
 
 
-def recommend_sizes(requests: DataFrame, bodies: DataFrame, charts: DataFrame,
-                    ease: DataFrame) -> DataFrame:
-    """Recommend a size per distinct (user_id, key) request.
+def advise(requests: DataFrame, bodies: DataFrame, charts: DataFrame, ease: DataFrame) -> DataFrame:
+    """Advice per distinct (user_id, key) request, with the chart's category and gender.
 
     ``bodies`` has ``user_id`` and shopper measures (``shoulderM`` ...).
     Requests are reduced to distinct pairs, joined to the shopper's body and
@@ -80,38 +80,77 @@ def recommend_sizes(requests: DataFrame, bodies: DataFrame, charts: DataFrame,
     """
     pairs = requests.select("user_id", "key").distinct()
     body = bodies.select("user_id", *[F.col(c).alias(f"u_{d}") for d, c in SHOPPER_BODY])
-    chart = charts_with_ease(charts, ease, SHOPPER_DIMS).select(
-        "key", "chart", *[f"e_{d}" for d in SHOPPER_DIMS])
+    chart = with_ease(charts, ease, SHOPPER_DIMS).select(
+        "key", "category", "gender", "chart", *[f"e_{d}" for d in SHOPPER_DIMS])
     best = pairs.join(body, "user_id").join(chart, "key").select(
-        "user_id", "key", best_in_chart(SHOPPER_DIMS).alias("_b"))
+        "user_id", "key", "category", "gender", best_in_chart(SHOPPER_DIMS).alias("_b"))
     return (best.filter(F.col("_b").isNotNull())
-            .select("user_id", "key", F.col("_b.size").alias("size"),
+            .select("user_id", "key", "category", "gender", F.col("_b.size").alias("size"),
                     F.col("_b.score").alias("score")))
 
 
+def recommend_sizes(requests: DataFrame, bodies: DataFrame, charts: DataFrame,
+                    ease: DataFrame) -> DataFrame:
+    """The advised size and its score per distinct (user_id, key) request."""
+    return advise(requests, bodies, charts, ease).select("user_id", "key", "size", "score")
+
+
+def count_hits(advised: DataFrame) -> DataFrame:
+    """Per category and gender: scored pairs, and those whose best size is the one worn.
+
+    Pairs without a counted dimension (null ``_b``) are skipped by counting
+    only non-null results; a filter here would be pushed into the join and
+    evaluate the scoring twice.
+    """
+    return (advised.groupBy("category", "gender")
+            .agg(F.count("_b").alias("pairs"),
+                 F.count(F.when(F.col("_b.size") == F.col("worn"), 1)).alias("hits"))
+            .filter(F.col("pairs") > 0)
+            .withColumn("hit_rate", F.col("hits") / F.col("pairs")))
+
+
 def hit_rate(charts: DataFrame, panel: DataFrame, ease: DataFrame) -> DataFrame:
     """How often the advised size equals the size each panel wearer wears.
 
     Every product is paired with the wearers whose usual size it has.  The chart
     and its ease go along, so each pair is scored at every size in place.
     """
-    sized = charts_with_ease(charts, ease, BASE_NAMES).select(
+    sized = with_ease(charts, ease, BASE_NAMES).select(
         "category", "gender", sex_of_gender(F.col("gender")).alias("sex"), "chart",
         *[f"e_{d}" for d in BASE_NAMES], F.explode("chart.size").alias("worn"))
     wearers = wearer_side(panel).withColumnRenamed("_worn", "worn")
-    advised = (sized.join(wearers, ["sex", "worn"])
-               .select("category", "gender", "worn", best_in_chart(BASE_NAMES).alias("_b")))
-    # Pairs without a counted dimension (null best) are skipped by counting
-    # only non-null results; a filter here would be pushed into the join and
-    # evaluate the scoring twice.
-    return (advised.groupBy("category", "gender")
-            .agg(F.count("_b").alias("pairs"),
-                 F.count(F.when(F.col("_b.size") == F.col("worn"), 1)).alias("hits"))
-            .filter(F.col("pairs") > 0)
-            .withColumn("hit_rate", F.col("hits") / F.col("pairs")))
+    return count_hits(sized.join(wearers, ["sex", "worn"])
+                      .select("category", "gender", "worn", best_in_chart(BASE_NAMES).alias("_b")))
 
 
-def size_mix(recommendations: DataFrame, charts: DataFrame) -> DataFrame:
-    """Count of each recommended size label per chart category and gender."""
-    return (recommendations.join(charts.select("key", "category", "gender"), "key")
-            .groupBy("category", "gender", "size").agg(F.count("*").alias("n")))
+def holdout_hit_rate(charts: DataFrame, panel: DataFrame) -> DataFrame:
+    """Like ``hit_rate``, but each wearer is scored with the ease of all others.
+
+    A wearer's own share of an ease follows from the garments of their size: their
+    number and sum per category and gender.  Taking it off the total leaves the
+    others' mean, so no residuals of pairs are stored.
+    """
+    garments = sized_garments(charts).groupBy("category", "gender", "sex", "size").agg(
+        *[F.count(d).alias(f"c_{d}") for d in BASE_NAMES], *[F.sum(d).alias(f"g_{d}") for d in BASE_NAMES])
+    wearers = wearer_side(panel).withColumnRenamed("_worn", "size")
+    own = garments.join(wearers, ["sex", "size"]).select(
+        "category", "gender", F.col("size").alias("worn"), *[f"u_{d}" for d in BASE_NAMES],
+        *[F.when(F.col(f"u_{d}").isNotNull(), F.col(f"c_{d}")).otherwise(0).alias(f"n_{d}") for d in BASE_NAMES],
+        *[F.coalesce(F.col(f"g_{d}") - F.col(f"c_{d}") * F.col(f"u_{d}"), F.lit(0.0)).alias(f"s_{d}")
+          for d in BASE_NAMES])
+    totals = own.groupBy(F.col("category").alias("_category"), F.col("gender").alias("_gender")).agg(
+        *[F.sum(f"{p}_{d}").alias(f"{p}t_{d}") for p in "ns" for d in BASE_NAMES])
+    same = F.col("category").eqNullSafe(F.col("_category")) & (F.col("gender") == F.col("_gender"))
+    left = {d: F.col(f"nt_{d}") - F.col(f"n_{d}") for d in BASE_NAMES}
+    held_out = own.join(totals, same).select(
+        "_category", "_gender", F.col("worn").alias("_worn"), *[f"u_{d}" for d in BASE_NAMES],
+        *[F.when(left[d] > 0, (F.col(f"st_{d}") - F.col(f"s_{d}")) / left[d]).alias(f"e_{d}")
+          for d in BASE_NAMES])
+    sized = charts.select("category", "gender", "chart", F.explode("chart.size").alias("worn"))
+    return count_hits(sized.join(held_out, same & (F.col("worn") == F.col("_worn")))
+                      .select("category", "gender", "worn", best_in_chart(BASE_NAMES).alias("_b")))
+
+
+def size_mix(advice: DataFrame) -> DataFrame:
+    """Count of each advised size label per chart category and gender."""
+    return advice.groupBy("category", "gender", "size").agg(F.count("*").alias("n"))

@@ -229,8 +229,7 @@ def garment_group_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group code per product: gender letter, predicted category, shape, sizes."""
     from fitweave.operators.pipelines import grouping_pipeline
     model = _trained_model(spark, _labels(spark, data_dir))
-    return grouping_pipeline(_catalog(spark, data_dir), model)
-
+    return grouping_pipeline(_catalog(spark, data_dir), model, new_work_path(spark, "products"))
 
 
 # --- reference SQL (DuckDB) -------------------------------------------------

@@ -104,6 +104,11 @@ def feed_late_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed_audit.late_rows(with_file_order(feed(spark, data_dir)))
 
 
+def size_run_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products whose size run skips a grading step, which hints at an incomplete feed."""
+    return feed_audit.size_run_gaps(feed(spark, data_dir))
+
+
 def land_feed(spark: SparkSession, source: str, clean_path: str,
               quarantine_path: str) -> tuple[DataFrame, DataFrame]:
     """Load landed feed files into a clean table and a quarantine table.
@@ -225,3 +230,20 @@ SELECT ProductUrlId, fetched_at,
        (epoch_us(progress) - epoch_us(fetched_at)) / 1e6 AS lag_seconds
 FROM o WHERE (epoch_us(progress) - epoch_us(fetched_at)) / 1e6 > 86400
 """
+
+_GRADES = ", ".join(f"({scale}, {step}, '{label}')" for scale, order in enumerate(feed_audit.GRADING_ORDERS)
+                    for step, label in enumerate(order))
+
+SIZE_RUN_GAPS_SQL = f"""
+WITH {CHART_CTES},
+grades AS (SELECT * FROM (VALUES {_GRADES}) AS g(scale, step, label)),
+held AS (SELECT kept.key, g.* FROM kept JOIN grades g ON g.label = kept.size),
+gaps AS (SELECT h.key, g.label AS missing,
+                arg_max(h.label, h.step) FILTER (WHERE h.step < g.step) AS below,
+                arg_min(h.label, h.step) FILTER (WHERE h.step > g.step) AS above
+         FROM held h JOIN grades g USING (scale) GROUP BY h.key, g.scale, g.label
+         HAVING NOT bool_or(h.step = g.step))
+SELECT key, missing, below, above,
+       EXISTS (FROM cur WHERE cur.ProductId = gaps.key AND {strip('cur.size')} = gaps.missing) AS rejected
+FROM gaps WHERE below IS NOT NULL AND above IS NOT NULL
+"""

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fitweave.dimensions import BASE_NAMES
 from fitweave.operators import fit as fitops
-from fitweave.operators.pipelines import fit_pipeline
+from fitweave.operators.pipelines import fit_pipeline, monthly_ease
 from fitweave.plans.common import charts_from_dir
 from fitweave.plans.sql_parts import (CHART_CTES, GENDER_PAIRS, chart_ctes,
                                       long_residuals_sql, residual_sql)
@@ -69,6 +69,11 @@ def ease_learning(spark: SparkSession, data_dir: str) -> DataFrame:
     return fitops.learn_ease(charts_from_dir(spark, data_dir), _panel(spark, data_dir))
 
 
+def ease_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ease per month of fetching, to see whether brands change their cut."""
+    return monthly_ease(read_table(spark, data_dir, "size_feed"), _panel(spark, data_dir))
+
+
 def residual_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Residuals in 5 cm bins per category, gender and dimension."""
     return fitops.residual_histograms(_gender_pairs(spark, data_dir))

@@ -85,23 +85,22 @@ def charts_and_ease(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Data
     return charts, ease
 
 
-def _recommendations(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    charts, ease = charts_and_ease(spark, data_dir)
+def size_advice(spark: SparkSession, data_dir: str, charts: DataFrame, ease: DataFrame) -> DataFrame:
+    """Advice on every distinct request, with the category and gender of its chart."""
     bodies = shopops.mean_bodies(_t(spark, data_dir, "shoppers"),
                                  _t(spark, data_dir, "shopper_sizes"))
-    return rec.recommend_sizes(_t(spark, data_dir, "size_requests"), bodies, charts,
-                               ease), charts
+    return rec.advise(_t(spark, data_dir, "size_requests"), bodies, charts, ease)
 
 
 def size_recommendation(spark: SparkSession, data_dir: str) -> DataFrame:
     """A recommended size per distinct (shopper, product) request."""
-    return _recommendations(spark, data_dir)[0]
+    advice = size_advice(spark, data_dir, *charts_and_ease(spark, data_dir))
+    return advice.select("user_id", "key", "size", "score")
 
 
 def recommended_size_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each size label is recommended per category and gender."""
-    recs, charts = _recommendations(spark, data_dir)
-    return rec.size_mix(recs, charts)
+    return rec.size_mix(size_advice(spark, data_dir, *charts_and_ease(spark, data_dir)))
 
 
 def recommendation_hit_rate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,6 +109,12 @@ def recommendation_hit_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     return rec.hit_rate(charts, _t(spark, data_dir, "fit_panel"), ease)
 
 
+def recommendation_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same share with each wearer kept out of the ease they are advised with."""
+    charts = write_and_read(charts_from_dir(spark, data_dir), "size_charts")
+    return rec.holdout_hit_rate(charts, _t(spark, data_dir, "fit_panel"))
+
+
 # --- reference SQL (DuckDB) -------------------------------------------------
 
 ADULT_BODY_SIZES_SQL = """
@@ -167,13 +172,13 @@ FROM (SELECT key, count(DISTINCT user_id) AS shoppers FROM size_requests GROUP B
 ORDER BY shoppers DESC, key LIMIT 100
 """
 
-_EASE = f"""
+EASE_CTES = f"""
 {GENDER_PAIRS},
 ease AS (SELECT category, gender, dimension, avg(r) AS mean
          FROM {long_residuals_sql()} GROUP BY ALL)"""
 
 
-def _score_sql(dims: list[str], body: dict[str, str]) -> str:
+def score_sql(dims: list[str], body: dict[str, str], ease_of: str = "") -> str:
     parts = []
     for d in dims:
         if d == "shoulder":
@@ -183,13 +188,13 @@ def _score_sql(dims: list[str], body: dict[str, str]) -> str:
                  f"WHEN c.pelvis <> 0 THEN c.pelvis - {body[d]} END")
         else:
             r = f"CASE WHEN c.{d} <> 0 THEN c.{d} - {body[d]} END"
-        parts.append(f"(SELECT mean FROM ease x WHERE x.category = c.h_category AND "
-                     f"x.gender = c.h_gender AND x.dimension = '{d}') AS e_{d}, "
+        parts.append(f"(SELECT mean FROM ease x WHERE x.category IS NOT DISTINCT FROM c.h_category AND "
+                     f"x.gender = c.h_gender AND x.dimension = '{d}' {ease_of}) AS e_{d}, "
                      f"{r} AS r_{d}")
     return ", ".join(parts)
 
 
-def _mean_sq_sql(dims: list[str]) -> str:
+def mean_sq_sql(dims: list[str]) -> str:
     terms = [f"CASE WHEN r_{d} IS NOT NULL AND e_{d} IS NOT NULL "
              f"THEN (r_{d} - e_{d}) * (r_{d} - e_{d}) END" for d in dims]
     n = " + ".join(f"CASE WHEN r_{d} IS NOT NULL AND e_{d} IS NOT NULL THEN 1 ELSE 0 END"
@@ -200,35 +205,37 @@ def _mean_sq_sql(dims: list[str]) -> str:
 
 _SHOP_DIMS = ["shoulder", "chest", "waist", "hip", "thigh"]
 
-_RECOMMENDATION_CTES = f"""
-{CHART_CTES}, {_EASE},
+ADVICE_CTES = f"""
+{CHART_CTES}, {EASE_CTES},
 body AS (SELECT userKey AS user_id, avg(shoulderM) AS shoulderM, avg(chestM) AS chestM,
                 avg(waistM) AS waistM, avg(hipM) AS hipM, avg(thighM) AS thighM
          FROM shopper_sizes WHERE userKey IN (SELECT key FROM shoppers) GROUP BY userKey),
 req AS (SELECT DISTINCT user_id, key FROM size_requests),
 cand AS (SELECT q.user_id, q.key, c."index", c.size,
-                {_score_sql(_SHOP_DIMS, {d: f"b.{d}M" for d in _SHOP_DIMS})}
+                {score_sql(_SHOP_DIMS, {d: f"b.{d}M" for d in _SHOP_DIMS})}
          FROM req q JOIN body b USING (user_id) JOIN entries c ON c.key = q.key),
-scored AS (SELECT user_id, key, "index", size, {_mean_sq_sql(_SHOP_DIMS)} AS score FROM cand),
+scored AS (SELECT user_id, key, "index", size, {mean_sq_sql(_SHOP_DIMS)} AS score FROM cand),
 recs AS (SELECT user_id, key, size, score FROM scored WHERE score IS NOT NULL
          QUALIFY row_number() OVER (PARTITION BY user_id, key ORDER BY score, "index") = 1)"""
 
-SIZE_RECOMMENDATION_SQL = f"WITH {_RECOMMENDATION_CTES} SELECT * FROM recs"
+SIZE_RECOMMENDATION_SQL = f"WITH {ADVICE_CTES} SELECT * FROM recs"
 
 RECOMMENDED_SIZE_MIX_SQL = f"""
-WITH {_RECOMMENDATION_CTES}
+WITH {ADVICE_CTES}
 SELECT h.h_category AS category, h.h_gender AS gender, recs.size, count(*) AS n
 FROM recs JOIN head h USING (key) GROUP BY ALL
 """
 
-_ALL_DIMS = ["shoulder", "chest", "waist", "pelvis", "hip", "thigh"]
+ALL_DIMS = ["shoulder", "chest", "waist", "pelvis", "hip", "thigh"]
+
 
-RECOMMENDATION_HIT_RATE_SQL = f"""
-WITH {CHART_CTES}, {_EASE},
+def _hit_rate_sql(ease: str, ease_of: str = "") -> str:
+    return f"""
+WITH {CHART_CTES}, {ease},
 cand AS (SELECT p.user_id, p.key, p.h_category, p.h_gender, p.size AS worn, c."index",
-                c.size, {_score_sql(_ALL_DIMS, {d: f"p.u_{d}" for d in _ALL_DIMS})}
+                c.size, {score_sql(ALL_DIMS, {d: f"p.u_{d}" for d in ALL_DIMS}, ease_of)}
          FROM pairs p JOIN entries c ON c.key = p.key),
-scored AS (SELECT *, {_mean_sq_sql(_ALL_DIMS)} AS score FROM cand),
+scored AS (SELECT *, {mean_sq_sql(ALL_DIMS)} AS score FROM cand),
 advised AS (SELECT user_id, key, h_category, h_gender, worn, size
             FROM scored WHERE score IS NOT NULL
             QUALIFY row_number() OVER (PARTITION BY user_id, key ORDER BY score, "index") = 1)
@@ -237,3 +244,18 @@ SELECT h_category AS category, h_gender AS gender, count(*) AS pairs,
        count(*) FILTER (WHERE size = worn) / count(*) AS hit_rate
 FROM advised GROUP BY ALL
 """
+
+
+RECOMMENDATION_HIT_RATE_SQL = _hit_rate_sql(EASE_CTES)
+
+RECOMMENDATION_HOLDOUT_SQL = _hit_rate_sql(f"""
+{GENDER_PAIRS},
+own AS (SELECT user_id, category, gender, dimension, count(*) AS n, sum(r) AS s
+        FROM {long_residuals_sql()} GROUP BY ALL),
+total AS (SELECT category, gender, dimension, sum(n) AS n, sum(s) AS s FROM own GROUP BY ALL),
+ease AS (SELECT u.user_id, t.category, t.gender, t.dimension,
+                (t.s - coalesce(o.s, 0)) / (t.n - coalesce(o.n, 0)) AS mean
+         FROM total t CROSS JOIN fit_panel u
+         LEFT JOIN own o ON o.user_id = u.user_id AND o.category IS NOT DISTINCT FROM t.category
+                        AND o.gender = t.gender AND o.dimension = t.dimension
+         WHERE t.n > coalesce(o.n, 0))""", "AND x.user_id = p.user_id")

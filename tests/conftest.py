@@ -14,7 +14,7 @@ from pyspark.sql import SparkSession
 TABLES = [
     "size_feed", "garment_catalog", "title_labels", "category_labels", "fit_panel",
     "shoppers", "shopper_sizes", "cloth_infos", "cloth_sizes", "cloths",
-    "size_requests",
+    "size_requests", "purchases", "panel_purchases",
 ]
 
 

@@ -213,12 +213,18 @@ def test_title_category_prediction_follows_last_token(spark, mid_dir):
 
 def test_garment_group_codes(spark, mid_dir):
     out = catalog.garment_group_codes(spark, mid_dir)
-    runs = catalog.size_runs(spark, mid_dir)
-    assert out.count() == runs.count()
-    rows = out.select("gender", "group", F.size("size").alias("n")).collect()
+    runs = {r.key: r for r in catalog.size_runs(spark, mid_dir).collect()}
+    rows = out.collect()
+    assert sorted(r.key for r in rows) == sorted(runs)
+    shape = ["shoulder", "chest", "waist", "hip", "thigh"]
+    ranks = {s: i for i, s in enumerate(sorted({tuple(r[c] for c in shape) for r in rows}), start=1)}
+    labels = {str(r.label) for r in spark.read.parquet(f"{mid_dir}/title_labels.parquet").select("label").distinct().collect()}
+    codes = {r.code for r in catalog.distinct_materials(spark, mid_dir).toDF("code").collect()}
     for r in rows:
-        parts = r.group.split("-")
-        assert parts[0] == r.gender[0] and parts[3] == str(r.n) and len(parts[2]) >= 3
+        gender, label, rank, sizes = r.group.split("-")
+        assert gender == r.gender[0] and sizes == str(len(runs[r.key]["size"])) and label in labels
+        assert rank == f"{ranks[tuple(r[c] for c in shape)]:03d}"
+        assert r.material is None or r.material in codes
 
 
 def test_shape_clusters_assign_nearest_centre(spark, mid_dir):

@@ -131,3 +131,10 @@ def test_measure_revisions_hot_variant_across_blocks(spark):
         assert keys == want
         assert all(r.changed == (["chestWidth"] if r.ProductUrlId == 1 else ["hipRound"])
                    for r in got)
+
+
+def test_category_filter_keeps_charts_of_the_chosen_header(spark, mid_dir):
+    want = [r for r in feed.size_chart_build(spark, mid_dir).collect()
+            if r.category == "티셔츠" and r.gender == "male"]
+    got = feed.chart_category_filter(spark, mid_dir).collect()
+    assert got and sorted(got, key=lambda r: r.key) == sorted(want, key=lambda r: r.key)

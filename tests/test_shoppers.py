@@ -17,6 +17,7 @@ SQL_CASES = [
     ("size_recommendation", shoppers.SIZE_RECOMMENDATION_SQL),
     ("recommended_size_mix", shoppers.RECOMMENDED_SIZE_MIX_SQL),
     ("recommendation_hit_rate", shoppers.RECOMMENDATION_HIT_RATE_SQL),
+    ("recommendation_holdout", shoppers.RECOMMENDATION_HOLDOUT_SQL),
 ]
 
 
