@@ -4,7 +4,6 @@ import re
 
 import pandas as pd
 import pytest
-from pyspark.sql import functions as F
 
 from fitweave.plans import catalog
 from tests.conftest import assert_same_rows, check_against_sql, rows_of_spark
