@@ -5,6 +5,8 @@
    register, which keeps its earliest one. A process ends once its next arrival
    is later than every register's, so a shingle costs few arrivals. The share of
    equal registers estimates the probability Jaccard similarity.
+   A text that repeats shingles gets a second signature in which all weigh the
+   same, whose share of equal registers estimates the similarity of the sets.
 2. Documents that agree in a band of registers are candidates. Bands only link
    them into neighbourhoods, so no pairs are listed.
 3. Inside a neighbourhood the exact Jaccard similarity of shingle sets is computed
@@ -115,6 +117,22 @@ def _band_hashes(signature: np.ndarray) -> np.ndarray:
     return out.view(np.int64)
 
 
+def _bands(owner: np.ndarray, grams: np.ndarray, counts: np.ndarray, texts: int) -> pa.ListArray:
+    """Band hashes of each text: of its shingle set and, if it repeats some, of the weighted shingles.
+
+    Without repeats both signatures are the same one.
+    """
+    again = np.zeros(texts, bool)
+    again[owner[counts > 1]] = True
+    rows, number = again[owner], np.cumsum(again) - 1
+    hashes = np.concatenate([
+        _band_hashes(signatures(owner, grams, np.ones_like(counts), texts)),
+        _band_hashes(signatures(number[owner[rows]], grams[rows], counts[rows], int(again.sum())))])
+    order = np.argsort(np.append(np.arange(texts), np.flatnonzero(again)), kind="stable")
+    ends = np.append(0, np.cumsum(BANDS * (1 + again))).astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(ends), pa.array(hashes[order].ravel()))
+
+
 def sketch(docs: DataFrame) -> DataFrame:
     """doc_id, a hash of the shingle set, its size, and the band hashes of each document."""
     schema = "doc_id long, set_hash long, n_shingles long, bands array<long>"
@@ -128,11 +146,9 @@ def sketch(docs: DataFrame) -> DataFrame:
                 with np.errstate(over="ignore"):
                     total = np.zeros(len(texts), np.uint64)
                     np.add.at(total, owner, _mix(grams))
-                    bands = _band_hashes(signatures(owner, grams, counts, len(texts)))
-                lists = pa.ListArray.from_arrays(
-                    pa.array(np.arange(len(texts) + 1, dtype=np.int32) * BANDS), pa.array(bands.ravel()))
+                    bands = _bands(owner, grams, counts, len(texts))
                 yield pa.RecordBatch.from_arrays(
-                    [ids.slice(first, len(texts)), pa.array(total.view(np.int64)), pa.array(n), lists],
+                    [ids.slice(first, len(texts)), pa.array(total.view(np.int64)), pa.array(n), bands],
                     ["doc_id", "set_hash", "n_shingles", "bands"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, schema)
@@ -195,7 +211,7 @@ def near_duplicate_groups(docs: DataFrame, similarity: float = SIMILARITY) -> Da
     same = ["set_hash", "n_shingles"]
     sets = sketched.groupBy(*same).agg(F.min("doc_id").alias("rep_id"), F.first("bands").alias("bands"))
     # Candidates: representatives that share a band's hash with another one.
-    keys = sets.filter("n_shingles > 0").select("rep_id", F.explode("bands").alias("band"))
+    keys = sets.filter("n_shingles > 0").select("rep_id", F.explode(F.array_distinct("bands")).alias("band"))
     buckets = keys.groupBy("band").agg(F.min("rep_id").alias("hub"), F.count("*").alias("n")).filter("n > 1")
     near = store(keys.join(buckets, "band").filter("rep_id <> hub")
                  .select(F.col("rep_id").alias("a"), F.col("hub").alias("b")).distinct(), "neighbours")

@@ -104,6 +104,17 @@ def test_large_groups_are_compared_in_blocks(spark, monkeypatch):
     assert dict(map(tuple, got.collect())) == groups_by_pairs(rows)
 
 
+def test_repeated_lines_do_not_hide_duplicates(spark):
+    rows = []
+    for i in range(30):
+        text = [f"w{i}x{j}" for j in range(300)]
+        other = text[:150] + ["changed"] + text[151:200] + ["changed"] + text[201:]
+        rows += [(2 * i, " ".join(text)), (2 * i + 1, " ".join(other + text[:100] * 100))]
+    got = near_duplicates.near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string"))
+    want = groups_by_pairs(rows)
+    assert dict(map(tuple, got.collect())) == want and len(set(want.values())) == 30
+
+
 def test_signatures_estimate_probability_jaccard():
     shared, own = [f"s{i}" for i in range(300)], [[f"{c}{i}" for i in range(100)] for c in "ab"]
     owner, grams, counts = near_duplicates.shingle_sets(
