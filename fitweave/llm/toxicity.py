@@ -2,7 +2,8 @@
 
 Two words are alike if they share letter subsequences; each letter skipped
 lowers the weight, so an insult with letters put between its own still resembles
-it. Landmarks are words and word stems that set toxic training texts apart. A
+it. Neighbouring words of one or two letters are also compared joined together,
+as an insult may be spaced out. Landmarks are words and word stems that set toxic training texts apart. A
 text's feature for a landmark is its most similar word's kernel value. The
 Nystroem map turns those into coordinates of the kernel's space, where a linear
 support vector machine separates the classes; a logistic curve fitted to its
@@ -29,6 +30,7 @@ LANDMARKS = 64
 COVER = 3                 # landmarks that a toxic training text should hold
 STEMS = range(4, 8)       # lengths of word starts that may be landmarks
 LEAST = 0.65              # kernel values up to here count as no likeness
+SHORT = 2                 # words of up to this many letters may be parts of a spaced-out word
 LONGEST = 24              # longer words are looked at in overlapping parts of this length
 START = "^"               # stands before each word, so that a word's start counts too
 NOT_ALNUM = re.compile(r"[\W_]+")
@@ -98,13 +100,21 @@ class Likeness:
         return out
 
 
+def joined(words: list[str]) -> set[str]:
+    """What neighbouring short words spell together, from each of them on, up to ``LONGEST`` letters."""
+    parts = [p for w in words if (p := NOT_ALNUM.sub("", w))]
+    return {"".join(parts[i:i + LONGEST])[:LONGEST] for i in range(len(parts) - 1)}
+
+
 class Features:
-    """The greatest likeness of any of a text's words to each landmark."""
+    """The greatest likeness of any of a text's words, or short words joined, to each landmark."""
 
     def __init__(self, landmarks: list[str]):
         likeness = Likeness(landmarks)
         self._width = len(landmarks)
-        self._alike = WordMemo(lambda words: likeness(words).any(axis=1), limit=1_000_000)
+        self._alike = WordMemo(lambda words: np.stack([
+            likeness(words).any(axis=1),
+            np.array([len(NOT_ALNUM.sub("", w)) <= SHORT for w in words], bool)], 1), limit=1_000_000)
         self._values = WordMemo(likeness, limit=100_000)
 
     def __call__(self, texts: list[str]) -> np.ndarray:
@@ -112,14 +122,28 @@ class Features:
         out = np.zeros((len(texts), self._width), np.float32)
         flat = [x for w in words for x in w]
         if flat:
-            found = np.flatnonzero(self._alike.rows(flat))
+            owner = np.repeat(np.arange(len(texts)), [len(w) for w in words])
+            alike, short = self._alike.rows(flat).T
+            spelled = self._spelled(flat, owner, short)
+            if spelled:
+                rows = self._values.rows([w for _, w in spelled])
+                np.maximum.at(out, [i for i, _ in spelled], rows)
+            found = np.flatnonzero(alike)
             if len(found):
-                owner = np.repeat(np.arange(len(texts)), [len(w) for w in words])[found]
+                owner = owner[found]
                 rows = self._values.rows([flat[i] for i in found])
                 starts = np.flatnonzero(np.append(True, owner[1:] != owner[:-1]))
-                out[owner[starts]] = np.maximum.reduceat(rows, starts)
+                out[owner[starts]] = np.maximum(out[owner[starts]], np.maximum.reduceat(rows, starts))
         return out
 
+    def _spelled(self, flat: list[str], owner: np.ndarray, short: np.ndarray) -> list[tuple[int, str]]:
+        """Text number and joined letters of runs of short words that resemble a landmark."""
+        follows = np.append(False, short[1:] & short[:-1] & (owner[1:] == owner[:-1]))
+        edges = np.flatnonzero(np.diff(np.append(follows, False).astype(np.int8)))
+        spelled = [(int(owner[a]), w) for a, b in edges.reshape(-1, 2) for w in joined(flat[a:b + 1])]
+        alike = self._alike.rows([w for _, w in spelled])[:, 0] if spelled else []
+        return [x for x, y in zip(spelled, alike) if y]
+
 
 def _terms(text: str) -> set[str]:
     words = {w.strip(EDGES) for w in text.lower().split()}

@@ -231,8 +231,10 @@ def test_gapped_insults_count():
     texts = [t + " blorgwit" if y else t for t, y in zip(texts, toxic)]  # a made-up insult
     model = toxicity.fit(texts, toxic)
     score = toxicity._scorer(model)([
-        "the river blorgwit", "the river b.l.o-r.g-w-i-t", "the river blorgxwit", "the green river", ""])
-    assert (score > 0.3).tolist() == [True, True, True, False, False]
+        "the river blorgwit", "the river b.l.o-r.g-w-i-t", "the river blorgxwit", "the green river", "",
+        "the river b l o r g w i t", "he is a b l o r g w i t or so", "bl or gw it", "b - l - o - r - g - w - i - t",
+        "it is as if we go on to do so"])
+    assert (score > 0.3).tolist() == [True, True, True, False, False, True, True, True, True, False]
 
 
 def test_models_without_labels(docs, no_docs, spark):
