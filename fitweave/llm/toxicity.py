@@ -29,10 +29,12 @@ ORDER, DECAY = 3, 0.7     # length of the subsequences; weight of each skipped l
 LANDMARKS = 64
 COVER = 3                 # landmarks that a toxic training text should hold
 STEMS = range(4, 8)       # lengths of word starts that may be landmarks
+WHOLE = 3                 # words of this length may be landmarks, but only as whole words
 LEAST = 0.65              # kernel values up to here count as no likeness
+LEAST_WHOLE = 0.9         # the same for whole words: one letter more makes another word
 SHORT = 2                 # words of up to this many letters may be parts of a spaced-out word
 LONGEST = 24              # longer words are looked at in overlapping parts of this length
-START = "^"               # stands before each word, so that a word's start counts too
+START, END = "^", "$"     # stand around each word, so that its start and end count too
 NOT_ALNUM = re.compile(r"[\W_]+")
 EDGES = ".,;:!?\"'()[]{}<>|*_-"
 
@@ -49,6 +51,11 @@ def _codes(words: list[str]) -> np.ndarray:
     return np.array(words, f"U{width}").view(np.uint32).reshape(len(words), width)
 
 
+def _marked(landmarks: list[str]) -> np.ndarray:
+    """Letter codes of landmarks; only whole words have an end."""
+    return _codes([START + z + END * (len(z) == WHOLE) for z in landmarks])
+
+
 def _steps(n: int) -> np.ndarray:
     """Weight of going from letter a to a later letter b: DECAY for each one between."""
     gap = np.arange(n)[:, None] - np.arange(n)[None] - 1
@@ -73,7 +80,8 @@ class Likeness:
     """Likeness, from 0 to 1, of words to the landmarks: the share of a landmark's own kernel value."""
 
     def __init__(self, landmarks: list[str]):
-        self.codes = _codes([START + z for z in landmarks])
+        self.codes = _marked(landmarks)
+        self.least = np.array([LEAST_WHOLE if len(z) == WHOLE else LEAST for z in landmarks], np.float32)
         self.own = kernel(self.codes, self.codes)
         self.letters = _letter_sets(self.codes)
         self.needed = np.ceil(0.75 * np.bitwise_count(self.letters))
@@ -82,8 +90,8 @@ class Likeness:
         out = np.zeros((len(words), len(self.own)), np.float32)
         owner, parts = [], []
         for i, word in enumerate(words):
-            word = START + NOT_ALNUM.sub("", word)  # also takes out marks put between letters
-            if len(word) > ORDER:
+            word = START + NOT_ALNUM.sub("", word) + END  # also takes out marks put between letters
+            if len(word) > ORDER + 1:
                 for at in range(0, max(1, len(word) - LONGEST // 2), LONGEST // 2):
                     owner.append(i)
                     parts.append(word[at:at + LONGEST])
@@ -95,15 +103,25 @@ class Likeness:
             for at in range(0, len(x), 20_000):
                 a, b = x[at:at + 20_000], z[at:at + 20_000]
                 share = np.minimum(kernel(codes[a], self.codes[b]) / self.own[b], 1)
-                share = np.where(share > LEAST, (share - LEAST) / (1 - LEAST), 0)
+                # A longer word may repeat a whole word's letters, so its own value counts there as well.
+                whole = np.flatnonzero((self.least[b] > LEAST) & (share > LEAST_WHOLE))
+                if len(whole):
+                    mine, theirs = codes[a[whole]], self.codes[b[whole]]
+                    share[whole] = kernel(mine, theirs) / np.sqrt(kernel(mine, mine) * self.own[b[whole]])
+                share = np.maximum(share - self.least[b], 0) / (1 - self.least[b])
                 np.maximum.at(out, (np.array(owner)[lo + a], b), share)
         return out
 
 
 def joined(words: list[str]) -> set[str]:
-    """What neighbouring short words spell together, from each of them on, up to ``LONGEST`` letters."""
+    """What neighbouring short words spell together, from each of them on, up to ``LONGEST`` letters.
+
+    Single letters in a row may also spell a word of ``WHOLE`` letters.
+    """
     parts = [p for w in words if (p := NOT_ALNUM.sub("", w))]
-    return {"".join(parts[i:i + LONGEST])[:LONGEST] for i in range(len(parts) - 1)}
+    found = {"".join(parts[i:i + LONGEST])[:LONGEST] for i in range(len(parts) - 1)}
+    runs = ("".join(parts[i:i + WHOLE]) for i in range(len(parts) - WHOLE + 1))
+    return found.union(w for w in runs if len(w) == WHOLE)
 
 
 class Features:
@@ -147,10 +165,15 @@ class Features:
 
 def _terms(text: str) -> set[str]:
     words = {w.strip(EDGES) for w in text.lower().split()}
-    return {w for w in words if len(w) >= STEMS[0]}.union(
+    return {w for w in words if len(w) >= WHOLE}.union(
         w[:n] for w in words for n in STEMS if len(w) > n)
 
 
+def _same_stem(a: str, b: str) -> bool:
+    """Whether one term is the other or a longer form of it; whole words have no other forms."""
+    return a == b or min(len(a), len(b)) > WHOLE and (a.startswith(b) or b.startswith(a))
+
+
 def choose_landmarks(texts: list[str], toxic: np.ndarray) -> list[str]:
     """Terms of toxic texts that few others hold, until each text has ``COVER`` of them."""
     bad = [_terms(t) for t in dict.fromkeys(t for t, y in zip(texts, toxic) if y)]
@@ -174,7 +197,7 @@ def choose_landmarks(texts: list[str], toxic: np.ndarray) -> list[str]:
             if best in terms:
                 held[i] += 1
                 # A longer or shorter form of a chosen term adds nothing.
-                left[i] = {t for t in terms if not (t.startswith(best) or best.startswith(t))}
+                left[i] = {t for t in terms if not _same_stem(t, best)}
                 if held[i] >= COVER:
                     left[i] = set()
     return chosen
@@ -212,7 +235,7 @@ def fit(texts: list[str], toxic: np.ndarray) -> Model:
         return Model([], np.zeros(1), 0.0, math.log(rate / (1 - rate)))
     features = Features(landmarks)
     x = np.concatenate([features(part) for _, part in slices(texts)]).astype(float)
-    codes = _codes([START + z for z in landmarks])
+    codes = _marked(landmarks)
     a, b = np.divmod(np.arange(len(codes) ** 2), len(codes))
     gram = kernel(codes[a], codes[b]).reshape(len(codes), -1)
     gram /= np.sqrt(np.outer(np.diag(gram), np.diag(gram)))

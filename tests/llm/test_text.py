@@ -237,6 +237,17 @@ def test_gapped_insults_count():
     assert (score > 0.3).tolist() == [True, True, True, False, False, True, True, True, True, False]
 
 
+def test_insults_of_three_letters_are_learned():
+    rng = random.Random(0)
+    plain = ["the", "river", "market", "green", "window", "people", "walk", "zoq", "paper", "zogs"]
+    texts = [" ".join(rng.choices(plain, k=12)) for _ in range(400)]
+    toxic = np.arange(400) % 4 == 0
+    texts = [t + " zog" if y else t for t, y in zip(texts, toxic)]  # a made-up insult
+    model = toxicity.fit(texts, toxic)
+    score = toxicity._scorer(model)(["the river zog!", "Z.O.G", "is a z o g or so", "the zogs", "zogging", "the zoq", ""])
+    assert (score > 0.3).tolist() == [True, True, True, False, False, False, False]
+
+
 def test_models_without_labels(docs, no_docs, spark):
     labels = spark.createDataFrame([], "doc_id long, toxic int")
     model = toxicity.train(docs, labels, F.lit(True))
