@@ -43,8 +43,8 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Place the documents' tokens in sequences."""
-    return packing.pack_documents(docs, tokenizer_file("byte_bpe_50k.json"))
+    """Place the documents' tokens in sequences; each piece carries its token ids."""
+    return packing.pack_documents(docs, tokenizer_file("byte_bpe_50k.json"), keep_ids=True)
 
 
 STAGES = [

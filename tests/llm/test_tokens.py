@@ -8,6 +8,7 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from fitweave.llm import huffman_files, packing, token_scan
 from fitweave.llm.tokens import Encoder, tokenizer_file
 from fitweave.session import new_work_path
@@ -48,6 +49,12 @@ def test_packing_keeps_every_token(docs, rows):
     assert len(lengths) == pieces.sequence_id.nunique() and sum(lengths) == pieces.length.sum()
 
 
+def test_the_pipeline_returns_every_token(spark, docs, rows):
+    sequences = packing.packed_sequences(corpus_pipeline.pack(spark, docs, "")).collect()
+    want = true_ids("byte_bpe_50k.json", [r[1] or "" for r in rows], 0)
+    assert sorted(x for s in sequences for x in s.ids) == sorted(x for ids in want for x in ids)
+
+
 def exact_bins(items, capacity):
     """Fewest sequences, by trying every place for each item."""
     best, items = len(items), sorted(items, reverse=True)
