@@ -31,6 +31,11 @@ def ascii_lower(text: Column) -> Column:
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
 
 
+def _folded(text: Column) -> Column:
+    """Lower case for hashing; a final sigma, which depends on its neighbours, is a plain one."""
+    return F.replace(F.lower(text), F.lit("ς"), F.lit("σ"))
+
+
 def _positions(words: Column, length: int | Column) -> Column:
     """Start positions (from 1) of the windows of ``length`` words."""
     last = F.size(words) - length + 1
@@ -59,7 +64,7 @@ def find_hits(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> Da
     grams = store(benchmark_windows(benchmark, window), "grams")
     # Full lower case agrees wherever ASCII lower case does and is much faster to compute.
     lowered = grams.select("length", F.xxhash64(
-        F.transform("gram", lambda w: F.lower(w))).alias("_gram_hash")).distinct()
+        F.transform("gram", _folded)).alias("_gram_hash")).distinct()
     lengths = sorted(r[0] for r in lowered.select("length").distinct().collect())
     if lowered.count() <= MAX_BROADCAST:
         lowered = F.broadcast(lowered)
@@ -77,7 +82,7 @@ def find_hits(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> Da
     hashes = [hashed(n) for n in lengths] or [F.array().cast("array<struct<length:int,_gram_hash:bigint>>")]
     keyed = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
     suspects = store(
-        keyed.select("doc_id", "text_hash", words_of(F.lower("text")).alias("_w"))
+        keyed.select("doc_id", "text_hash", words_of(_folded(F.col("text"))).alias("_w"))
         .select("doc_id", "text_hash", F.explode(F.concat(*hashes)).alias("_g"))
         .select("doc_id", "text_hash", "_g.*")
         .join(lowered, ["length", "_gram_hash"], "left_semi")

@@ -62,6 +62,12 @@ def test_contamination_equals_every_window(spark, docs, rows, no_docs):
     assert clean.filter("n_hit > 0 OR contaminated").count() == 0 and clean.count() == len(rows)
 
 
+def test_greek_capitals_are_found(spark):
+    table = spark.createDataFrame([(1, "Ο.Σ. ΝΕΑ")], "doc_id long, text string")
+    found = contamination.contamination(table, table.withColumnRenamed("doc_id", "item_id"))
+    assert [r.n_hit for r in found.collect()] == [3]
+
+
 def groups_by_pairs(documents):
     """Components of documents with a Jaccard similarity of 0.8, comparing all pairs."""
     def shingles(text):
