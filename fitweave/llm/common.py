@@ -5,7 +5,9 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fitweave.session import new_work_path
@@ -97,3 +99,36 @@ class WordMemo:
             self._index.update(zip(new, range(used, need)))
         at = np.fromiter(map(self._index.__getitem__, words), np.int64, len(words))
         return self._values[at]
+
+
+def text_slices(column: pa.Array, max_bytes: int = 2_000_000) -> Iterator[tuple[int, list[str]]]:
+    """Cut an Arrow text column into runs of whole texts of about ``max_bytes``; null is the empty text.
+
+    Like ``slices``, but only one run at a time becomes Python strings.
+    """
+    ends = np.cumsum(pc.fill_null(pc.binary_length(column), 0).to_numpy(zero_copy_only=False).astype(np.int64))
+    first = 0
+    while first < len(column):
+        base = int(ends[first - 1]) if first else 0
+        last = max(first + 1, int(np.searchsorted(ends, base + max_bytes, "right")))
+        yield first, [t or "" for t in column.slice(first, last - first).to_pylist()]
+        first = last
+
+
+def in_order(df: DataFrame, label: str, *keys: Column) -> DataFrame:
+    """``df``, stored, with each row's ``place`` (from 0, without gaps) in the order of ``keys``.
+
+    The rows are range-partitioned, so no key or group has to fit into one task;
+    ties are broken by the rows' place in the input, which also splits them.
+    Only a row count per partition is broadcast.
+    """
+    marked = df.withColumn("_tie", F.monotonically_increasing_id())
+    ordered = store(marked.orderBy(*keys, "_tie").drop("_tie")
+                    .withColumn("_at", F.monotonically_increasing_id()), label)
+    part = F.shiftright("_at", 33)
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (ordered.groupBy(part.alias("_part")).count()
+               .select("_part", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_before")))
+    return (ordered.withColumn("_part", part).join(F.broadcast(offsets), "_part")
+            .withColumn("place", F.col("_before") + F.col("_at") - F.shiftleft("_part", 33))
+            .drop("_part", "_before", "_at"))

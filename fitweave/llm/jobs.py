@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fitweave.llm import (contamination, huffman_files, language_id, language_model, metric_tree,
-                          near_duplicates, packing, sharding, toxicity)
+                          near_duplicates, packing, phrases, sharding, similar_vectors, toxicity)
 from fitweave.llm.common import fold
 from fitweave.llm.tokens import tokenizer_file
 from fitweave.session import new_work_path
@@ -83,3 +83,13 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shard of each document, none with more text than ``SHARD_BYTES``."""
     return sharding.assign_shards(
         read_table(spark, data_dir, "documents"), "doc_id", F.octet_length("text"), SHARD_BYTES)
+
+
+def similar_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many near copies each embedding has under its label, and the group they form."""
+    return similar_vectors.link_similar(read_table(spark, data_dir, "embeddings"))
+
+
+def corpus_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2000 phrases of each language whose words attract each other most."""
+    return phrases.collocations(read_table(spark, data_dir, "documents"))
