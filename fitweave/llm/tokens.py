@@ -8,7 +8,8 @@ import re
 from array import array
 
 # Latin letters; a run of them that no other letter follows is a chunk of its own.
-LATIN = "A-Za-zÀ-ÖØ-öø-ɏ"
+# Without İ (U+0130), whose lower case is two characters that a tokenizer may part.
+LATIN = "A-Za-zÀ-ÖØ-öø-įı-ɏ"
 CHUNK = re.compile(rf" ?[{LATIN}]+(?![^\x00-@\[-`{{-\x7f])|\n(?=\S)|[ \n]*[^ \n]+|[ \n]+")
 WORD = re.compile(f" ?[{LATIN}]+")
 OTHER_SPACE = re.compile(r"[^\S \n]")

@@ -32,6 +32,15 @@ def test_ids_equal_the_librarys(name):
     assert [np.frombuffer(g, "<u4").tolist() for g in got] == [w.ids for w in want]
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_every_character_is_encoded_as_the_library_does(name):
+    """All characters up to U+3000, alone and inside a word."""
+    texts = [t for c in map(chr, range(1, 0x3001)) for t in (c, f"ab{c}cd {c}ef gh{c}")]
+    want = Tokenizer.from_file(tokenizer_file(name)).encode_batch(texts, add_special_tokens=False)
+    got = Encoder(tokenizer_file(name)).encode(texts)
+    assert [np.frombuffer(g, "<u4").tolist() for g in got] == [w.ids for w in want]
+
+
 def test_packing_keeps_every_token(docs, rows):
     packed = packing.pack_documents(docs, tokenizer_file("byte_bpe_50k.json"), 256, keep_ids=True).persist()
     want = sorted((r[0], i) for r, i in zip(rows, true_ids("byte_bpe_50k.json", [r[1] or "" for r in rows], 0)))
