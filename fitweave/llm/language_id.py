@@ -9,19 +9,24 @@ learned by expectation maximisation over the same segmentations.
 from __future__ import annotations
 
 import re
+import sys
 import uuid
+from collections import deque
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fitweave.llm.common import WordMemo, per_worker, sampled, slices
+from fitweave.llm.common import WordMemo, per_worker, sampled, text_slices
 
-WORD = re.compile(r"[^\W\d_]+")
+# Number signs such as ½ or Ⅷ, which patterns take for letters.
+SIGNS = "".join(c for c in map(chr, range(sys.maxunicode + 1)) if c.isalnum() and not (c.isalpha() or c.isdecimal()))
+WORD = re.compile(rf"[^\W\d_{SIGNS}]+")
 START = "▁"  # marks a word's start in the vocabulary
-LONGEST_PIECE = 8
-LONGEST_WORD = 24  # longer words are cut there, which keeps the products above zero
+LONGEST_LEARNED = 24  # longer words, which are rare, are scored but not learned from
+RESCALE = 16          # letters after which products are brought back to 1, so that none reaches zero
 SMOOTHING = 0.05
 UNKNOWN = "und"
 
@@ -39,7 +44,8 @@ class Pieces:
         model = sentencepiece.SentencePieceProcessor(model_file=path)
         texts = {model.id_to_piece(i) for i in range(model.get_piece_size())
                  if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i))}
-        texts = sorted(t for t in texts if t == t.lower() and len(t) <= LONGEST_PIECE)
+        texts = sorted(t for t in texts if t == t.lower())
+        self.longest = max(map(len, texts))
         keys = np.zeros(len(texts), np.uint64)
         for i, text in enumerate(texts):
             key = np.zeros(1, np.uint64)
@@ -51,34 +57,28 @@ class Pieces:
         self.unknown, self.none = len(texts), len(texts) + 1  # any other character; no piece
         self.size = len(texts) + 2
 
-    def lattice(self, words: list[str]) -> list[list[np.ndarray]]:
-        """For words of one length: [start][length - 1] holds each word's piece number."""
+    def lattice(self, words: list[str]) -> Iterator[list[np.ndarray]]:
+        """For words of one length and each start: [length - 1] holds each word's piece number."""
         codes = np.array(words, f"U{len(words[0])}").view(np.uint32).reshape(len(words), -1)
-        out = []
         for start in range(codes.shape[1]):
             key, row = np.zeros(len(words), np.uint64), []
-            for end in range(start, min(start + LONGEST_PIECE, codes.shape[1])):
+            for end in range(start, min(start + self.longest, codes.shape[1])):
                 key = _key(codes[:, end], key)
                 at = np.minimum(np.searchsorted(self._keys, key), len(self._keys) - 1)
                 missing = self.unknown if end == start else self.none
                 row.append(np.where(self._keys[at] == key, self._order[at], missing))
-            out.append(row)
-        return out
+            yield row
 
 
 def _by_length(words: list[str]):
-    """Word parts of equal length, with the number of the word that each belongs to."""
-    groups: dict[int, tuple[list[int], list[str]]] = {}
+    """Words of equal length, marked at their start, with their numbers."""
+    groups: dict[int, list[int]] = {}
     for i, word in enumerate(words):
-        word = START + word
-        for at in range(0, len(word), LONGEST_WORD):
-            part = word[at:at + LONGEST_WORD]
-            owners, parts = groups.setdefault(len(part), ([], []))
-            owners.append(i)
-            parts.append(part)
-    for owners, parts in groups.values():
-        for at in range(0, len(parts), 20_000):
-            yield np.array(owners[at:at + 20_000]), parts[at:at + 20_000]
+        groups.setdefault(len(word), []).append(i)
+    for numbers in groups.values():
+        for at in range(0, len(numbers), 20_000):
+            part = numbers[at:at + 20_000]
+            yield np.array(part), [START + words[i] for i in part]
 
 
 def _forward(lattice: list[list[np.ndarray]], probability: np.ndarray) -> list[np.ndarray]:
@@ -95,15 +95,29 @@ def log_probabilities(words: list[str], pieces: Pieces, probability: np.ndarray)
     """Each word's log-probability in each language, over all segmentations."""
     out = np.zeros((len(words), probability.shape[1]))
     for owner, parts in _by_length(words):
-        np.add.at(out, owner, np.log(_forward(pieces.lattice(parts), probability)[-1]))
+        shape = len(parts), probability.shape[1]
+        reach, ahead = np.ones(shape), deque(np.zeros(shape) for _ in range(pieces.longest))
+        for start, row in enumerate(pieces.lattice(parts)):
+            if start % RESCALE == RESCALE - 1:
+                out[owner] += np.log(reach)
+                for later in ahead:
+                    later /= reach
+                reach = np.ones(shape)
+            for later, piece in zip(ahead, row):
+                later += reach * probability[piece]
+            reach = ahead.popleft()
+            ahead.append(np.zeros(shape))
+        out[owner] += np.log(reach)
     return out
 
 
 def learn_pieces(words: list[str], counts: np.ndarray, pieces: Pieces, rounds: int = 3) -> np.ndarray:
     """Piece probabilities (piece, language) from ``counts`` (word, language) by EM."""
+    short = np.array([len(w) <= LONGEST_LEARNED for w in words], bool)
+    words, counts = [w for w, s in zip(words, short) if s], counts[short]
     probability = np.full((pieces.size, counts.shape[1]), 1 / pieces.size)
     probability[pieces.none] = 0
-    groups = [(owner, pieces.lattice(parts)) for owner, parts in _by_length(words)]
+    groups = [(owner, list(pieces.lattice(parts))) for owner, parts in _by_length(words)]
     for _ in range(rounds):
         seen = np.full(probability.shape, SMOOTHING)
         for owner, lattice in groups:
@@ -193,7 +207,7 @@ def predict(docs: DataFrame, languages: list[str], probability: np.ndarray, voca
     def run(batches):
         for batch in batches:
             ids = batch.column("doc_id")
-            for first, texts in slices(batch.column("text").to_pylist()):
+            for first, texts in text_slices(batch.column("text")):
                 best, score = identify(texts)
                 names = [languages[i] if i >= 0 else UNKNOWN for i in best]
                 yield pa.RecordBatch.from_arrays(
@@ -208,10 +222,10 @@ def filter_documents(docs: DataFrame, languages: list[str], probability: np.ndar
     """``docs`` whose language can be told, with all columns; null and letterless texts go."""
     identify = _identifier(docs.sparkSession, languages, probability, vocabulary)
 
-    def run(batches):
-        for batch in batches:
-            found = [identify(texts)[0] for _, texts in slices(batch.column("text").to_pylist())]
-            if found:
-                yield batch.filter(pa.array(np.concatenate(found) >= 0))
+    @F.arrow_udf("boolean")
+    def known(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for column in columns:
+            parts = [identify(texts)[0] >= 0 for _, texts in text_slices(column)]
+            yield pa.array(np.concatenate(parts) if parts else [], pa.bool_())
 
-    return docs.mapInArrow(run, docs.schema)
+    return docs.filter(known("text"))

@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fitweave.llm.common import WordMemo, slices, store
+from fitweave.llm.common import WordMemo, store, text_slices
 from fitweave.llm.components import connected_components
 
 SHINGLE = 5
@@ -140,7 +140,7 @@ def sketch(docs: DataFrame) -> DataFrame:
     def run(batches):
         for batch in batches:
             ids = batch.column("doc_id")
-            for first, texts in slices(batch.column("text").to_pylist()):
+            for first, texts in text_slices(batch.column("text")):
                 owner, grams, counts = shingle_sets(texts)
                 n = np.bincount(owner, minlength=len(texts))
                 with np.errstate(over="ignore"):
@@ -229,7 +229,7 @@ def _exact_links(docs: DataFrame, places: DataFrame, similarity: float) -> DataF
     def expand(batches):
         for batch in batches:
             ids, place = batch.column("doc_id"), batch.column("place")
-            for first, texts in slices(batch.column("text").to_pylist()):
+            for first, texts in text_slices(batch.column("text")):
                 owner, grams, _ = shingle_sets(texts)
                 ends = np.append(0, np.cumsum(np.bincount(owner, minlength=len(texts))))
                 raw = [grams[a:b].tobytes() for a, b in zip(ends, ends[1:])]

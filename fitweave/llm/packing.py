@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fitweave.llm.common import slices, store
+from fitweave.llm.common import store, text_slices
 from fitweave.llm.tokens import encoder
 
 PIECE = "doc_id long, piece int, start long, length long, ids_crc32 long"
@@ -41,7 +41,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = 2048,
         encode = encoder(tokenizer_path).encode
         for batch in batches:
             doc_ids = batch.column("doc_id").to_pylist()
-            for first, texts in slices(batch.column("text").to_pylist()):
+            for first, texts in text_slices(batch.column("text")):
                 rows = []
                 for doc_id, ids in zip(doc_ids[first:], encode(texts)):
                     ids += end

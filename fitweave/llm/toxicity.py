@@ -16,6 +16,7 @@ import math
 import re
 import uuid
 from collections import Counter
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -23,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fitweave.llm.common import WordMemo, per_worker, sampled, slices
+from fitweave.llm.common import WordMemo, per_worker, sampled, slices, text_slices
 
 ORDER, DECAY = 3, 0.7     # length of the subsequences; weight of each skipped letter
 LANDMARKS = 64
@@ -283,7 +284,7 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
     def run(batches):
         for batch in batches:
             ids = batch.column("doc_id")
-            for first, texts in slices(batch.column("text").to_pylist()):
+            for first, texts in text_slices(batch.column("text")):
                 yield pa.RecordBatch.from_arrays(
                     [ids.slice(first, len(texts)), pa.array(scores(texts))], ["doc_id", "score"])
 
@@ -291,13 +292,16 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
 
 
 def filter_documents(docs: DataFrame, model: Model, toxic_from: float) -> DataFrame:
-    """``docs`` without those that score ``toxic_from`` or more; all columns are kept."""
+    """``docs`` without those that score ``toxic_from`` or more; all columns are kept.
+
+    Only the texts pass through Python.
+    """
     scores = _scorer(model)
 
-    def run(batches):
-        for batch in batches:
-            found = [scores(texts) for _, texts in slices(batch.column("text").to_pylist())]
-            if found:
-                yield batch.filter(pa.array(np.concatenate(found) < toxic_from))
+    @F.arrow_udf("boolean")
+    def clean(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for column in columns:
+            parts = [scores(texts) < toxic_from for _, texts in text_slices(column)]
+            yield pa.array(np.concatenate(parts) if parts else [], pa.bool_())
 
-    return docs.mapInArrow(run, docs.schema)
+    return docs.filter(clean("text"))

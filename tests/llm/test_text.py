@@ -281,8 +281,8 @@ def test_forward_sum_equals_all_segmentations():
         if not word:
             return np.ones(2)
         out = np.zeros(2)
-        for n in range(1, min(8, len(word)) + 1):
-            piece = pieces.lattice([word[:n]])[0][-1][0]
+        for n in range(1, len(word) + 1):
+            piece = next(pieces.lattice([word[:n]]))[-1][0]
             out += probability[piece] * total(word[n:])
         return out
 
@@ -297,3 +297,27 @@ def test_letterless_texts_have_no_language(docs):
     found = {r.doc_id: r.lang_pred for r in language_id.predict(docs, languages, probability, vocabulary).collect()}
     assert [found[i] for i in range(66, 72)] == ["und", "und", "und", "und", "en", "en"]
     assert language_id.filter_documents(docs, languages, probability, vocabulary).count() == docs.count() - 4
+
+
+def test_number_signs_are_no_letters(spark):
+    """A model that knows one language gives it to any text with a letter."""
+    languages, vocabulary = ["es"], tokenizer_file("piece_bpe_32k.model")
+    pieces = language_id.Pieces(vocabulary)
+    texts = ["½ ²", "③ Ⅷ", "١٢ 12_", "ª", "x²"]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = language_id.predict(table, languages, np.full((pieces.size, 1), 1 / pieces.size), vocabulary)
+    assert [r.lang_pred for r in found.orderBy("doc_id").collect()] == ["und", "und", "und", "es", "es"]
+
+
+def test_long_words_are_scored_whole():
+    """A word's probability over all segmentations, in logarithms so that none vanishes."""
+    pieces = language_id.Pieces(tokenizer_file("piece_bpe_32k.model"))
+    probability = np.random.default_rng(2).random((pieces.size, 2)) / pieces.size
+    probability[pieces.none] = 0
+    for word in ("unquestionable" * 30, "é" * 900, "short"):
+        reach = [np.zeros(2)] + [np.full(2, -np.inf) for _ in range(len(word) + 1)]
+        for start, row in enumerate(pieces.lattice(["▁" + word])):
+            for length, piece in enumerate(row, 1):
+                with np.errstate(divide="ignore"):
+                    reach[start + length] = np.logaddexp(reach[start + length], reach[start] + np.log(probability[piece[0]]))
+        assert np.allclose(language_id.log_probabilities([word], pieces, probability)[0], reach[-1])
