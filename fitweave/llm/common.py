@@ -53,14 +53,19 @@ def slices(texts: list[str | None], max_chars: int = 2_000_000) -> Iterator[tupl
         yield first, [t or "" for t in texts[first:]]
 
 
-_kept: dict[str, tuple[str, object]] = {}
+_kept: list[tuple[str, str, object]] = []
 
 
 def per_worker(name: str, version: str, make: Callable[[], object]) -> object:
-    """An object that a Python worker keeps between tasks; only the last version is kept."""
-    if name not in _kept or _kept[name][0] != version:
-        _kept[name] = (version, make())
-    return _kept[name][1]
+    """An object that a Python worker keeps between tasks.
+
+    A worker keeps only the one asked for last, so that the memos of a
+    pipeline's earlier steps don't fill its memory.
+    """
+    if not _kept or _kept[0][:2] != (name, version):
+        _kept.clear()
+        _kept.append((name, version, make()))
+    return _kept[0][2]
 
 
 def sampled(key: Column, share: float) -> Column:

@@ -46,27 +46,34 @@ class Pieces:
                  if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i))}
         texts = sorted(t for t in texts if t == t.lower())
         self.longest = max(map(len, texts))
-        keys = np.zeros(len(texts), np.uint64)
-        for i, text in enumerate(texts):
-            key = np.zeros(1, np.uint64)
-            for c in text:
-                key = _key(np.array([ord(c)]), key)
-            keys[i] = key[0]
-        self._order = np.argsort(keys)
-        self._keys = keys[self._order]
-        self.unknown, self.none = len(texts), len(texts) + 1  # any other character; no piece
-        self.size = len(texts) + 2
-
-    def lattice(self, words: list[str]) -> Iterator[list[np.ndarray]]:
-        """For words of one length and each start: [length - 1] holds each word's piece number."""
+        self.unknown, self.size = len(texts), len(texts) + 1  # the last number is any other character
+        # Every beginning of a piece is looked up too, so that a search can stop early.
+        numbers = dict.fromkeys((t[:n] for t in texts for n in range(1, len(t))), -1)
+        numbers.update(zip(texts, range(len(texts))))
+        keys, codes = np.zeros(len(numbers), np.uint64), np.array(list(numbers))
+        codes = codes.view(np.uint32).reshape(len(numbers), -1)
+        for column in codes.T:
+            keys = np.where(column > 0, _key(column, keys), keys)
+        order = np.argsort(keys)
+        self._keys, self._numbers = keys[order], np.array(list(numbers.values()))[order]
+
+    def lattice(self, words: list[str]) -> Iterator[list[tuple[np.ndarray, np.ndarray]]]:
+        """For words of one length and each start: which words have a piece of each length, and its number."""
         codes = np.array(words, f"U{len(words[0])}").view(np.uint32).reshape(len(words), -1)
         for start in range(codes.shape[1]):
-            key, row = np.zeros(len(words), np.uint64), []
+            which, key, row = np.arange(len(words)), np.zeros(len(words), np.uint64), []
             for end in range(start, min(start + self.longest, codes.shape[1])):
-                key = _key(codes[:, end], key)
+                key = _key(codes[which, end], key)
                 at = np.minimum(np.searchsorted(self._keys, key), len(self._keys) - 1)
-                missing = self.unknown if end == start else self.none
-                row.append(np.where(self._keys[at] == key, self._order[at], missing))
+                known = self._keys[at] == key
+                number = np.where(known, self._numbers[at], -1)
+                if end == start:
+                    row.append((which, np.where(number < 0, self.unknown, number)))
+                else:
+                    row.append((which[number >= 0], number[number >= 0]))
+                which, key = which[known], key[known]
+                if not len(which):
+                    break
             yield row
 
 
@@ -82,12 +89,12 @@ def _by_length(words: list[str]):
 
 
 def _forward(lattice: list[list[np.ndarray]], probability: np.ndarray) -> list[np.ndarray]:
-    n = len(lattice[0][0])
+    n = len(lattice[0][0][0])
     reach = [np.zeros((n, probability.shape[1])) for _ in range(len(lattice) + 1)]
     reach[0] += 1
     for start, row in enumerate(lattice):
-        for length, piece in enumerate(row, 1):
-            reach[start + length] += reach[start] * probability[piece]
+        for length, (which, piece) in enumerate(row, 1):
+            reach[start + length][which] += reach[start][which] * probability[piece]
     return reach
 
 
@@ -103,8 +110,8 @@ def log_probabilities(words: list[str], pieces: Pieces, probability: np.ndarray)
                 for later in ahead:
                     later /= reach
                 reach = np.ones(shape)
-            for later, piece in zip(ahead, row):
-                later += reach * probability[piece]
+            for later, (which, piece) in zip(ahead, row):
+                later[which] += reach[which] * probability[piece]
             reach = ahead.popleft()
             ahead.append(np.zeros(shape))
         out[owner] += np.log(reach)
@@ -116,7 +123,6 @@ def learn_pieces(words: list[str], counts: np.ndarray, pieces: Pieces, rounds: i
     short = np.array([len(w) <= LONGEST_LEARNED for w in words], bool)
     words, counts = [w for w, s in zip(words, short) if s], counts[short]
     probability = np.full((pieces.size, counts.shape[1]), 1 / pieces.size)
-    probability[pieces.none] = 0
     groups = [(owner, list(pieces.lattice(parts))) for owner, parts in _by_length(words)]
     for _ in range(rounds):
         seen = np.full(probability.shape, SMOOTHING)
@@ -125,12 +131,11 @@ def learn_pieces(words: list[str], counts: np.ndarray, pieces: Pieces, rounds: i
             back = [np.zeros_like(ahead[0]) for _ in ahead]
             back[-1] += counts[owner] / ahead[-1]
             for start in range(len(lattice) - 1, -1, -1):
-                for length, piece in enumerate(lattice[start], 1):
-                    step = probability[piece] * back[start + length]
-                    back[start] += step
+                for length, (which, piece) in enumerate(lattice[start], 1):
+                    step = probability[piece] * back[start + length][which]
+                    back[start][which] += step
                     for g in range(counts.shape[1]):
-                        seen[:, g] += np.bincount(piece, ahead[start][:, g] * step[:, g], pieces.size)
-        seen[pieces.none] = 0
+                        seen[:, g] += np.bincount(piece, ahead[start][which, g] * step[:, g], pieces.size)
         probability = seen / seen.sum(axis=0)
     return probability
 

@@ -16,15 +16,13 @@
 
 from __future__ import annotations
 
-import functools
-
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fitweave.llm.common import WordMemo, store, text_slices
+from fitweave.llm.common import WordMemo, per_worker, store, text_slices
 from fitweave.llm.components import connected_components
 
 SHINGLE = 5
@@ -50,9 +48,8 @@ def _hash_words(words: list[str]) -> np.ndarray:
     return pd.util.hash_array(np.array(words, object), categorize=False)
 
 
-@functools.cache
 def _word_hashes() -> WordMemo:
-    return WordMemo(_hash_words, limit=1_000_000)
+    return per_worker("word hashes", "", lambda: WordMemo(_hash_words, limit=1_000_000))
 
 
 def shingle_sets(texts: list[str], n: int = SHINGLE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-import functools
 import os
 import re
 from array import array
 
+from fitweave.llm.common import per_worker
+
 # Latin letters; a run of them that no other letter follows is a chunk of its own.
 # Without İ (U+0130), whose lower case is two characters that a tokenizer may part.
 LATIN = "A-Za-zÀ-ÖØ-öø-įı-ɏ"
@@ -34,7 +35,7 @@ class Encoder:
     than blanks and line feeds goes to the tokenizer whole.
     """
 
-    def __init__(self, path: str, limit: int = 1_000_000):
+    def __init__(self, path: str, limit: int = 400_000):
         from tokenizers import Tokenizer
 
         self._tokenizer, self._limit = Tokenizer.from_file(path), limit
@@ -72,8 +73,7 @@ class Encoder:
                 for t, c in zip(texts, chunks)]
 
 
-@functools.lru_cache(maxsize=2)
 def encoder(path: str) -> Encoder:
     """The worker's encoder for a tokenizer file, kept between tasks."""
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    return Encoder(path)
+    return per_worker("encoder", path, lambda: Encoder(path))

@@ -275,15 +275,15 @@ def test_forward_sum_equals_all_segmentations():
     pieces = language_id.Pieces(tokenizer_file("piece_bpe_32k.model"))
     rng = np.random.default_rng(1)
     probability = rng.random((pieces.size, 2)) / 1_000
-    probability[pieces.none] = 0
 
     def total(word):
         if not word:
             return np.ones(2)
         out = np.zeros(2)
         for n in range(1, len(word) + 1):
-            piece = next(pieces.lattice([word[:n]]))[-1][0]
-            out += probability[piece] * total(word[n:])
+            row = next(pieces.lattice([word[:n]]))
+            if len(row) == n and len(row[-1][1]):
+                out += probability[row[-1][1][0]] * total(word[n:])
         return out
 
     for word in ("the", "straße", "qλx"):
@@ -313,11 +313,11 @@ def test_long_words_are_scored_whole():
     """A word's probability over all segmentations, in logarithms so that none vanishes."""
     pieces = language_id.Pieces(tokenizer_file("piece_bpe_32k.model"))
     probability = np.random.default_rng(2).random((pieces.size, 2)) / pieces.size
-    probability[pieces.none] = 0
     for word in ("unquestionable" * 30, "é" * 900, "short"):
         reach = [np.zeros(2)] + [np.full(2, -np.inf) for _ in range(len(word) + 1)]
         for start, row in enumerate(pieces.lattice(["▁" + word])):
-            for length, piece in enumerate(row, 1):
-                with np.errstate(divide="ignore"):
-                    reach[start + length] = np.logaddexp(reach[start + length], reach[start] + np.log(probability[piece[0]]))
+            for length, (_, piece) in enumerate(row, 1):
+                if len(piece):
+                    reach[start + length] = np.logaddexp(
+                        reach[start + length], reach[start] + np.log(probability[piece[0]]))
         assert np.allclose(language_id.log_probabilities([word], pieces, probability)[0], reach[-1])
