@@ -141,17 +141,21 @@ def normalized_measures(extended: bool = False) -> list[Column]:
     return out
 
 
+def normalized_columns(extended: bool = False) -> list[Column]:
+    """A valid row's ids renamed, text stripped and measures as doubles."""
+    return [F.col("ProductUrlId").alias("index"), F.col("ProductId").alias("key"),
+            strip_ws("brand").alias("brand"), strip_ws("gender").alias("gender"),
+            strip_ws("category").alias("category"), strip_ws("size").alias("size"),
+            strip_ws("name").alias("name"), *normalized_measures(extended)]
+
+
 def normalize_feed(valid: DataFrame, extended: bool = False,
                    keep_fetched_at: bool = False) -> DataFrame:
     """Variants: ids renamed, text stripped, measures as doubles.
 
     ``index`` is the variant id and ``key`` the product id.  Colour is dropped.
     """
-    cols = [F.col("ProductUrlId").alias("index"), F.col("ProductId").alias("key"),
-            strip_ws("brand").alias("brand"), strip_ws("gender").alias("gender"),
-            strip_ws("category").alias("category"), strip_ws("size").alias("size"),
-            strip_ws("name").alias("name")]
-    cols += normalized_measures(extended)
+    cols = normalized_columns(extended)
     if keep_fetched_at:
         cols.append(F.col("fetched_at"))
     return valid.select(*cols)

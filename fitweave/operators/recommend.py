@@ -95,6 +95,31 @@ def recommend_sizes(requests: DataFrame, bodies: DataFrame, charts: DataFrame,
     return advise(requests, bodies, charts, ease).select("user_id", "key", "size", "score")
 
 
+def advice_corrections(requests: DataFrame, bodies: DataFrame, history: DataFrame, ease: DataFrame) -> DataFrame:
+    """Requests whose advice would be another size with the product's present chart.
+
+    ``history`` holds charts with the span in which each held. Only requests made
+    in a span that is over can differ, so all others leave at the first join.
+    ``advised_now`` is null if there is no advice any more; a request without
+    advice then gives no row.
+    """
+    body = bodies.select("user_id", *[F.col(c).alias(f"u_{d}") for d, c in SHOPPER_BODY])
+    charts = with_ease(history, ease, SHOPPER_DIMS).select(
+        F.col("key").alias("_key"), "valid_from", "valid_to", "chart", *[f"e_{d}" for d in SHOPPER_DIMS])
+    asked = requests.select("request_id", "user_id", "key", "requested_at").dropDuplicates(["request_id"])
+    held = ((F.col("key") == F.col("_key")) & (F.col("valid_from") <= F.col("requested_at"))
+            & (F.col("requested_at") < F.col("valid_to")))
+    columns = ["request_id", "user_id", "key"]
+    then = (asked.join(charts, held).join(body, "user_id")
+            .select(*columns, *body.columns[1:], best_in_chart(SHOPPER_DIMS).alias("_then"))
+            .filter(F.col("_then").isNotNull()))
+    now = charts.filter(F.col("valid_to").isNull())
+    return (then.join(now, F.col("key") == F.col("_key"), "left")
+            .select(*columns, F.col("_then.size").alias("advised_then"),
+                    best_in_chart(SHOPPER_DIMS)["size"].alias("advised_now"))
+            .filter(~F.col("advised_then").eqNullSafe(F.col("advised_now"))))
+
+
 def count_hits(advised: DataFrame) -> DataFrame:
     """Per category and gender: scored pairs, and those whose best size is the one worn.
 

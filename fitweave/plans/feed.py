@@ -14,8 +14,9 @@ from fitweave import schemas
 from fitweave.operators import feed as feedops
 from fitweave.operators import feed_audit
 from fitweave.operators import charts as chartops
+from fitweave.operators.chart_history import chart_history
 from fitweave.plans.common import charts_from_dir, feed, write_and_read
-from fitweave.plans.sql_parts import CHART_CTES, NORMALISED, VALID_ROW, is_num, strip
+from fitweave.plans.sql_parts import CHART_CTES, CHARTS_AT_CTES, NORMALISED, VALID_ROW, is_num, strip
 from fitweave.dimensions import FEED_BASE_MEASURES
 from fitweave.functions.text import strip_ws
 from fitweave.session import new_work_path
@@ -109,6 +110,11 @@ def size_run_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed_audit.size_run_gaps(feed(spark, data_dir))
 
 
+def size_chart_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every size chart a product has had, with the span of time in which it held."""
+    return chart_history(feed(spark, data_dir))
+
+
 def land_feed(spark: SparkSession, source: str, clean_path: str,
               quarantine_path: str) -> tuple[DataFrame, DataFrame]:
     """Load landed feed files into a clean table and a quarantine table.
@@ -142,6 +148,14 @@ def feed_landing_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- reference SQL (DuckDB) -------------------------------------------------
 
+# The entries of each product's chart after every fetch of one of its variants, spans not yet joined.
+SIZE_CHARTS_AT_FETCHES_SQL = f"""
+WITH points AS (SELECT DISTINCT v.ProductId AS key, f.fetched_at AS known_at
+                FROM size_feed v JOIN size_feed f USING (ProductUrlId)),
+{CHARTS_AT_CTES}
+SELECT p.key, p.known_at, e.* EXCLUDE (key, known_at) FROM points p LEFT JOIN entries_at e ON e.key = p.key AND e.known_at = p.known_at
+"""
+
 FEED_VALIDATION_SQL = f"SELECT * FROM size_feed WHERE {VALID_ROW}"
 
 FEED_NORMALIZATION_SQL = f"SELECT {NORMALISED} FROM size_feed WHERE {VALID_ROW}"

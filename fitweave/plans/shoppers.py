@@ -13,8 +13,9 @@ from fitweave.operators import fit as fitops
 from fitweave.operators import recommend as rec
 from fitweave.operators import requests as reqops
 from fitweave.operators import shoppers as shopops
+from fitweave.operators.chart_history import chart_history, current_charts
 from fitweave.plans.common import charts_from_dir, feed, write_and_read
-from fitweave.plans.sql_parts import CHART_CTES, GENDER_PAIRS, long_residuals_sql, strip
+from fitweave.plans.sql_parts import CHART_CTES, CHARTS_AT_CTES, GENDER_PAIRS, long_residuals_sql, strip
 from fitweave.sources.tables import read_table
 
 
@@ -98,6 +99,14 @@ def size_recommendation(spark: SparkSession, data_dir: str) -> DataFrame:
     return advice.select("user_id", "key", "size", "score")
 
 
+def advice_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requests that would get another size today, as the product's data changed since."""
+    history = write_and_read(chart_history(feed(spark, data_dir)), "chart_history")
+    ease = write_and_read(learned_ease(spark, data_dir, current_charts(history)), "ease")
+    bodies = shopops.mean_bodies(_t(spark, data_dir, "shoppers"), _t(spark, data_dir, "shopper_sizes"))
+    return rec.advice_corrections(_t(spark, data_dir, "size_requests"), bodies, history, ease)
+
+
 def recommended_size_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each size label is recommended per category and gender."""
     return rec.size_mix(size_advice(spark, data_dir, *charts_and_ease(spark, data_dir)))
@@ -220,6 +229,23 @@ recs AS (SELECT user_id, key, size, score FROM scored WHERE score IS NOT NULL
 
 SIZE_RECOMMENDATION_SQL = f"WITH {ADVICE_CTES} SELECT * FROM recs"
 
+# Each request is advised anew on the chart built from the rows fetched until then.
+ADVICE_CORRECTIONS_SQL = f"""
+WITH {ADVICE_CTES},
+points AS (SELECT DISTINCT key, requested_at AS known_at FROM size_requests),
+{CHARTS_AT_CTES},
+asked AS (SELECT DISTINCT request_id, user_id, key, requested_at AS known_at FROM size_requests),
+cand_at AS (SELECT q.request_id, q.user_id, q.key, c."index", c.size,
+                   {score_sql(_SHOP_DIMS, {d: f"b.{d}M" for d in _SHOP_DIMS})}
+            FROM asked q JOIN body b USING (user_id) JOIN entries_at c ON c.key = q.key AND c.known_at = q.known_at),
+scored_at AS (SELECT request_id, user_id, key, "index", size, {mean_sq_sql(_SHOP_DIMS)} AS score FROM cand_at),
+recs_at AS (SELECT * FROM scored_at WHERE score IS NOT NULL
+            QUALIFY row_number() OVER (PARTITION BY request_id ORDER BY score, "index") = 1)
+SELECT t.request_id, t.user_id, t.key, t.size AS advised_then, n.size AS advised_now
+FROM recs_at t LEFT JOIN recs n ON n.user_id = t.user_id AND n.key = t.key
+WHERE t.size IS DISTINCT FROM n.size
+"""
+
 RECOMMENDED_SIZE_MIX_SQL = f"""
 WITH {ADVICE_CTES}
 SELECT h.h_category AS category, h.h_gender AS gender, recs.size, count(*) AS n

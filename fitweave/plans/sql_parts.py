@@ -81,6 +81,22 @@ entries AS (SELECT k.*, h.h_brand, h.h_gender, h.h_category, h.h_name,
             FROM kept k JOIN head h USING (key))"""
 
 
+# Charts as CHART_CTES builds them, from the rows fetched up to each of points(key, known_at).
+CHARTS_AT_CTES = f"""
+listed AS (SELECT DISTINCT ProductId, ProductUrlId FROM size_feed),
+cur_at AS (SELECT p.known_at, p.key AS product, f.*
+           FROM points p JOIN listed v ON v.ProductId = p.key
+           JOIN size_feed f ON f.ProductUrlId = v.ProductUrlId AND f.fetched_at <= p.known_at
+           QUALIFY row_number() OVER (PARTITION BY p.key, p.known_at, f.ProductUrlId ORDER BY f.fetched_at DESC) = 1),
+norm_at AS (SELECT known_at, {NORMALISED} FROM cur_at WHERE ProductId = product AND {VALID_ROW}),
+kept_at AS (SELECT * FROM norm_at
+            QUALIFY row_number() OVER (PARTITION BY key, known_at, size ORDER BY "index") = 1),
+entries_at AS (SELECT key, known_at, "index", size, shoulder, chest, waist, pelvis, hip, thigh,
+                      first(brand) OVER w AS h_brand, first(gender) OVER w AS h_gender,
+                      first(category) OVER w AS h_category, first(name) OVER w AS h_name
+               FROM kept_at WINDOW w AS (PARTITION BY key, known_at ORDER BY "index"))"""
+
+
 def residual_sql(null_unmeasured: bool = False, e: str = "e", u: str = "u") -> str:
     miss = "NULL" if null_unmeasured else "0.0"
     return f"""
