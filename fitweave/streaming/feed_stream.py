@@ -1,76 +1,85 @@
 """Keep the clean variant table current from the feed read as a stream.
 
-Landed feed files are read with Structured Streaming.  Each micro-batch:
+Two streams read the landed feed files:
 
-1. quarantines its invalid rows (raw values and a reason) as they arrive;
-2. merges its rows into the current-feed change log (latest fetch wins);
-3. recomputes the clean entries of the variants it touched (a normalised
-   row, or a tombstone when the current fetch is invalid) and upserts them.
+* the clean stream keeps each variant's latest fetch as streaming state. A
+  micro-batch updates the state of its own variants and upserts their rows into the
+  clean table, so it never reads what earlier batches brought. A late row changes
+  no state; its variant's row is written again as it is;
+* the quarantine stream appends invalid rows, with a reason, as they arrive.
 
-Every write goes to the micro-batch's own ``batch_id`` partition with
-overwrite, and Spark replays an unfinished micro-batch with the same id and
-the same input after a restart, so the tables end up identical however often
-the stream stops.  Progress is kept in the checkpoint folder.
+Progress and state are kept in the checkpoint folders. A micro-batch that a stop
+cut short is run again with the same rows, which leaves the same tables.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType, TimestampType
 
 from fitweave import schemas
+from fitweave.dimensions import BASE_NAMES
 from fitweave.operators import feed as feedops
-from fitweave.plans import merge
+from fitweave.sources.keyed_tables import BUCKETS, read_keyed, replace_rows, touched_buckets
 
+CLEAN = StructType(
+    [StructField("index", LongType()), StructField("key", LongType()),
+     *(StructField(c, StringType()) for c in ["name", "gender", "category", "size", "brand"]),
+     *(StructField(c, DoubleType()) for c in BASE_NAMES), StructField("fetched_at", TimestampType())])
 
-def _paths(out_dir: str) -> dict[str, str]:
-    base = out_dir.rstrip("/")
-    return {"current": f"{base}/current_feed", "clean": f"{base}/clean",
-            "quarantine": f"{base}/quarantine"}
 
-
-def process_feed_batch(batch: DataFrame, batch_id: int, out_dir: str) -> None:
-    """Apply one micro-batch of raw feed rows to the feed tables."""
-    spark = batch.sparkSession
-    paths = _paths(out_dir)
-    rows = batch.persist()
-    try:
-        feedops.quarantine_feed(rows).write.mode("overwrite").parquet(
-            f"{paths['quarantine']}/{merge.BATCH}={batch_id:012d}")
-        merge.apply_feed_batch(spark, paths["current"], rows, batch_id)
-        touched = rows.select("ProductUrlId").distinct()
-        current = (merge.read_current_feed(spark, paths["current"])
-                   .join(touched, "ProductUrlId", "left_semi"))
-        merge.write_log_entry(merge.clean_entries(current, touched), paths["clean"], batch_id)
-    finally:
-        rows.unpersist()
-
-
-def start_feed_stream(spark: SparkSession, source_dir: str, out_dir: str,
-                      checkpoint_dir: str, available_now: bool = True,
-                      max_files_per_trigger: int | None = None,
-                      files: str | None = None) -> StreamingQuery:
-    """Start the feed stream; with ``available_now`` it stops when caught up.
-
-    ``files`` is a name pattern, for a folder that holds other files too.
-    """
+def _source(spark: SparkSession, source_dir: str, files: str | None,
+            max_files_per_trigger: int | None) -> DataFrame:
+    """The feed files of a folder; ``files`` is a name pattern if others lie there too."""
     reader = spark.readStream.schema(schemas.FEED)
     if files:
         reader = reader.option("pathGlobFilter", files)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    writer = (reader.parquet(source_dir).writeStream
-              .foreachBatch(lambda df, bid: process_feed_batch(df, bid, out_dir))
-              .option("checkpointLocation", checkpoint_dir))
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
+    return reader.parquet(source_dir)
+
 
+def latest_fetches(feed: DataFrame) -> DataFrame:
+    """The latest row of each variant; on a stream, of the variants that got new rows."""
+    return (feed.groupBy("ProductUrlId").agg(F.max_by(F.struct(*feed.columns), "fetched_at").alias("row"))
+            .select("row.*"))
 
-def read_clean(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The clean current-variant table the stream maintains."""
-    return merge.latest_entries(spark, _paths(out_dir)["clean"], "index")
 
+def write_clean(current: DataFrame, clean_table: str, buckets: int = BUCKETS) -> None:
+    """Upsert the current rows of some variants; an invalid one leaves a row without a product."""
+    current = current.persist()
+    try:
+        valid = feedops.normalize_feed(feedops.validate_feed(current), keep_fetched_at=True)
+        rows = current.select(F.col("ProductUrlId").alias("index")).join(valid, "index", "left")
+        replace_rows(rows.select(*CLEAN.names), clean_table, "index",
+                     touched_buckets(current, "ProductUrlId", buckets), buckets)
+    finally:
+        current.unpersist()
+
+
+def start_feed_stream(spark: SparkSession, source_dir: str, clean_table: str, checkpoint_dir: str,
+                      available_now: bool = True, max_files_per_trigger: int | None = None,
+                      files: str | None = None, buckets: int = BUCKETS) -> StreamingQuery:
+    """Start the clean stream; with ``available_now`` it stops when caught up."""
+    current = latest_fetches(_source(spark, source_dir, files, max_files_per_trigger))
+    writer = (current.writeStream.outputMode("update")
+              .foreachBatch(lambda rows, _: write_clean(rows, clean_table, buckets))
+              .option("checkpointLocation", checkpoint_dir))
+    return (writer.trigger(availableNow=True) if available_now else writer).start()
+
+
+def start_quarantine_stream(spark: SparkSession, source_dir: str, quarantine_table: str, checkpoint_dir: str,
+                            available_now: bool = True, max_files_per_trigger: int | None = None,
+                            files: str | None = None) -> StreamingQuery:
+    """Append every invalid row once, raw values with a reason, through Spark's file sink."""
+    invalid = feedops.quarantine_feed(_source(spark, source_dir, files, max_files_per_trigger))
+    writer = (invalid.writeStream.format("parquet").option("path", quarantine_table)
+              .option("checkpointLocation", checkpoint_dir))
+    return (writer.trigger(availableNow=True) if available_now else writer).start()
 
-def read_quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.parquet(_paths(out_dir)["quarantine"]).drop(merge.BATCH)
 
+def read_clean(spark: SparkSession, clean_table: str) -> DataFrame:
+    """The normalised current row of every variant whose current row is valid."""
+    return read_keyed(spark, clean_table, CLEAN).filter(F.col("key").isNotNull())
