@@ -7,19 +7,18 @@ code and the number of sizes.
 
 from __future__ import annotations
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fitweave.dimensions import SHAPE_NAMES
 from fitweave.functions.material import with_material_code
-from fitweave.operators.classifier import predict_titles
+from fitweave.operators.classifier import TitleModel, predict_titles
 from fitweave.operators.codebooks import gender_codebook, shape_codebook
 
 OUTPUT = ["key", "brand", "category", "gender", "size", "material", *SHAPE_NAMES, "group"]
 
 
-def group_codes(products: DataFrame, model: PipelineModel,
+def group_codes(products: DataFrame, model: TitleModel,
                 shapes: DataFrame | None = None,
                 genders: DataFrame | None = None) -> DataFrame:
     """Attach a group code to every product (one row per key).

@@ -10,11 +10,11 @@ ease.
 
 from __future__ import annotations
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fitweave.operators.catalog import catalog_shapes, size_runs
+from fitweave.operators.classifier import TitleModel
 from fitweave.operators.charts import filter_category, size_charts
 from fitweave.operators.feed import clean_variants
 from fitweave.operators.feed_audit import utc_day
@@ -45,7 +45,7 @@ def monthly_ease(feed: DataFrame, wearers: DataFrame) -> DataFrame:
     return ease.select("category.month", "category.category", "gender", "dimension", "n", "mean", "sd")
 
 
-def grouping_pipeline(catalog: DataFrame, model: PipelineModel, products_path: str) -> DataFrame:
+def grouping_pipeline(catalog: DataFrame, model: TitleModel, products_path: str) -> DataFrame:
     """Group code of every catalog product, with its size run and material code.
 
     Products feed the codes and both codebooks, so they are written once to the new

@@ -134,7 +134,11 @@ def _with_gaps(room: DataFrame, usual: DataFrame) -> DataFrame:
 
 
 def train_fit_model(room: DataFrame, folder: str) -> None:
-    """Learn outcomes from purchases with a known one; save the model to a new ``folder``."""
+    """Learn outcomes from purchases with a known one; save the model to a new ``folder``.
+
+    Each outcome also counts as seen once with the usual room, so the model knows
+    all three whatever the purchases hold, and gives equal chances without any.
+    """
     known = room.filter(F.col("outcome").isNotNull())
     usual_path = f"{folder}/usual_room"
     (known.filter(F.col("outcome") == 1)
@@ -144,7 +148,10 @@ def train_fit_model(room: DataFrame, folder: str) -> None:
     steps = [VectorAssembler(inputCols=["gap", *GAPS], outputCol="_features"),
              LogisticRegression(featuresCol="_features", labelCol="outcome", family="multinomial",
                                 probabilityCol="_p", predictionCol="_best", rawPredictionCol="_raw")]
-    Pipeline(stages=steps).fit(_with_gaps(known, usual)).save(f"{folder}/model")
+    columns = ["outcome", "gap", *GAPS]
+    once = room.sparkSession.range(len(OUTCOMES)).select(
+        F.col("id").cast("int").alias("outcome"), *[F.lit(0.0).alias(c) for c in columns[1:]])
+    Pipeline(stages=steps).fit(_with_gaps(known, usual).select(*columns).unionByName(once)).save(f"{folder}/model")
 
 
 def predict_fit(room: DataFrame, folder: str) -> DataFrame:

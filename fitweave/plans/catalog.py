@@ -12,12 +12,13 @@ from pyspark.sql import functions as F
 
 from fitweave import schemas
 from fitweave.operators import attributes, catalog as cat, classifier, codebooks
-from fitweave.session import new_work_path
+from fitweave.session import accept_repeated_names, new_work_path
 from fitweave.sources.csv import read_csv, write_csv
 from fitweave.sources.tables import read_table
 
 
 def _catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    accept_repeated_names(spark)
     return read_table(spark, data_dir, "garment_catalog")
 
 
@@ -186,12 +187,11 @@ def _labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "title_labels")
 
 
-def _trained_model(spark: SparkSession, labelled: DataFrame):
+def _trained_model(spark: SparkSession, labelled: DataFrame) -> classifier.TitleModel:
     """Fit, save to the shared folder, and reload the title classifier."""
-    model = classifier.train_title_model(labelled)
     path = new_work_path(spark, "title_model")
-    classifier.save_model(model, path)
-    return classifier.load_model(path)
+    classifier.train_title_model(labelled, path)
+    return classifier.load_title_model(spark, path)
 
 
 def title_term_counts(spark: SparkSession, data_dir: str) -> DataFrame:

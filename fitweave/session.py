@@ -16,6 +16,7 @@ DEFAULT_CONF = {
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.ui.enabled": "false",
 }
 
@@ -34,6 +35,11 @@ def build_session(master: str | None = None, app_name: str = "fitweave",
     return builder.getOrCreate()
 
 
+def accept_repeated_names(spark: SparkSession) -> None:
+    """Let JSON objects repeat a name, of which the last value counts, instead of rejecting them."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-shared folder for checkpoints and intermediate tables.
 

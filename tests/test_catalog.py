@@ -238,3 +238,19 @@ def test_shape_clusters_assign_nearest_centre(spark, mid_dir):
     assert len(out) == products.count()
     assert np.allclose(d.min(axis=1), out.distance.to_numpy())
     assert (d[np.arange(len(out)), out.cluster.to_numpy()] <= d.min(axis=1) + 1e-12).all()
+
+
+def test_the_last_value_of_a_repeated_name_counts(spark, tmp_path):
+    """Made-up JSON cells that repeat a fibre, a layer or a measurement name."""
+    cells = [('{"겉감":{"나일론":10,"면/코튼":50,"나일론":90}}', '[{"a":1,"a":2,"b":3},{"a":1,"c":1,"c":2}]'),
+             ('{"겉감":{"실크":100},"겉감":{"모/울":100},"안감":""}', '[{"b":1,"b":null}]')]
+    rows = [(i, i, "brand", *cell) for i, cell in enumerate(cells)]
+    spark.createDataFrame(rows, "row_id long, key long, brand string, material string, size_detail string").write.parquet(
+        str(tmp_path / "garment_catalog.parquet"))
+    found = {job.__name__: rows_of_spark(job(spark, str(tmp_path))) for job in (
+        catalog.material_codes, catalog.material_parse_issues, catalog.size_detail_key_counts,
+        catalog.measurement_vocabulary)}
+    assert sorted(found["material_codes"]) == [(0, "1030099"), (1, "1059999")]
+    assert found["material_parse_issues"] == [(1, "empty_layer")]
+    assert sorted(found["size_detail_key_counts"]) == [("a", 2, 1), ("b", 2, 2), ("c", 1, 1)]
+    assert sorted(found["measurement_vocabulary"]) == [("a",), ("b",)]

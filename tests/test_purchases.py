@@ -1,7 +1,10 @@
 import duckdb
 import pytest
 
+from fitweave.operators.purchases import OUTCOMES, predict_fit, train_fit_model
+from fitweave.operators.recommend import SHOPPER_DIMS
 from fitweave.plans import feed, fit, purchases
+from fitweave.session import new_work_path
 from tests.conftest import assert_same_rows, check_against_sql, duck, rows_of_duck, rows_of_spark
 
 SQL_CASES = [
@@ -45,3 +48,19 @@ def test_fit_model_tells_returned_sizes_apart(spark, mid_dir, odd_dir):
         both = got.merge(returned, on="purchase_id")
         right = (both.p_small > both.p_big) == (both.return_reason == "too small")
         assert len(both) < 100 or right.mean() >= 0.9
+
+
+ROOM = "purchase_id long, category string, gender string, outcome int, " + ", ".join(
+    f"r_{d} double" for d in SHOPPER_DIMS)
+
+
+@pytest.mark.parametrize("outcomes", [[], [1, 1, 0], [1]])
+def test_fit_model_knows_outcomes_that_never_occurred(spark, outcomes):
+    """Made-up purchases: none at all, none too big, or only kept ones."""
+    folder = new_work_path(spark, "fit_model")
+    rows = [(i, "c", "male", o, *[float(o)] * len(SHOPPER_DIMS)) for i, o in enumerate(outcomes)]
+    train_fit_model(spark.createDataFrame(rows, ROOM), folder)
+    later = spark.createDataFrame([(9, None, "male", None, *[1.0] * len(SHOPPER_DIMS))], ROOM)
+    found = predict_fit(later, folder).first()
+    assert abs(found.p_small + found.p_fits + found.p_big - 1) < 1e-9
+    assert min(found.p_small, found.p_fits, found.p_big) > 0 and found.prediction in OUTCOMES
