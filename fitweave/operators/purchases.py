@@ -64,23 +64,36 @@ def kept_accuracy(purchases: DataFrame, panel: DataFrame, charts: DataFrame,
             .withColumn("usual_rate", F.col("usual_hits") / F.col("kept")))
 
 
+PAIRED = 1_000  # garments of one person in a block
+
+
 def peer_sizes(requests: DataFrame, purchases: DataFrame, charts: DataFrame) -> DataFrame:
     """The size of each requested product kept most by those who kept the asker's garments.
 
     A vote is another shopper who kept that size, counted once per garment (a size of
     another product) that both kept.  Votes come from one table that counts the
     people behind each two garments, so no pairs of people are formed; the asker's
-    own purchase is taken off afterwards.  The work grows with the square of one
-    person's kept garments.  Ties go to the lower chart index.
+    own purchase is taken off afterwards.  Ties go to the lower chart index.
+
+    The work grows with the square of one person's kept garments. They are paired in
+    blocks of about ``PAIRED``, each two blocks in a group of their own, so a
+    person with very many garments loads no single task.
     """
     kept = (purchases.filter(F.col("returned_at").isNull())
             .select("user_id", "key", strip_ws("size").alias("size"))
             .filter(F.col("size").isNotNull()).distinct())
-    shared = kept.select("user_id", F.col("key").alias("_key"), F.col("size").alias("_size"))
+    blocks = kept.groupBy("user_id").agg(F.ceil(F.count("*") / PAIRED).cast("int").alias("_blocks"))
+    each = F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1))
+    own_block = F.pmod(F.xxhash64("key", "size"), F.col("_blocks")).cast("int")
+    sized = kept.join(blocks, "user_id")
+    left = sized.select("user_id", "key", "size", own_block.alias("_a"), each.alias("_b"))
+    shared = sized.select("user_id", F.col("key").alias("_key"), F.col("size").alias("_size"), "_blocks",
+                          own_block.alias("_b"))
     another = F.col("key") != F.col("_key")
-    together = (kept.join(shared, "user_id").filter(another)
-                .groupBy("key", "size", "_key", "_size").agg(F.count("*").alias("_people")))
-    votes = (requests.select("user_id", "key").distinct().join(shared, "user_id").filter(another)
+    together = (left.join(shared.select("user_id", "_key", "_size", "_b", each.alias("_a")), ["user_id", "_a", "_b"])
+                .filter(another).groupBy("key", "size", "_key", "_size").agg(F.count("*").alias("_people")))
+    asked = requests.select("user_id", "key").distinct().join(blocks, "user_id").select("user_id", "key", each.alias("_b"))
+    votes = (asked.join(shared, ["user_id", "_b"]).filter(another)
              .join(together, ["key", "_key", "_size"]).groupBy("user_id", "key", "size")
              .agg(F.sum("_people").alias("_people"), F.count("*").alias("_garments")))
     own = kept.withColumn("_own", F.lit(True))

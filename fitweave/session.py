@@ -56,25 +56,14 @@ def shared_dir(spark: SparkSession) -> str:
     return path
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Point the context's checkpoint dir at ``spark.checkpoint.dir`` if unset."""
-    path = shared_dir(spark)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(path)
-    return path
-
-
 def new_work_path(spark: SparkSession, label: str) -> str:
     """A fresh, never-used path under the shared folder for this run."""
     base = shared_dir(spark).rstrip("/")
     return f"{base}/{label}-{uuid.uuid4().hex[:12]}"
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` with a reliable checkpoint in the shared folder.
-
-    Reliable checkpoints survive lost executors, unlike local checkpoints.
-    """
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
-
+def write_new(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` to a fresh folder under the shared one and read it back, which cuts its lineage."""
+    path = new_work_path(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -1,17 +1,16 @@
 """JSON feed files: one JSON array of flat objects per file.
 
-Feed services deliver a JSON array per request.  The writer lands each
-partition as one such file; the reader parses them with a declared schema in
+Feed services deliver a JSON array per request.  The writer lands rows as such
+files of bounded size; the reader parses them with a declared schema in
 which measures stay text, so values like ``'n/a'`` survive for validation.
-Whole-file JSON is not splittable, so read parallelism equals the number of
-files; writers should land many moderate files rather than one large one.
+Whole-file JSON is not splittable, so each file is one task's work.
 """
 
 from __future__ import annotations
 
 from typing import Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -22,29 +21,31 @@ from fitweave import schemas
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 
-def _wrap_as_array(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Turn a partition's JSON objects into the lines of one JSON array."""
-    first = True
-    for pdf in batches:
-        if pdf.empty:
-            continue
-        lines = pdf["_json"].astype(object).tolist()
-        prefixed = [("[" if first and i == 0 else ",") + s for i, s in enumerate(lines)]
-        first = False
-        yield pd.DataFrame({"value": prefixed})
-    yield pd.DataFrame({"value": ["[]" if first else "]"]})
-
-
-def write_json_arrays(df: DataFrame, path: str, mode: str = "overwrite") -> None:
+def write_json_arrays(df: DataFrame, path: str, mode: str = "overwrite", max_bytes: int = 32 << 20) -> None:
     """Write ``df`` as files that each hold one JSON array of flat objects.
 
-    Objects are rendered by Spark's ``to_json`` (nulls omitted, empty strings
-    kept); only the bracket and comma framing runs in Python, batch by batch.
+    Objects are dealt to arrays by their bytes: none is larger than ``max_bytes``,
+    unless a single object is. Spark's ``to_json`` renders them (nulls omitted, empty
+    strings kept); only the framing runs in Python.
     """
+
+    def frame(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 2
+        for batch in batches:
+            for text in batch.column("_json").to_pylist():
+                n = len(text.encode()) + 2
+                if held and size + n > max_bytes:
+                    yield pa.record_batch({"value": ["[" + ",\n".join(held) + "]"]})
+                    held, size = [], 2
+                held.append(text)
+                size += n
+        if held:
+            yield pa.record_batch({"value": ["[" + ",\n".join(held) + "]"]})
+
     objects = df.select(F.to_json(F.struct(*df.columns),
                                   {"timestampFormat": TIMESTAMP_FORMAT}).alias("_json"))
-    framed = objects.mapInPandas(_wrap_as_array, "value string")
-    framed.write.mode(mode).text(path)
+    # One row is one array, and one row goes into each file.
+    objects.mapInArrow(frame, "value string").write.mode(mode).option("maxRecordsPerFile", 1).text(path)
 
 
 def read_json_feed(spark: SparkSession, path: str,

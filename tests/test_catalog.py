@@ -254,3 +254,18 @@ def test_the_last_value_of_a_repeated_name_counts(spark, tmp_path):
     assert found["material_parse_issues"] == [(1, "empty_layer")]
     assert sorted(found["size_detail_key_counts"]) == [("a", 2, 1), ("b", 2, 2), ("c", 1, 1)]
     assert sorted(found["measurement_vocabulary"]) == [("a",), ("b",)]
+
+
+def test_shape_codes_outlast_new_deliveries(spark):
+    """Made-up shapes: a new delivery brings new products, known shapes and new ones."""
+    from fitweave.operators.codebooks import extend_shape_codes, read_coded_products
+    from fitweave.session import new_work_path
+    folder, columns = new_work_path(spark, "codes"), "row_id long, key long, shoulder double, chest double, waist double, hip double, thigh double"
+    first = [(3, 1, .2, .2, .2, .2, .2), (1, 2, .5, .5, .0, .0, .0), (2, 2, .9, .1, .0, .0, .0), (4, 3, .2, .2, .2, .2, .2)]
+    second = [(9, 2, .1, .1, .1, .1, .6), (8, 4, .5, .5, .0, .0, .0), (7, 5, .1, .9, .0, .0, .0), (6, 6, .0, .0, .0, .0, 1.)]
+    codes = []
+    for delivery in (first, second, second, first):
+        extend_shape_codes(spark.createDataFrame(delivery, columns), folder, 4)
+        codes.append({r.key: r.code for r in read_coded_products(spark, folder).collect()})
+    assert codes[0] == {2: "001", 1: "002", 3: "002"}
+    assert codes[1] == codes[2] == codes[3] == {**codes[0], 4: "001", 6: "003", 5: "004"}

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from fitweave.plans import io
 from fitweave.sources.jdbc import read_jdbc_ranges, write_jdbc
+from fitweave.sources.json_feed import read_json_feed, write_json_arrays
 from tests.conftest import assert_same_rows, check_against_sql, rows_of_spark
 
 
@@ -29,6 +30,33 @@ def test_jdbc_range_read_loses_nothing(spark):
             for i in range(1, 60)]
     df = spark.createDataFrame(rows, "id long, a string, b string")
     write_jdbc(df, url, "T_SRC", properties=props)
-    back = read_jdbc_ranges(spark, url, "T_SRC", "id", 5, props)
+    back = read_jdbc_ranges(spark, url, "T_SRC", "id", 12, props)
     assert back.rdd.getNumPartitions() == 5
     assert_same_rows(rows_of_spark(back), [tuple(r) for r in rows])
+
+
+def test_gaps_between_ids_leave_no_range_overfull(spark):
+    """Made-up ids: dense runs with gaps of up to 10**15 between them, and a null."""
+    url = f"jdbc:derby:memory:t{uuid.uuid4().hex[:8]};create=true"
+    props = {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"}
+    ids = [start + i for start in (-50, 10 ** 6, 10 ** 15, 10 ** 15 + 10 ** 7) for i in range(500)] + [None]
+    write_jdbc(spark.createDataFrame([(i,) for i in ids], "id long"), url, "T_GAPS", properties=props)
+    parts = []
+    for rows in (100, 400):
+        back = read_jdbc_ranges(spark, url, "T_GAPS", "id", rows, props)
+        held = [r["count"] for r in back.groupBy(F.spark_partition_id()).count().collect()]
+        assert max(held) < 2 * sum(held) / len(held)
+        assert sorted(r.id for r in back.collect() if r.id is not None) == sorted(ids[:-1]) and sum(held) == len(ids)
+        parts.append(len(held))
+    assert parts[0] > 2 * parts[1] > 4
+
+
+def test_json_arrays_have_a_size_limit(spark, tmp_path):
+    rows = [(i, "é" * (i % 90)) for i in range(3_000)] + [(3_000, "x" * 9_000)]
+    df = spark.createDataFrame(rows, "id long, text string")
+    write_json_arrays(df.coalesce(1), str(tmp_path / "feed"), max_bytes=5_000)
+    sizes = sorted(os.path.getsize(f) for f in (tmp_path / "feed").glob("part-*"))
+    assert len(sizes) > 50 and sizes[-2] <= 5_001 and sizes[-1] > 9_000
+    assert_same_rows(rows_of_spark(read_json_feed(spark, str(tmp_path / "feed"), df.schema)), rows)
+    write_json_arrays(df.limit(0), str(tmp_path / "none"))
+    assert read_json_feed(spark, str(tmp_path / "none"), df.schema).count() == 0

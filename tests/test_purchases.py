@@ -64,3 +64,10 @@ def test_fit_model_knows_outcomes_that_never_occurred(spark, outcomes):
     found = predict_fit(later, folder).first()
     assert abs(found.p_small + found.p_fits + found.p_big - 1) < 1e-9
     assert min(found.p_small, found.p_fits, found.p_big) > 0 and found.prediction in OUTCOMES
+
+
+def test_a_person_with_many_garments_is_paired_in_blocks(spark, odd_dir, monkeypatch):
+    """Votes don't depend on the blocks; here they hold two garments."""
+    monkeypatch.setattr("fitweave.operators.purchases.PAIRED", 2)
+    check_against_sql(purchases.collaborative_size_advice(spark, odd_dir), odd_dir,
+                      purchases.COLLABORATIVE_SIZE_ADVICE_SQL)
