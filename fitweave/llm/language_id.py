@@ -21,9 +21,10 @@ from pyspark.sql import functions as F
 
 from fitweave.llm.common import WordMemo, per_worker, sampled, text_slices
 
-# Number signs such as ½ or Ⅷ, which patterns take for letters.
+# Patterns take number signs such as ½ or Ⅷ for letters. Few texts hold any.
 SIGNS = "".join(c for c in map(chr, range(sys.maxunicode + 1)) if c.isalnum() and not (c.isalpha() or c.isdecimal()))
-WORD = re.compile(rf"[^\W\d_{SIGNS}]+")
+SIGN = re.compile(f"[{SIGNS}]+")
+LETTERS = re.compile(r"[^\W\d_]+")
 START = "▁"  # marks a word's start in the vocabulary
 LONGEST_LEARNED = 24  # longer words, which are rare, are scored but not learned from
 RESCALE = 16          # letters after which products are brought back to 1, so that none reaches zero
@@ -31,6 +32,12 @@ SMOOTHING = 0.05
 UNKNOWN = "und"
 
 
+def words_of(text: str) -> list[str]:
+    """The runs of letters in lower-case text."""
+    found = LETTERS.findall(text.lower())
+    return found if all(map(str.isalpha, found)) else SIGN.sub(" ", " ".join(found)).split()
+
+
 def _key(codes: np.ndarray, key: np.ndarray | int) -> np.ndarray:
     return (key + codes.astype(np.uint64)) * np.uint64(0x9E3779B97F4A7C15) ^ np.uint64(0x5BD1E995)
 
@@ -160,7 +167,7 @@ def train(docs: DataFrame, train_on: Column, vocabulary: str,
         for batch in batches:
             totals: dict[tuple[str, str], int] = {}
             for language, text in zip(batch.column("lang").to_pylist(), batch.column("text").to_pylist()):
-                for word in WORD.findall(text.lower()):
+                for word in words_of(text):
                     totals[language, word] = totals.get((language, word), 0) + 1
             if totals:
                 langs, words = zip(*totals)
@@ -186,7 +193,7 @@ def _identifier(spark: SparkSession, languages: list[str], probability: np.ndarr
         return WordMemo(lambda words: log_probabilities(words, pieces, shared.value))
 
     def identify(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        words = [WORD.findall(t.lower()) for t in texts]
+        words = [words_of(t) for t in texts]
         sizes = np.array([len(w) for w in words])
         some = np.flatnonzero(sizes)
         best, score = np.full(len(texts), -1), np.zeros(len(texts))
