@@ -20,6 +20,7 @@ WINDOW = 13
 SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 # The hash set is broadcast up to this many n-grams (16 MB of hashes); beyond it the join shuffles.
 MAX_BROADCAST = 1_000_000
+PIECE = 4_096  # windows of a text that are built at once, for each length
 
 
 def words_of(lowered: Column) -> Column:
@@ -36,9 +37,19 @@ def _folded(text: Column) -> Column:
     return F.replace(F.lower(text), F.lit("ς"), F.lit("σ"))
 
 
+def _pieces(words: Column, starts: Column, window: int) -> Column:
+    """Runs of words that hold the ``PIECE`` windows from each start (from 0) on."""
+    return F.transform(starts, lambda s: F.struct(
+        s.alias("start"), F.slice(words, s + 1, PIECE + window - 1).alias("words")))
+
+
+def _all_starts(words: Column) -> Column:
+    return F.sequence(F.lit(0), F.greatest(F.size(words) - 1, F.lit(0)), F.lit(PIECE))
+
+
 def _positions(words: Column, length: int | Column) -> Column:
-    """Start positions (from 1) of the windows of ``length`` words."""
-    last = F.size(words) - length + 1
+    """Start positions (from 1) of a piece's windows of ``length`` words."""
+    last = F.least(F.size(words) - length + 1, F.lit(PIECE))
     return F.when(last >= 1, F.sequence(F.lit(1), last)).otherwise(F.array().cast("array<int>"))
 
 
@@ -50,8 +61,11 @@ def benchmark_windows(benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
     items = benchmark.select("item_id", words_of(ascii_lower(F.col("text"))).alias("_w"))
     size = F.least(F.size("_w"), F.lit(window))
     return (items.filter(F.size("_w") > 0)
-            .select("item_id", "_w", size.alias("length"),
-                    F.explode(_positions(F.col("_w"), size)).alias("_at"))
+            .select("item_id", size.alias("length"),
+                    F.explode(_pieces(F.col("_w"), _all_starts(F.col("_w")), window)).alias("_p"))
+            .select("item_id", "length", F.col("_p.words").alias("_w"))
+            .select("item_id", "_w", "length",
+                    F.explode(_positions(F.col("_w"), F.col("length"))).alias("_at"))
             .select("item_id", "length", F.slice("_w", F.col("_at"), F.col("length")).alias("gram"))
             .groupBy("length", "gram").agg(F.collect_set("item_id").alias("item_ids")))
 
@@ -77,27 +91,35 @@ def find_hits(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> Da
 
     def placed(n: int) -> Column:
         return F.transform(_positions(words, n), lambda i: F.struct(
-            (i - 1).alias("position"), F.lit(n).alias("length"), F.slice(words, i, n).alias("gram")))
+            (F.col("start") + i - 1).alias("position"), F.lit(n).alias("length"), F.slice(words, i, n).alias("gram")))
 
     hashes = [hashed(n) for n in lengths] or [F.array().cast("array<struct<length:int,_gram_hash:bigint>>")]
     keyed = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
+    longest = max(lengths, default=1)
+    key = ["doc_id", "text_hash"]
+
+    def in_pieces(texts: DataFrame, starts: Column) -> DataFrame:
+        """A row per piece, so that no text's windows have to fit into memory together."""
+        return (texts.select(*key, F.explode(_pieces(words, starts, longest)).alias("_p"))
+                .select(*key, "_p.start", F.col("_p.words").alias("_w")))
+
     suspects = store(
-        keyed.select("doc_id", "text_hash", words_of(_folded(F.col("text"))).alias("_w"))
-        .select("doc_id", "text_hash", F.explode(F.concat(*hashes)).alias("_g"))
-        .select("doc_id", "text_hash", "_g.*")
+        in_pieces(keyed.select(*key, words_of(_folded(F.col("text"))).alias("_w")), _all_starts(words))
+        .select(*key, "start", F.explode(F.concat(*hashes)).alias("_g"))
+        .select(*key, "start", "_g.*")
         .join(lowered, ["length", "_gram_hash"], "left_semi")
-        .select("doc_id", "text_hash").distinct(), "suspects")
+        .groupBy(*key).agg(F.collect_set("start").alias("starts")), "suspects")
 
-    # Word-by-word comparison, on the documents with a hash hit only.
-    exact = (keyed.join(suspects, ["doc_id", "text_hash"], "left_semi")
-             .dropDuplicates(["doc_id", "text_hash"])
-             .select("doc_id", "text_hash", words_of(ascii_lower(F.col("text"))).alias("_w")))
+    # Word-by-word comparison, on the pieces with a hash hit only.
+    exact = (keyed.join(suspects, key).dropDuplicates(key)
+             .select(*key, "starts", words_of(ascii_lower(F.col("text"))).alias("_w")))
     places = [placed(n) for n in lengths] or [
         F.array().cast("array<struct<position:int,length:int,gram:array<string>>>")]
-    return (exact.select("doc_id", "text_hash", F.explode(F.concat(*places)).alias("_g"))
-            .select("doc_id", "text_hash", "_g.*")
+    return (in_pieces(exact, F.col("starts"))
+            .select(*key, F.explode(F.concat(*places)).alias("_g"))
+            .select(*key, "_g.*")
             .join(grams, ["length", "gram"])
-            .select("doc_id", "text_hash", "position", "length", "item_ids"))
+            .select(*key, "position", "length", "item_ids"))
 
 
 def contamination(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:

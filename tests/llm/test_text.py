@@ -62,6 +62,18 @@ def test_contamination_equals_every_window(spark, docs, rows, no_docs):
     assert clean.filter("n_hit > 0 OR contaminated").count() == 0 and clean.count() == len(rows)
 
 
+def test_long_texts_are_compared_in_pieces(spark, monkeypatch):
+    """Windows that cross from one piece of a text into the next are found."""
+    monkeypatch.setattr(contamination, "PIECE", 5)
+    text = [f"w{i % 70}" for i in range(200)]
+    items = [(1, " ".join(text[3:30])), (2, "w4 w5"), (3, " ".join(text[60:73])), (4, "w69 w0 w1")]
+    rows = [(1, " ".join(text)), (2, " ".join(text[:4])), (3, ""), (4, "w4 w5")]
+    found = contamination.contamination(spark.createDataFrame(rows, "doc_id long, text string"),
+                                        spark.createDataFrame(items, "item_id long, text string"))
+    assert sorted((r.doc_id, r.n_words, r.n_hit, r.item_ids, r.contaminated)
+                  for r in found.collect()) == overlap(rows, items)
+
+
 def test_greek_capitals_are_found(spark):
     table = spark.createDataFrame([(1, "Ο.Σ. ΝΕΑ")], "doc_id long, text string")
     found = contamination.contamination(table, table.withColumnRenamed("doc_id", "item_id"))
@@ -179,6 +191,21 @@ def test_search_equals_brute_force(spark):
     assert metric_tree.top_k(prepared.limit(0), F.col("vec_id") % 50 == 0).count() == 0
 
 
+def test_bounds_save_distances():
+    """In clustered points a query opens few nodes; all equal points make a tree too."""
+    rng = np.random.default_rng(5)
+    points = np.floor(np.repeat(rng.normal(0, 256, (60, 8)), 100, axis=0) + rng.normal(0, 4, (6_000, 8)))
+    tree = metric_tree.Tree(metric_tree.build(np.arange(6_000), points), 8)
+    assert sum(not leaf for leaf, *_ in tree.nodes.values()) > 1
+    longest = np.argsort(-(points ** 2).sum(axis=1))[:20]
+    for q in longest:
+        want = sorted((-int(s), i) for i, s in enumerate(points @ points[q]) if i != q)[:5]
+        assert [(-s, i) for _, i, s in tree.search(q, points[q], 5)] == want
+    assert tree.computed < 20 * 6_000 / 3
+    same = metric_tree.Tree(metric_tree.build(np.arange(1_000), np.ones((1_000, 3))), 3)
+    assert [i for _, i, _ in same.search(0, np.ones(3), 3)] == [1, 2, 3]
+
+
 def test_language_model(docs, rows, no_docs):
     learn = F.col("doc_id") % 5 != 1
     got = {r.doc_id: r for r in language_model.score(docs, learn).collect()}
