@@ -1,16 +1,18 @@
 """Score texts with a log-bilinear neural language model.
 
-A word belongs to one of ``CLASSES`` classes by its ending: the most common endings
-have a class each, the others share some. The model
-predicts a word's class from the classes of the two words before it: the context
-vector is the sum of their vectors, each scaled by weights of its position, and a
-class's score is its bilinear product with the context plus a bias. Within a
-class words have their corpus frequency.
-
-Classes make the training data a table of counts of bounded size, which Spark
-sums over the whole corpus. Noise-contrastive estimation then runs on these
-counts with numpy, with the expected noise in place of drawn samples. Batched
-matrix products over all contexts give normalised log-probabilities.
+Every frequent word has an input and an output vector of its own. The context
+vector of a token is the sum of the input vectors of the words before it, each
+scaled by weights of its position; a word's score is the product of its output
+vector with the context, plus a bias. Words fall into classes by their ending (the
+most common endings have a class each, the others share some). The model first predicts the class
+and then the word among the frequent words of the class, so batched matrix products
+over few rows give normalised log-probabilities. The rare words of a class share a pair
+of vectors and divide its probability by their corpus frequency.
+
+The vocabulary is every word seen often enough, so it grows with the corpus. Training
+covers all texts in rounds: each task runs noise-contrastive estimation in numpy over its
+texts, with the expected noise in place of drawn samples, and the tasks' vectors are
+averaged by how often each task saw their word.
 """
 
 from __future__ import annotations
@@ -18,19 +20,27 @@ from __future__ import annotations
 import uuid
 import zlib
 from collections import Counter
+from collections.abc import Iterator
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fitweave.llm.common import WordMemo, per_worker, slices, store
 
 CLASSES = 96
 SHARED = 16               # of these, classes for the less common endings
-SIZE = 32                 # length of a class vector
+SIZE = 32                 # length of a vector
+CONTEXT = 3               # words before a token that predict it
 NOISE = 20                # noise tokens for each token of data
+OFTEN = 20                # a word seen this often has vectors of its own,
+OWN_WORDS = 1 << 15       # for as many as tasks can hold; the next ones share their class's
+STEP = 2_048              # tokens of a training step
+RATE = 0.1
+PARTS = 4                 # rounds that cover the corpus once, each another part of it
+ENOUGH = 4_000_000        # tokens to learn from; a smaller corpus is read up to 8 times
 FREQUENT = 200_000        # words whose counts every task gets; others are joined
 END = b"\n"               # the token after a text's last word, which no word can equal
 
@@ -53,17 +63,6 @@ def class_of(end: bytes, common: dict[bytes, int]) -> int:
     return common.get(end) or CLASSES - 1 - zlib.crc32(end[-1:]) % SHARED
 
 
-def _contexts(classes: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """Number of each token's context; before a text come end tokens."""
-    one = np.append(0, classes[:-1])
-    two = np.append([0, 0], classes[:-2])[:len(classes)]
-    starts = np.cumsum(sizes) - sizes
-    one[starts] = 0
-    two[starts] = 0
-    two[(starts + 1)[sizes > 1]] = 0
-    return two * CLASSES + one
-
-
 def count_words(docs: DataFrame) -> DataFrame:
     """word, ending and n for every distinct token of ``docs(text)``, as a stored table."""
     flush = 1_000_000
@@ -90,83 +89,145 @@ def count_words(docs: DataFrame) -> DataFrame:
                  .groupBy("word", "ending").agg(F.sum("n").alias("n")), "words")
 
 
-def count_contexts(docs: DataFrame, common: dict[bytes, int]) -> np.ndarray:
-    """How often each class follows each context in ``docs(text)``; one row per context."""
-    version = uuid.uuid4().hex
+class Model:
+    """Vectors of the units: per class, the unit of its rare words and then its own words.
 
-    def classes(words: list[bytes]) -> np.ndarray:
-        return np.array([class_of(ending(w), common) for w in words], np.int64)
+    ``table`` holds a row for each input vector, output vector (with its bias), class
+    vector and context position; the last column sums squared gradients. ``first``
+    has each class's first unit, and then the number of units.
+    """
 
-    def run(batches):
-        memo = per_worker("classes", version, lambda: WordMemo(classes))
-        table = np.zeros(CLASSES ** 3, np.int64)
-        for batch in batches:
-            for _, texts in slices(batch.column("text").to_pylist()):
-                split = [tokens(t) for t in texts]
-                found = memo.rows(list(chain.from_iterable(split)))
-                context = _contexts(found, np.array([len(w) for w in split]))
-                table += np.bincount(context * CLASSES + found, minlength=len(table))
-        if table.any():
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(range(CLASSES), pa.int64()),
-                 pa.array([p.tobytes() for p in table.reshape(CLASSES, -1)], pa.binary())], ["part", "table"])
+    def __init__(self, first: np.ndarray, counts: np.ndarray, table: np.ndarray | None = None):
+        self.first, self.counts, units = first, counts, first[-1]
+        self.class_of = np.repeat(np.arange(CLASSES), np.diff(first))
+        in_class = np.add.reduceat(counts + 0.5, first[:-1])
+        self.share = ((counts + 0.5) / in_class[self.class_of]).astype(np.float32)
+        self.class_share = (in_class / in_class.sum()).astype(np.float32)
+        if table is None:
+            table = np.random.default_rng(1).normal(0, 0.1, (2 * units + CLASSES + CONTEXT, SIZE + 2))
+            table[units:2 * units, SIZE] = np.log(self.share)
+            table[2 * units:2 * units + CLASSES, SIZE] = np.log(self.class_share)
+            table[-CONTEXT:] = 1
+            table[:, -1] = 0
+        self.table = table.astype(np.float32)
+        self.inputs, self.outputs, self.classes, self.scales = np.split(
+            self.table, [units, 2 * units, 2 * units + CLASSES])
+
+    def _context(self, before: np.ndarray) -> np.ndarray:
+        out = np.ones((len(before), SIZE + 1), np.float32)
+        out[:, :SIZE] = sum(self.inputs[before[:, i], :SIZE] * self.scales[i, :SIZE] for i in range(CONTEXT))
+        return out
+
+    def _choices(self, units: np.ndarray) -> Iterator[tuple[np.ndarray | slice, np.ndarray, np.ndarray, np.ndarray]]:
+        """Which tokens choose among which vectors, their noise, and the choice: first classes, then units."""
+        classes = self.class_of[units]
+        yield slice(None), self.classes, self.class_share, classes
+        order = np.argsort(classes, kind="stable")
+        ends = np.searchsorted(classes[order], np.arange(CLASSES + 1))
+        for c in np.flatnonzero((np.diff(ends) > 0) & (np.diff(self.first) > 1)):
+            rows, at = order[ends[c]:ends[c + 1]], slice(self.first[c], self.first[c + 1])
+            yield rows, self.outputs[at], self.share[at], units[rows] - self.first[c]
+
+    def log_probability(self, before: np.ndarray, units: np.ndarray) -> np.ndarray:
+        """Natural-log probability of each unit after those ``before`` it."""
+        context, out = self._context(before), np.zeros(len(units))
+        for rows, vectors, _, chosen in self._choices(units):
+            scores = context[rows] @ vectors[:, :-1].T
+            scores -= scores.max(axis=1, keepdims=True)
+            out[rows] += scores[np.arange(len(scores)), chosen] - np.log(np.exp(scores).sum(axis=1))
+        return out
+
+    def learn(self, before: np.ndarray, units: np.ndarray) -> None:
+        """One step of noise-contrastive estimation."""
+        context = self._context(before)
+        back = np.zeros((len(units), SIZE), np.float32)
+        for rows, vectors, share, chosen in self._choices(units):
+            mine, noise, each = context[rows], NOISE * share, np.arange(len(chosen))
+            # Log-odds that a token comes from the noise and not from the data.
+            against = -vectors[:, :-1]
+            against[:, -1] += np.log(noise)
+            odds = mine @ against.T
+            with np.errstate(over="ignore"):
+                error = noise / (1 + np.exp(odds, out=odds))
+            error[each, chosen] += error[each, chosen] / noise[chosen] - 1
+            back[rows] += error @ vectors[:, :SIZE]
+            _descend(vectors, error.T @ mine)
+        scale_grads = np.stack([(back * self.inputs[before[:, i], :SIZE]).sum(axis=0) for i in range(CONTEXT)])
+        grads = np.concatenate([back * self.scales[i, :SIZE] for i in range(CONTEXT)])
+        seen = before.T.ravel()
+        order = np.argsort(seen, kind="stable")
+        words, starts = np.unique(seen[order], return_index=True)
+        touched = self.inputs[words]
+        _descend(touched, np.add.reduceat(grads[order], starts))
+        self.inputs[words] = touched
+        _descend(self.scales, scale_grads)
+
+
+def _descend(vectors: np.ndarray, grads: np.ndarray) -> None:
+    """Move each vector against its gradient, by less the more it has moved before."""
+    vectors[:, -1] += (grads ** 2).mean(axis=1)
+    vectors[:, :grads.shape[1]] -= RATE * grads / np.sqrt(vectors[:, -1:] + 1e-6)
+
+
+def _sequences(column: pa.Array, most: int = 500_000) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+    """Runs of whole texts: the first one's place, sizes, units, and the units before each one."""
+    texts = [np.frombuffer(x.as_buffer(), "<i4") for x in column]
+    run = np.cumsum([len(t) for t in texts]) // most
+    for r in np.unique(run):
+        at = np.flatnonzero(run == r)
+        sizes = np.array([len(texts[i]) for i in at])
+        units = np.concatenate([texts[i] for i in at])
+        place = np.arange(len(units)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+        before = np.zeros((len(units), CONTEXT), np.int32)  # unit 0, the end token, stands before a text
+        for i in range(CONTEXT):
+            before[i + 1:, i] = units[:max(len(units) - i - 1, 0)]
+            before[place <= i, i] = 0
+        yield at[0], sizes, units, before
+
+
+def train(texts: DataFrame, model: Model) -> Model:
+    """Learn from ``texts(row_id, units)``, all of them equally often."""
+    total = int(model.counts.sum())
+    rounds = PARTS * int(np.clip(-(-ENOUGH // max(total, 1)), 1, 8)) if total else 0
+    rows_of_part = 4_096
 
     def add(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
-        total = sum(np.frombuffer(x.as_buffer(), np.int64) for x in rows["table"])
-        return pa.table({"part": [key[0].as_py()], "table": pa.array([total.tobytes()], pa.binary())})
-
-    # Sum in two steps, so that no task gets a part from every task of a large corpus.
-    schema = "part long, table binary"
-    parts = (docs.select("text").mapInArrow(run, schema)
-             .withColumn("salt", F.pmod(F.spark_partition_id(), F.lit(64)))
-             .groupBy("part", "salt").applyInArrow(add, schema)
-             .groupBy("part").applyInArrow(add, schema))
-    counts = np.zeros((CLASSES, CLASSES * CLASSES), np.int64)
-    for row in parts.collect():
-        counts[row["part"]] = np.frombuffer(row["table"], np.int64)
-    return counts.reshape(CLASSES * CLASSES, CLASSES)
-
-
-def _adam(value, grad, state, rate):
-    state[0] += 1
-    state[1] = 0.9 * state[1] + 0.1 * grad
-    state[2] = 0.99 * state[2] + 0.01 * grad * grad
-    value -= rate * (state[1] / (1 - 0.9 ** state[0])) / (np.sqrt(state[2] / (1 - 0.99 ** state[0])) + 1e-8)
-
-
-def train(counts: np.ndarray, rounds: int = 150, rate: float = 0.05) -> np.ndarray:
-    """Natural-log probability of each class in each context, learned from their counts."""
-    rng = np.random.default_rng(1)
-    total = max(counts.sum(), 1)
-    share = (counts.sum(axis=0) + 0.5) / (total + 0.5 * CLASSES)
-    inputs = rng.normal(0, 0.1, (CLASSES, SIZE))
-    outputs = rng.normal(0, 0.1, (CLASSES, SIZE))
-    scales, bias = np.ones((2, SIZE)), np.log(share)
-    parts = [inputs, outputs, scales, bias]
-    states = [[0, np.zeros_like(p), np.zeros_like(p)] for p in parts]
-    two, one = np.divmod(np.arange(CLASSES ** 2), CLASSES)
-    seen = np.flatnonzero(counts.sum(axis=1))
-    data = counts[seen] / total
-    noise = NOISE * data.sum(axis=1, keepdims=True) * share
-    two, one = two[seen], one[seen]
-    for step in range(rounds if len(seen) else 0):
-        context = inputs[two] * scales[0] + inputs[one] * scales[1]
-        # Log-odds that a token comes from the data and not from the noise.
-        odds = context @ outputs.T + bias - np.log(NOISE * share)
-        true = 1 / (1 + np.exp(-np.clip(odds, -30, 30)))
-        error = noise * true - data * (1 - true)
-        back = error @ outputs
-        grads = [np.zeros_like(inputs), error.T @ context,
-                 np.stack([(back * inputs[two]).sum(axis=0), (back * inputs[one]).sum(axis=0)]),
-                 error.sum(axis=0)]
-        np.add.at(grads[0], two, back * scales[0])
-        np.add.at(grads[0], one, back * scales[1])
-        for part, grad, state in zip(parts, grads, states):
-            _adam(part, grad, state, rate * (1 - step / rounds))
-    two, one = np.divmod(np.arange(CLASSES ** 2), CLASSES)
-    scores = (inputs[two] * scales[0] + inputs[one] * scales[1]) @ outputs.T + bias
-    top = scores.max(axis=1, keepdims=True)
-    return scores - top - np.log(np.exp(scores - top).sum(axis=1, keepdims=True))
+        out = sum(np.frombuffer(x.as_buffer(), np.float32).astype(np.float64) for x in rows["sums"])
+        return pa.table({"part": [key[0].as_py()],
+                         "sums": pa.array([out.astype(np.float32).tobytes()], pa.binary())})
+
+    schema = "part long, sums binary"
+    for step in range(rounds):
+        shared = texts.sparkSession.sparkContext.broadcast(model.table)
+
+        def run(batches):
+            mine = Model(model_first, model_counts, shared.value)
+            seen = np.zeros(model_first[-1], np.int64)
+            for batch in batches:
+                for _, _, units, before in _sequences(batch.column("units")):
+                    seen += np.bincount(units, minlength=len(seen))
+                    for at in range(0, len(units), STEP):
+                        mine.learn(before[at:at + STEP], units[at:at + STEP])
+            if seen.any():
+                weight = np.concatenate([seen, seen, np.add.reduceat(seen, model_first[:-1]),
+                                         np.full(CONTEXT, seen.sum())]) + 1e-3
+                sums = np.column_stack([mine.table * weight[:, None], weight]).astype(np.float32)
+                parts = [sums[i:i + rows_of_part].tobytes() for i in range(0, len(sums), rows_of_part)]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(range(len(parts)), pa.int64()), pa.array(parts, pa.binary())], ["part", "sums"])
+
+        model_first, model_counts = model.first, model.counts
+        # Sum in two steps, so that no task gets a part from every task of a large corpus.
+        found = (texts.filter(F.pmod(F.xxhash64("row_id"), F.lit(PARTS)) == step % PARTS)
+                 .select("units").mapInArrow(run, schema)
+                 .withColumn("salt", F.pmod(F.spark_partition_id(), F.lit(64)))
+                 .groupBy("part", "salt").applyInArrow(add, schema)
+                 .groupBy("part").applyInArrow(add, schema)).collect()
+        if found:
+            sums = np.frombuffer(b"".join(r["sums"] for r in sorted(found)), np.float32).reshape(-1, SIZE + 3)
+            model = Model(model.first, model.counts, sums[:, :-1] / sums[:, -1:])
+        shared.unpersist()
+    return model
 
 
 def score(docs: DataFrame, learn_from: Column) -> DataFrame:
@@ -182,68 +243,100 @@ def score(docs: DataFrame, learn_from: Column) -> DataFrame:
     # At most 2^16 endings of two bytes.
     endings = words.groupBy("ending").agg(F.sum("n").alias("n"), F.count("*").alias("words")).collect()
     endings = sorted(((-r["n"], bytes(r["ending"]), r["words"]) for r in endings))
-    own = [e for _, e, _ in endings if e != END][:CLASSES - SHARED - 1]
-    common = {e: i for i, e in enumerate(own, 1)}
-    counts = count_contexts(docs.filter(learn_from), common)
-    log_class = train(counts)
-    # Within a class: its tokens, its distinct words and one place for unknown words.
-    in_class = np.zeros(CLASSES, np.int64)
-    for _, end, n in endings:
-        in_class[class_of(end, common)] += n
-    mass = np.log10(counts.sum(axis=0) + 0.5 * (in_class + 1))
+    common = {e: i for i, e in enumerate([e for _, e, _ in endings if e != END][:CLASSES - SHARED - 1], 1)}
     top = words.orderBy(F.desc("n"), "word").limit(FREQUENT).toArrow()
     frequent = dict(zip(top["word"].to_pylist(), top["n"].to_pylist()))
-    scores = (log_class / np.log(10) - mass).astype(np.float32)
+    own = [w for w, n in frequent.items() if n >= OFTEN and w != END][:OWN_WORDS]
+    own.sort(key=lambda w: class_of(ending(w), common))
+    own_class = np.array([class_of(ending(w), common) for w in own], np.int64)
+    first = np.searchsorted(own_class, np.arange(CLASSES + 1)) + np.arange(CLASSES + 1)
+    unit = dict(zip(own, (np.arange(len(own)) + own_class + 1).tolist()))
+    # The rare words of a class: their tokens, their number and one place for unknown words.
+    rare_tokens, rare_words = np.zeros(CLASSES, np.int64), np.ones(CLASSES, np.int64)
+    for n, end, many in endings:
+        rare_tokens[class_of(end, common)] -= n
+        rare_words[class_of(end, common)] += many
+    counts = np.zeros(first[-1], np.int64)
+    for word, c in zip(own, own_class):
+        counts[unit[word]] = frequent[word]
+        rare_tokens[c] -= frequent[word]
+        rare_words[c] -= 1
+    counts[first[:-1]] = rare_tokens
+    mass = np.log10(rare_tokens + 0.5 * rare_words)
     base = np.log10(total + 0.5 * (distinct + 1))
-    shared = docs.sparkSession.sparkContext.broadcast((scores, frequent))
+    driver = docs.sparkSession.sparkContext
+    shared = driver.broadcast((frequent, unit))
     version = uuid.uuid4().hex
 
     def describe(found: list[bytes]) -> np.ndarray:
-        known = shared.value[1]
-        return np.stack([np.array([class_of(ending(w), common) for w in found], np.int64),
-                         np.array([known.get(w, 0) for w in found], np.int64)], 1)
-
-    def run(batches):
-        memo, table = per_worker("words", version, lambda: WordMemo(describe)), shared.value[0]
+        """Unit, whether its count is known here, and the log10 shares of the word in all and in its unit."""
+        frequent, unit = shared.value
+        out = np.zeros((len(found), 4))
+        for row, word in zip(out, found):
+            c, n = class_of(ending(word), common), frequent.get(word, 0)
+            own = np.log10(n + 0.5) if n else 0.0
+            row[:] = unit.get(word, first[c]), n > 0, own - base, 0.0 if word in unit else own - mass[c]
+        return out
+
+    def encode(batches):
+        memo = per_worker("words", version, lambda: WordMemo(describe))
         for batch in batches:
-            ids = batch.column("doc_id").to_numpy()
-            row_ids = batch.column("row_id").to_numpy()
-            for first, texts in slices(batch.column("text").to_pylist()):
+            kept = [batch.column(c) for c in ("doc_id", "row_id", "learn")]
+            for at, texts in slices(batch.column("text").to_pylist()):
                 split = [tokens(t) for t in texts]
                 sizes = np.array([len(w) for w in split])
                 flat = list(chain.from_iterable(split))
                 rows = memo.rows(flat)
-                known = rows[:, 1] > 0
-                own = np.where(known, np.log10(rows[:, 1] + 0.5), 0)
-                model = table[_contexts(rows[:, 0], sizes), rows[:, 0]] + own
                 starts = np.cumsum(sizes) - sizes
-                sums = [np.add.reduceat(x, starts) for x in (known.astype(np.int64), own - base, model)]
-                n, at = len(texts), slice(first, first + len(texts))
+                known, alone, inside = np.add.reduceat(rows[:, 1:], starts).T
+                units = rows[:, 0].astype("<i4")
+                coded = [units[a:a + n].tobytes() for a, n in zip(starts, sizes)]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(ids[at]), pa.array(row_ids[at]), pa.nulls(n, pa.binary()), pa.array(sizes),
-                     pa.array(sums[0]), pa.array(sums[1]), pa.array(sums[2].astype(float))], names)
+                    [*(k.slice(at, len(texts)) for k in kept), pa.nulls(len(texts), pa.binary()),
+                     pa.array(coded, pa.binary()), pa.array(sizes), pa.array(known.astype(np.int64)),
+                     pa.array(alone), pa.array(inside)], names)
                 # Rare words wait for their counts.
-                rest = np.flatnonzero(~known)
-                owner = np.repeat(np.arange(n), sizes)[rest] + first
+                rest = np.flatnonzero(rows[:, 1] == 0)
                 if len(rest):
+                    owner = pa.array(np.repeat(np.arange(len(texts)), sizes)[rest] + at)
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array(ids[owner]), pa.array(row_ids[owner]),
-                         pa.array([flat[i] for i in rest], pa.binary()), pa.nulls(len(rest), pa.int64()),
-                         pa.nulls(len(rest), pa.int64()), pa.nulls(len(rest), pa.float64()),
-                         pa.nulls(len(rest), pa.float64())], names)
-
-    names = ["doc_id", "row_id", "word", "n_tokens", "n_known", "base_score", "score"]
-    rows = docs.select(F.col("doc_id").cast("long"), F.monotonically_increasing_id().alias("row_id"), "text")
-    scored = store(rows.mapInArrow(
-        run, "doc_id long, row_id long, word binary, n_tokens long, n_known long, base_score double, score double"),
-        "scored")
-    own = F.log10(F.coalesce("n", F.lit(0)) + 0.5)
-    rare = (scored.filter("word is not null").select("doc_id", "row_id", "word")
+                        [*(k.take(owner) for k in kept), pa.array([flat[i] for i in rest], pa.binary()),
+                         *(pa.nulls(len(rest), t) for t in (
+                             pa.binary(), pa.int64(), pa.int64(), pa.float64(), pa.float64()))], names)
+
+    names = ["doc_id", "row_id", "learn", "word", "units", "n_tokens", "n_known", "base_score", "score"]
+    rows = docs.select(F.col("doc_id").cast("long"), F.monotonically_increasing_id().alias("row_id"),
+                       F.coalesce(learn_from, F.lit(False)).alias("learn"), "text")
+    sums = "n_tokens long, n_known long, base_score double, score double"
+    coded = store(rows.mapInArrow(
+        encode, f"doc_id long, row_id long, learn boolean, word binary, units binary, {sums}"), "coded-texts")
+    whole = coded.filter("word is null")
+    model = train(whole.filter("learn").select("row_id", "units"), Model(first, counts))
+    learned = driver.broadcast(model.table)
+
+    def run(batches):
+        mine = Model(first, counts, learned.value)
+        for batch in batches:
+            found = []
+            for _, sizes, units, before in _sequences(batch.column("units")):
+                each = np.concatenate([mine.log_probability(before[at:at + 8 * STEP], units[at:at + 8 * STEP])
+                                       for at in range(0, len(units), 8 * STEP)])
+                found.append(np.add.reduceat(each, np.cumsum(sizes) - sizes))
+            if found:
+                inside = batch.column("score").to_numpy()
+                yield pa.RecordBatch.from_arrays(
+                    [*(batch.column(c) for c in kept[:-1]),
+                     pa.array(inside + np.concatenate(found) / np.log(10))], kept)
+
+    kept = ["doc_id", "row_id", *names[5:]]
+    scored = whole.select(*kept, "units").mapInArrow(run, f"doc_id long, row_id long, {sums}")
+    own_share = F.log10(F.coalesce("n", F.lit(0)) + 0.5)
+    rare = (coded.filter("word is not null").select("doc_id", "row_id", "word")
             .join(words.select("word", "n"), "word", "left")
-            .select("doc_id", "row_id", F.lit(0).alias("n_tokens"), F.col("n").isNotNull().cast("long").alias("n_known"),
-                    own.alias("base_score"), own.alias("score")))
-    return (scored.filter("word is null").drop("word").unionByName(rare)
-            .groupBy("row_id", "doc_id").agg(*[F.sum(c).alias(c) for c in names[3:]])
+            .select("doc_id", "row_id", F.lit(0).cast("long").alias("n_tokens"),
+                    F.col("n").isNotNull().cast("long").alias("n_known"),
+                    own_share.alias("base_score"), own_share.alias("score")))
+    return (scored.unionByName(rare)
+            .groupBy("row_id", "doc_id").agg(*[F.sum(c).alias(c) for c in kept[2:]])
             .select("doc_id", "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"),
                     "base_score", "score"))
-

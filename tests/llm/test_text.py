@@ -9,6 +9,7 @@ import zlib
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -225,14 +226,32 @@ def test_language_model(docs, rows, no_docs):
     assert language_model.score(docs, F.lit(False)).filter("n_known > 0").count() == 0
 
 
-def test_model_classes_are_normalised_and_learned():
+def test_word_vectors_are_normalised_and_learned():
+    """Each word is followed by one of two others, which word frequencies alone can't tell."""
     rng = np.random.default_rng(0)
-    c = language_model.CLASSES
-    counts = rng.poisson(3, (c * c, c)) * (np.arange(c * c)[:, None] % 2 == np.arange(c) % 2)
-    found = language_model.train(counts)
-    assert np.allclose(np.exp(found).sum(axis=1), 1)
-    alone = np.log((counts.sum(axis=0) + 0.5) / counts.sum())
-    assert (counts * found).sum() > (counts * alone).sum() + 0.5 * counts.sum()
+    sizes = np.ones(language_model.CLASSES, np.int64)
+    sizes[1:10] = 5
+    first = np.append(0, np.cumsum(sizes))
+    units = [0]
+    for _ in range(40_000):
+        units.append((units[-1] * 7 + 3 + int(rng.integers(2))) % first[-1])
+    units = np.array(units, np.int32)
+    (_, _, units, before), = language_model._sequences(pa.array([units.astype("<i4").tobytes()], pa.binary()))
+    counts = np.bincount(units, minlength=first[-1])
+    model = language_model.Model(first, counts)
+    for at in range(0, 10 * len(units), 1_000):
+        at %= len(units)
+        model.learn(before[at:at + 1_000], units[at:at + 1_000])
+    every = model.log_probability(np.repeat(before[500:501], first[-1], axis=0), np.arange(first[-1]))
+    assert np.exp(every).sum() == pytest.approx(1, abs=1e-4)
+    alone = np.log(counts[units] / len(units)).mean()
+    assert model.log_probability(before, units).mean() > alone + 1
+
+
+def test_contexts_stay_inside_their_text():
+    texts = [np.array(t, "<i4").tobytes() for t in ([5, 6, 7, 8, 9], [4], [3, 2])]
+    runs = list(language_model._sequences(pa.array(texts, pa.binary()), most=1_000))
+    assert runs[0][3].tolist() == [[0, 0, 0], [5, 0, 0], [6, 5, 0], [7, 6, 5], [8, 7, 6], [0, 0, 0], [0, 0, 0], [3, 0, 0]]
 
 
 @pytest.fixture(scope="module")
@@ -246,6 +265,11 @@ def held(doc_id, folds):
     return zlib.crc32(str(doc_id).encode()) % folds
 
 
+def test_word_vectors_beat_frequencies_on_held_out_texts(spark, data_dir):
+    found = jobs.document_likelihood(spark, data_dir).toPandas().query("held_out")
+    assert (found.score - found.base_score).sum() > 0.45 * found.n_tokens.sum()
+
+
 def test_held_out_toxicity(spark, data_dir):
     data_dir = data_dir.replace("sf0.01", "sf0.1")  # the smaller folder has 38 toxic texts to learn from
     scores = jobs.toxicity_scores(spark, data_dir).toPandas().set_index("doc_id")
