@@ -2,13 +2,12 @@
 
 Two streams read the landed feed files:
 
-* the clean stream keeps each variant's latest fetch as streaming state. A
-  micro-batch updates the state of its own variants and upserts their rows into the
-  clean table, so it never reads what earlier batches brought. A late row changes
-  no state; its variant's row is written again as it is;
+* the clean stream merges each micro-batch into the clean table, where the latest
+  fetch of a variant stays. A variant whose latest fetch is invalid keeps a row
+  without a product, so that a late row can't bring an earlier fetch back;
 * the quarantine stream appends invalid rows, with a reason, as they arrive.
 
-Progress and state are kept in the checkpoint folders. A micro-batch that a stop
+Progress is kept in the checkpoint folders. A micro-batch that a stop
 cut short is run again with the same rows, which leaves the same tables.
 """
 
@@ -22,7 +21,7 @@ from pyspark.sql.types import DoubleType, LongType, StringType, StructField, Str
 from fitweave import schemas
 from fitweave.dimensions import BASE_NAMES
 from fitweave.operators import feed as feedops
-from fitweave.sources.keyed_tables import BUCKETS, read_keyed, replace_rows, touched_buckets
+from fitweave.sources.keyed_tables import BUCKETS, merge_latest, read_keyed
 
 CLEAN = StructType(
     [StructField("index", LongType()), StructField("key", LongType()),
@@ -41,30 +40,21 @@ def _source(spark: SparkSession, source_dir: str, files: str | None,
     return reader.parquet(source_dir)
 
 
-def latest_fetches(feed: DataFrame) -> DataFrame:
-    """The latest row of each variant; on a stream, of the variants that got new rows."""
-    return (feed.groupBy("ProductUrlId").agg(F.max_by(F.struct(*feed.columns), "fetched_at").alias("row"))
-            .select("row.*"))
-
-
-def write_clean(current: DataFrame, clean_table: str, buckets: int = BUCKETS) -> None:
-    """Upsert the current rows of some variants; an invalid one leaves a row without a product."""
-    current = current.persist()
-    try:
-        valid = feedops.normalize_feed(feedops.validate_feed(current), keep_fetched_at=True)
-        rows = current.select(F.col("ProductUrlId").alias("index")).join(valid, "index", "left")
-        replace_rows(rows.select(*CLEAN.names), clean_table, "index",
-                     touched_buckets(current, "ProductUrlId", buckets), buckets)
-    finally:
-        current.unpersist()
+def write_clean(feed: DataFrame, clean_table: str, buckets: int = BUCKETS) -> None:
+    """Merge feed rows into the clean table, normalised; an invalid one has no product."""
+    valid = F.when(feedops.is_valid_feed_row(), F.struct(*feedops.normalized_columns()))
+    rows = feedops.with_stripped_measures(feed).select("ProductUrlId", "fetched_at", valid.alias("_valid"))
+    merge_latest(rows.select(F.col("ProductUrlId").alias("index"),
+                             *[F.col(f"_valid.{c}").alias(c) for c in CLEAN.names[1:-1]], "fetched_at"),
+                 clean_table, "index", "fetched_at", buckets=buckets)
 
 
 def start_feed_stream(spark: SparkSession, source_dir: str, clean_table: str, checkpoint_dir: str,
                       available_now: bool = True, max_files_per_trigger: int | None = None,
                       files: str | None = None, buckets: int = BUCKETS) -> StreamingQuery:
     """Start the clean stream; with ``available_now`` it stops when caught up."""
-    current = latest_fetches(_source(spark, source_dir, files, max_files_per_trigger))
-    writer = (current.writeStream.outputMode("update")
+    feed = _source(spark, source_dir, files, max_files_per_trigger)
+    writer = (feed.writeStream
               .foreachBatch(lambda rows, _: write_clean(rows, clean_table, buckets))
               .option("checkpointLocation", checkpoint_dir))
     return (writer.trigger(availableNow=True) if available_now else writer).start()

@@ -63,3 +63,12 @@ def test_the_feed_stream_restarts_with_rows_to_come(spark, odd_dir):
     assert_same_rows(rows_of_spark(feed_stream.read_clean(spark, f"{base}/clean")),
                      rows_of_spark(current.select(*feed_stream.CLEAN.names)))
     assert spark.read.parquet(f"{base}/bad").count() == feedops.quarantine_feed(feed).count()
+
+
+def test_the_feed_stream_keeps_no_state(spark, odd_dir):
+    """The clean table itself says which fetch of a variant is the latest."""
+    base = new_work_path(spark, "stream")
+    spark.read.parquet(f"{odd_dir}/size_feed.parquet").write.parquet(f"{base}/in")
+    query = feed_stream.start_feed_stream(spark, f"{base}/in", f"{base}/clean", f"{base}/ck", buckets=4)
+    query.awaitTermination()
+    assert query.lastProgress["numInputRows"] > 0 and not query.lastProgress["stateOperators"]
