@@ -6,7 +6,8 @@ from fitweave.operators import feed as feedops
 from fitweave.plans import refresh
 from fitweave.plans.common import charts_from_dir
 from fitweave.session import new_work_path
-from fitweave.sources.keyed_tables import merge_latest, read_keyed, replace_rows, touched_buckets
+from fitweave.sources.keyed_tables import (add_latest, merge_latest, read_keyed, read_latest, replace_rows,
+                                            touched_buckets)
 from fitweave.streaming import feed_stream
 from tests.conftest import assert_same_rows, rows_of_spark
 
@@ -50,6 +51,27 @@ def test_charts_follow_the_feed(spark, odd_dir):
                      rows_of_spark(charts_from_dir(spark, odd_dir)))
 
 
+def test_an_update_adds_files_and_rewrites_none(spark):
+    """Late rows and repeats add nothing; a later row hides the one it replaces."""
+    path, schema = new_work_path(spark, "versions"), spark.createDataFrame([], SCHEMA).schema
+    stored = {}
+    for update in ([(1, 5, "a"), (2, 5, "b"), (2, 5, "b")], [(1, 3, "late"), (3, 1, None)], [(2, 9, "new")], [(2, 9, "new")]):
+        add_latest(spark.createDataFrame(update, SCHEMA), path, "id", "at")
+        assert stored.items() <= files(path).items()
+        stored = files(path)
+    assert_same_rows(rows_of_spark(read_latest(spark, path, schema, "id", "at")), [(1, 5, "a"), (2, 9, "new"), (3, 1, None)])
+    assert spark.read.parquet(path).count() == 5
+
+
+def test_a_feed_update_rewrites_no_stored_rows(spark, odd_dir):
+    feed, table = spark.read.parquet(f"{odd_dir}/size_feed.parquet"), new_work_path(spark, "feed")
+    refresh.upsert_feed(feed.filter("ProductUrlId % 2 = 0"), table)
+    stored = files(table)
+    refresh.upsert_feed(feed.filter("ProductUrlId % 2 = 1"), table)
+    assert stored.items() < files(table).items()
+    assert_same_rows(rows_of_spark(refresh.read_current_feed(spark, table)), rows_of_spark(feedops.current_feed(feed)))
+
+
 def test_the_feed_stream_restarts_with_rows_to_come(spark, odd_dir):
     """Three parts land one after the other, out of order in time; the stream stops after each."""
     feed = spark.read.parquet(f"{odd_dir}/size_feed.parquet")
