@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from fitweave.dimensions import BASE_NAMES
 from fitweave.operators.charts import HEADER
 from fitweave.operators.feed import is_valid_feed_row, normalized_columns, with_stripped_measures
+from fitweave.session import write_new
 
 BLOCK_DAYS = 30  # a product's changes are worked out in blocks of this many days
 
@@ -28,7 +29,7 @@ def variant_versions(feed: DataFrame) -> DataFrame:
     Copies, and fetches that change nothing, don't end a span. While a
     variant's latest row is invalid it has no version. ``until`` is null for the current one.
     """
-    rows = (with_stripped_measures(feed.dropDuplicates(["ProductUrlId", "fetched_at"]))
+    rows = (with_stripped_measures(feed)
             .select(F.col("ProductUrlId").alias("variant"), "fetched_at",
                     F.when(is_valid_feed_row(), F.struct(*normalized_columns())).alias("state")))
     order = Window.partitionBy("variant").orderBy("fetched_at")
@@ -46,9 +47,9 @@ def chart_history(feed: DataFrame) -> DataFrame:
 
     Each change of a product is matched with the versions that held then. Both are
     keyed by product and block of time, so a product fetched very often is spread
-    over many tasks.
+    over many tasks. The versions are needed several times and written once.
     """
-    versions = variant_versions(feed)
+    versions = write_new(variant_versions(feed), "variant_versions")
 
     def block(time: Column) -> Column:
         return F.floor(F.unix_timestamp(time) / (BLOCK_DAYS * 86_400))

@@ -52,3 +52,9 @@ def test_corrections_equal_advice_on_rebuilt_charts(spark, mid_dir, odd_dir):
     for data_dir in (mid_dir, odd_dir):
         assert check_against_sql(shoppers.advice_corrections(spark, data_dir), data_dir,
                                  shoppers.ADVICE_CORRECTIONS_SQL) > 0
+
+
+def test_the_feed_is_read_once_for_a_history(spark, small_dir):
+    """Variant versions are stored, so that later steps don't sort the raw feed again."""
+    history = feed.size_chart_history(spark, small_dir)
+    assert history.inputFiles() and not [f for f in history.inputFiles() if "size_feed" in f]
