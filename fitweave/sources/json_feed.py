@@ -21,12 +21,14 @@ from fitweave import schemas
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 
-def write_json_arrays(df: DataFrame, path: str, mode: str = "overwrite", max_bytes: int = 32 << 20) -> None:
+def write_json_arrays(df: DataFrame, path: str, mode: str = "overwrite", max_bytes: int = 32 << 20,
+                      compression: str = "none") -> None:
     """Write ``df`` as files that each hold one JSON array of flat objects.
 
     Objects are dealt to arrays by their bytes: none is larger than ``max_bytes``,
     unless a single object is. Spark's ``to_json`` renders them (nulls omitted, empty
-    strings kept); only the framing runs in Python.
+    strings kept); only the framing runs in Python. ``read_json_feed`` also reads files
+    written with a ``compression`` such as gzip.
     """
 
     def frame(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -45,7 +47,8 @@ def write_json_arrays(df: DataFrame, path: str, mode: str = "overwrite", max_byt
     objects = df.select(F.to_json(F.struct(*df.columns),
                                   {"timestampFormat": TIMESTAMP_FORMAT}).alias("_json"))
     # One row is one array, and one row goes into each file.
-    objects.mapInArrow(frame, "value string").write.mode(mode).option("maxRecordsPerFile", 1).text(path)
+    objects.mapInArrow(frame, "value string").write.mode(mode).option("maxRecordsPerFile", 1).text(
+        path, compression=compression)
 
 
 def read_json_feed(spark: SparkSession, path: str,

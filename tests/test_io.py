@@ -60,3 +60,13 @@ def test_json_arrays_have_a_size_limit(spark, tmp_path):
     assert_same_rows(rows_of_spark(read_json_feed(spark, str(tmp_path / "feed"), df.schema)), rows)
     write_json_arrays(df.limit(0), str(tmp_path / "none"))
     assert read_json_feed(spark, str(tmp_path / "none"), df.schema).count() == 0
+
+
+def test_json_arrays_can_be_compressed(spark, tmp_path):
+    rows = [(i, "é, \"quoted\" and padded ") for i in range(2_000)]
+    df = spark.createDataFrame(rows, "id long, text string")
+    for kind in ("none", "gzip"):
+        write_json_arrays(df.coalesce(1), str(tmp_path / kind), compression=kind)
+        assert_same_rows(rows_of_spark(read_json_feed(spark, str(tmp_path / kind), df.schema)), rows)
+    plain, packed = (sum(os.path.getsize(f) for f in (tmp_path / k).glob("part-*")) for k in ("none", "gzip"))
+    assert packed < plain / 5
