@@ -98,13 +98,13 @@ def long_residuals(matches: DataFrame, names: list[str] = BASE_NAMES) -> DataFra
         .filter(F.col("r").isNotNull())
 
 
-def garment_measure(name: str) -> Column:
+def garment_measure(name: str, garment=F.col) -> Column:
     """What a body measure is taken from to give the residual; null if unmeasured."""
-    measured = F.when(F.col(name) != 0, F.col(name))
+    measured = F.when(garment(name) != 0, garment(name))
     if name == "shoulder":
         return measured * 2
     if name == "pelvis":
-        return F.coalesce(F.when(F.col("waist") != 0, F.col("waist")), measured)
+        return F.coalesce(F.when(garment("waist") != 0, garment("waist")), measured)
     return measured
 
 

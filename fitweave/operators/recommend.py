@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from fitweave.dimensions import BASE_NAMES, SHOPPER_BODY
 from fitweave.operators.fit import residual, sex_of_gender, sized_garments, wearer_side
+from fitweave.operators.size_scores import count_best_sizes
 
 SHOPPER_DIMS = [d for d, _ in SHOPPER_BODY]
 
@@ -120,32 +121,14 @@ def advice_corrections(requests: DataFrame, bodies: DataFrame, history: DataFram
             .filter(~F.col("advised_then").eqNullSafe(F.col("advised_now"))))
 
 
-def count_hits(advised: DataFrame) -> DataFrame:
-    """Per category and gender: scored pairs, and those whose best size is the one worn.
-
-    Pairs without a counted dimension (null ``_b``) are skipped by counting
-    only non-null results; a filter here would be pushed into the join and
-    evaluate the scoring twice.
-    """
-    return (advised.groupBy("category", "gender")
-            .agg(F.count("_b").alias("pairs"),
-                 F.count(F.when(F.col("_b.size") == F.col("worn"), 1)).alias("hits"))
-            .filter(F.col("pairs") > 0)
-            .withColumn("hit_rate", F.col("hits") / F.col("pairs")))
-
-
 def hit_rate(charts: DataFrame, panel: DataFrame, ease: DataFrame) -> DataFrame:
     """How often the advised size equals the size each panel wearer wears.
 
-    Every product is paired with the wearers whose usual size it has.  The chart
-    and its ease go along, so each pair is scored at every size in place.
+    Every product is paired with the wearers whose usual size it has, and each
+    pair is scored at every size.
     """
-    sized = with_ease(charts, ease, BASE_NAMES).select(
-        "category", "gender", sex_of_gender(F.col("gender")).alias("sex"), "chart",
-        *[f"e_{d}" for d in BASE_NAMES], F.explode("chart.size").alias("worn"))
-    wearers = wearer_side(panel).withColumnRenamed("_worn", "worn")
-    return count_hits(sized.join(wearers, ["sex", "worn"])
-                      .select("category", "gender", "worn", best_in_chart(BASE_NAMES).alias("_b")))
+    advised = ease_columns(ease, BASE_NAMES).withColumn("sex", sex_of_gender(F.col("gender")))
+    return count_best_sizes(charts, wearer_side(panel).withColumnRenamed("_worn", "worn").join(advised, "sex"))
 
 
 def holdout_hit_rate(charts: DataFrame, panel: DataFrame) -> DataFrame:
@@ -168,12 +151,10 @@ def holdout_hit_rate(charts: DataFrame, panel: DataFrame) -> DataFrame:
     same = F.col("category").eqNullSafe(F.col("_category")) & (F.col("gender") == F.col("_gender"))
     left = {d: F.col(f"nt_{d}") - F.col(f"n_{d}") for d in BASE_NAMES}
     held_out = own.join(totals, same).select(
-        "_category", "_gender", F.col("worn").alias("_worn"), *[f"u_{d}" for d in BASE_NAMES],
+        "category", "gender", "worn", *[f"u_{d}" for d in BASE_NAMES],
         *[F.when(left[d] > 0, (F.col(f"st_{d}") - F.col(f"s_{d}")) / left[d]).alias(f"e_{d}")
           for d in BASE_NAMES])
-    sized = charts.select("category", "gender", "chart", F.explode("chart.size").alias("worn"))
-    return count_hits(sized.join(held_out, same & (F.col("worn") == F.col("_worn")))
-                      .select("category", "gender", "worn", best_in_chart(BASE_NAMES).alias("_b")))
+    return count_best_sizes(charts, held_out)
 
 
 def size_mix(advice: DataFrame) -> DataFrame:
