@@ -16,6 +16,7 @@ from fitweave.operators.feed import is_valid_feed_row, normalized_columns, with_
 from fitweave.session import write_new
 
 BLOCK_DAYS = 30  # a product's changes are worked out in blocks of this many days
+VERSIONS = 100_000  # about as many versions are matched with changes in one task
 
 
 def _changed(state: Column, order: Window) -> Column:
@@ -60,19 +61,23 @@ def chart_history(feed: DataFrame) -> DataFrame:
     held = (versions.join(last, "key").withColumn("block", F.explode(F.sequence(
         block(F.col("since")), F.coalesce(block(F.col("until")), "_last")))).drop("_last"))
     known = (F.col("v.since") <= F.col("c.at")) & (F.col("v.until").isNull() | (F.col("c.at") < F.col("v.until")))
-    at_change = changes.alias("c").join(
-        held.alias("v"), (F.col("c.key") == F.col("v.key")) & (F.col("c.block") == F.col("v.block")) & known, "left")
-    sizes = (at_change.select("c.key", "c.at", F.when(F.col("v.index").isNotNull(), F.struct(
+    # With more versions there are more tasks, each of which needs no more memory.
+    tasks = 1 + versions.count() // VERSIONS
+    at_change = changes.repartition(tasks, "key", "block").alias("c").join(
+        held.repartition(tasks, "key", "block").alias("v"), (F.col("c.key") == F.col("v.key")) & (F.col("c.block") == F.col("v.block")) & known, "left")
+    # Grouping by the block as well leaves the rows where the join has put them.
+    sizes = (at_change.select("c.key", "c.block", "c.at", F.when(F.col("v.index").isNotNull(), F.struct(
         *(F.col(f"v.{c}").alias(c) for c in ["index", "size", *BASE_NAMES, *HEADER]))).alias("entry"))
-        .repartition("key", "at").groupBy("key", "at", "entry.size").agg(F.min_by("entry", "entry.index").alias("entry")))
+        .groupBy("key", "block", "at", "entry.size").agg(F.min_by("entry", "entry.index").alias("entry")))
     entry = F.transform(F.array_sort(F.collect_list("entry")), lambda e: F.struct(
         *(e[c].alias(c) for c in ["index", "size", *BASE_NAMES])))
-    charts = sizes.groupBy("key", "at").agg(
+    charts = sizes.groupBy("key", "block", "at").agg(
         F.min_by("entry", "entry.index").alias("_first"), entry.alias("chart")).select(
-        "key", "at", F.when(F.size("chart") > 0, F.struct(
+        "key", "block", "at", F.when(F.size("chart") > 0, F.struct(
             *(F.col(f"_first.{c}").alias(c) for c in HEADER), "chart")).alias("state"))
-    order = Window.partitionBy("key").orderBy("at")
-    return (charts.withColumn("_new", _changed(F.col("state"), order)).filter("_new")
+    in_block, order = Window.partitionBy("key", "block").orderBy("at"), Window.partitionBy("key").orderBy("at")
+    moved = charts.withColumn("_new", _changed(F.col("state"), in_block)).filter("_new")
+    return (moved.withColumn("_new", _changed(F.col("state"), order)).filter("_new")
             .select("key", F.col("at").alias("valid_from"), F.lead("at").over(order).alias("valid_to"), "state")
             .filter(F.col("state").isNotNull()).select("key", "valid_from", "valid_to", "state.*"))
 

@@ -1,5 +1,6 @@
 """Charts as of a past time, against charts rebuilt for each time."""
 
+import re
 from collections import defaultdict
 
 import pytest
@@ -58,3 +59,13 @@ def test_the_feed_is_read_once_for_a_history(spark, small_dir):
     """Variant versions are stored, so that later steps don't sort the raw feed again."""
     history = feed.size_chart_history(spark, small_dir)
     assert history.inputFiles() and not [f for f in history.inputFiles() if "size_feed" in f]
+
+
+def test_charts_are_grouped_where_their_versions_are(spark, small_dir, capsys, monkeypatch):
+    """Versions matched with each change aren't shuffled once more to group them into charts."""
+    monkeypatch.setattr("fitweave.operators.chart_history.VERSIONS", 100, raising=False)
+    feed.size_chart_history(spark, small_dir).explain()
+    shuffled_by = re.findall(r"hashpartitioning\(([^)]*)\)", capsys.readouterr().out)
+    assert any("block#" in columns for columns in shuffled_by)
+    # Only the distinct times of change are dealt out by product and time.
+    assert len([c for c in shuffled_by if re.search(r"key#\d+L, at#\d+, \d+$", c)]) == 1
