@@ -5,9 +5,9 @@ vector of a token is the sum of the input vectors of the words before it, each
 scaled by weights of its position; a word's score is the product of its output
 vector with the context, plus a bias. Words fall into classes by their ending (the
 most common endings have a class each, the others share some). The model first predicts the class
-and then the word among the frequent words of the class, so batched matrix products
-over few rows give normalised log-probabilities. The rare words of a class share a pair
-of vectors and divide its probability by their corpus frequency.
+and then, in one or two steps, the word among the frequent words of the class, so batched
+matrix products over few rows give normalised log-probabilities. The rare words of a class share
+a pair of vectors and divide its probability by their corpus frequency.
 
 The vocabulary is every word seen often enough, so it grows with the corpus. Training
 covers all texts in rounds: each task runs noise-contrastive estimation in numpy over its
@@ -17,7 +17,6 @@ averaged by how often each task saw their word.
 
 from __future__ import annotations
 
-import uuid
 import zlib
 from collections import Counter
 from collections.abc import Iterator
@@ -28,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fitweave.llm.common import WordMemo, per_worker, slices, store
+from fitweave.llm.common import slices, store
 
 CLASSES = 96
 SHARED = 16               # of these, classes for the less common endings
@@ -41,7 +40,10 @@ STEP = 2_048              # tokens of a training step
 RATE = 0.1
 PARTS = 4                 # rounds that cover the corpus once, each another part of it
 ENOUGH = 4_000_000        # tokens to learn from; a smaller corpus is read up to 8 times
+TASK_TOKENS = 4_000_000   # tokens of a round for one task, once every core has a task
 FREQUENT = 200_000        # words whose counts every task gets; others are joined
+BLOCK = 8                 # tokens compared with a node at once
+TINY = 1e-30              # keeps the logarithm of an empty slot finite
 END = b"\n"               # the token after a text's last word, which no word can equal
 
 
@@ -63,6 +65,20 @@ def class_of(end: bytes, common: dict[bytes, int]) -> int:
     return common.get(end) or CLASSES - 1 - zlib.crc32(end[-1:]) % SHARED
 
 
+class Places(dict):
+    """Places of the frequent words; any other word has the place of its class, after theirs."""
+
+    def __init__(self, frequent: list[bytes], common: dict[bytes, int]):
+        super().__init__(zip(frequent, range(len(frequent))))
+        self.common, self.size = common, len(frequent)
+
+    def __reduce__(self) -> tuple:
+        return Places, (list(self), self.common)
+
+    def __missing__(self, word: bytes) -> int:
+        return self.size + class_of(ending(word), self.common)
+
+
 def count_words(docs: DataFrame) -> DataFrame:
     """word, ending and n for every distinct token of ``docs(text)``, as a stored table."""
     flush = 1_000_000
@@ -92,81 +108,165 @@ def count_words(docs: DataFrame) -> DataFrame:
 class Model:
     """Vectors of the units: per class, the unit of its rare words and then its own words.
 
-    ``table`` holds a row for each input vector, output vector (with its bias), class
-    vector and context position; the last column sums squared gradients. ``first``
-    has each class's first unit, and then the number of units.
+    A class chooses among its units in one or two steps: its node has ``width`` slots for its most
+    frequent units and for further nodes, which hold ``width`` of the others each. So a
+    token is compared with some slots of one or two nodes and not with its whole class.
+
+    ``table`` holds a row for each input vector, slot (with its bias), class vector and context
+    position; the last column sums squared gradients. ``first`` has each class's first
+    unit, and then the number of units.
     """
 
     def __init__(self, first: np.ndarray, counts: np.ndarray, table: np.ndarray | None = None):
         self.first, self.counts, units = first, counts, first[-1]
         self.class_of = np.repeat(np.arange(CLASSES), np.diff(first))
-        in_class = np.add.reduceat(counts + 0.5, first[:-1])
-        self.share = ((counts + 0.5) / in_class[self.class_of]).astype(np.float32)
+        self.width = width = max(32, int(np.ceil(np.sqrt(np.diff(first).max()))))
+        self.slot, inner = np.zeros(units, np.int64), []  # inner: the slots that stand for further nodes
+        for c in range(CLASSES):
+            own = first[c] + np.argsort(-counts[first[c]:first[c + 1]], kind="stable")
+            more = max(0, -(-(len(own) - width) // (width - 1)))
+            near, far = own[:width - more], own[width - more:]
+            self.slot[near] = c * width + np.arange(len(near))
+            self.slot[far] = (CLASSES + len(inner)) * width + np.arange(len(far))
+            inner.extend((c + 1) * width - more + np.arange(more))
+        self.inner = np.array(inner, np.int64)
+        weights, in_class = self.by_row(counts + 0.5)
+        weights = weights.reshape(-1, width)
+        self.share = (weights / weights.sum(axis=1, keepdims=True)).astype(np.float32)
         self.class_share = (in_class / in_class.sum()).astype(np.float32)
         if table is None:
-            table = np.random.default_rng(1).normal(0, 0.1, (2 * units + CLASSES + CONTEXT, SIZE + 2))
-            table[units:2 * units, SIZE] = np.log(self.share)
-            table[2 * units:2 * units + CLASSES, SIZE] = np.log(self.class_share)
+            table = np.random.default_rng(1).normal(0, 0.1, (units + weights.size + CLASSES + CONTEXT, SIZE + 2))
+            table[units:-CLASSES - CONTEXT, SIZE] = np.log(self.share.ravel() + TINY)
+            table[-CLASSES - CONTEXT:-CONTEXT, SIZE] = np.log(self.class_share)
             table[-CONTEXT:] = 1
             table[:, -1] = 0
         self.table = table.astype(np.float32)
-        self.inputs, self.outputs, self.classes, self.scales = np.split(
-            self.table, [units, 2 * units, 2 * units + CLASSES])
-
-    def _context(self, before: np.ndarray) -> np.ndarray:
-        out = np.ones((len(before), SIZE + 1), np.float32)
-        out[:, :SIZE] = sum(self.inputs[before[:, i], :SIZE] * self.scales[i, :SIZE] for i in range(CONTEXT))
-        return out
-
-    def _choices(self, units: np.ndarray) -> Iterator[tuple[np.ndarray | slice, np.ndarray, np.ndarray, np.ndarray]]:
-        """Which tokens choose among which vectors, their noise, and the choice: first classes, then units."""
-        classes = self.class_of[units]
-        yield slice(None), self.classes, self.class_share, classes
-        order = np.argsort(classes, kind="stable")
-        ends = np.searchsorted(classes[order], np.arange(CLASSES + 1))
-        for c in np.flatnonzero((np.diff(ends) > 0) & (np.diff(self.first) > 1)):
-            rows, at = order[ends[c]:ends[c + 1]], slice(self.first[c], self.first[c + 1])
-            yield rows, self.outputs[at], self.share[at], units[rows] - self.first[c]
+        self.inputs, slots, self.classes, self.scales = np.split(
+            self.table, np.cumsum([units, weights.size, CLASSES]))
+        self.nodes = slots.reshape(-1, width, SIZE + 2)
+
+    def by_row(self, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Counts of the units as counts of the slots and of the classes."""
+        slots = np.zeros((CLASSES + len(self.inner)) * self.width, counts.dtype)
+        slots[self.slot] = counts
+        slots[self.inner] = slots.reshape(-1, self.width)[CLASSES:].sum(axis=1)
+        return slots, slots.reshape(-1, self.width)[:CLASSES].sum(axis=1)
+
+    def _context(self, before: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
+        """The words' vectors, and the contexts made of them with a last one of zeros that fills up blocks."""
+        words = [self.inputs[b] for b in before.T]
+        out = np.zeros((len(before) + 1, SIZE + 2), np.float32)
+        for word, scale in zip(words, self.scales):
+            out[:-1] += word * scale
+        out[:-1, SIZE:] = 1, 0
+        return words, out
+
+    def _choices(self, units: np.ndarray) -> Choices:
+        slot = self.slot[units]
+        far = np.flatnonzero(slot >= CLASSES * self.width)
+        chosen = np.concatenate([slot, slot[far]])
+        chosen[far] = self.inner[slot[far] // self.width - CLASSES]
+        return Choices(np.concatenate([np.arange(len(units)), far]), chosen // self.width, chosen % self.width)
 
     def log_probability(self, before: np.ndarray, units: np.ndarray) -> np.ndarray:
         """Natural-log probability of each unit after those ``before`` it."""
-        context, out = self._context(before), np.zeros(len(units))
-        for rows, vectors, _, chosen in self._choices(units):
-            scores = context[rows] @ vectors[:, :-1].T
-            scores -= scores.max(axis=1, keepdims=True)
-            out[rows] += scores[np.arange(len(scores)), chosen] - np.log(np.exp(scores).sum(axis=1))
-        return out
+        (_, context), made = self._context(before), self._choices(units)
+        out = _log_share(context[:-1] @ self.classes.T, np.arange(len(units)), self.class_of[units])
+        scores = context[made.tokens] @ self.nodes[made.nodes[made.node_of]].transpose(0, 2, 1)
+        inside = _log_share(scores.reshape(-1, self.width), made.row, made.chosen)
+        return out + np.bincount(made.token, inside, len(out))
 
     def learn(self, before: np.ndarray, units: np.ndarray) -> None:
         """One step of noise-contrastive estimation."""
-        context = self._context(before)
-        back = np.zeros((len(units), SIZE), np.float32)
-        for rows, vectors, share, chosen in self._choices(units):
-            mine, noise, each = context[rows], NOISE * share, np.arange(len(chosen))
-            # Log-odds that a token comes from the noise and not from the data.
-            against = -vectors[:, :-1]
-            against[:, -1] += np.log(noise)
-            odds = mine @ against.T
-            with np.errstate(over="ignore"):
-                error = noise / (1 + np.exp(odds, out=odds))
-            error[each, chosen] += error[each, chosen] / noise[chosen] - 1
-            back[rows] += error @ vectors[:, :SIZE]
-            _descend(vectors, error.T @ mine)
-        scale_grads = np.stack([(back * self.inputs[before[:, i], :SIZE]).sum(axis=0) for i in range(CONTEXT)])
-        grads = np.concatenate([back * self.scales[i, :SIZE] for i in range(CONTEXT)])
-        seen = before.T.ravel()
-        order = np.argsort(seen, kind="stable")
-        words, starts = np.unique(seen[order], return_index=True)
-        touched = self.inputs[words]
-        _descend(touched, np.add.reduceat(grads[order], starts))
-        self.inputs[words] = touched
-        _descend(self.scales, scale_grads)
+        (words, context), made = self._context(before), self._choices(units)
+        error, back = _errors(context[None, :-1], self.classes[None], self.class_share[None],
+                              np.zeros(1, np.int64), np.arange(len(units)), self.class_of[units])
+        _descend(self.classes, error[0].T @ context[:-1])
+
+        mine, nodes = context[made.tokens], self.nodes[made.nodes]
+        error, found = _errors(mine, nodes, self.share[made.nodes], made.node_of, made.row, made.chosen)
+        back += found[:len(back)]
+        back[made.token[len(back):]] += found[len(back):]
+        _descend(nodes, made.per_node(error.transpose(0, 2, 1) @ mine))
+        self.nodes[made.nodes] = nodes
+
+        back[:, SIZE:] = 0
+        seen, place = np.unique(before.T.ravel(), return_inverse=True)
+        grads = np.zeros((len(seen), SIZE + 2), np.float32)
+        for i, part in enumerate(np.array(back.T[:SIZE], np.float64, order="C")):
+            grads[:, i] = np.bincount(place, np.outer(self.scales[:, i], part).ravel())
+        touched = self.inputs[seen]
+        _descend(touched, grads)
+        self.inputs[seen] = touched
+        _descend(self.scales, np.stack([np.einsum("ti,ti->i", w, back) for w in words]))
+
+
+class Choices:
+    """Choices of tokens at nodes, in blocks that belong to one node each.
+
+    Of choice i, ``token`` is the token, ``row`` its place in the blocks and ``chosen`` the
+    slot. Of the blocks, ``tokens`` has the tokens (-1: none) and ``node_of`` the place in
+    ``nodes``. Blocks of one size let a single matrix product serve all nodes. The
+    first blocks of all nodes come first, then the second ones of the fullest nodes, and so on.
+    """
+
+    def __init__(self, token: np.ndarray, node: np.ndarray, chosen: np.ndarray):
+        self.token, self.chosen = token, chosen
+        order = np.argsort(node.astype(np.uint16), kind="stable")
+        nodes, start, n = np.unique(node[order], return_index=True, return_counts=True)
+        fullest = np.argsort(-n, kind="stable")
+        self.nodes, rank = nodes[fullest], np.argsort(fullest)
+        self.having = np.cumsum(np.bincount(-(-n // BLOCK))[::-1])[-2::-1]  # nodes with a first block, a second one...
+        begin = np.cumsum(self.having) - self.having
+        self.node_of = np.arange(self.having.sum()) - np.repeat(begin, self.having)
+        place = np.arange(len(token)) - np.repeat(start, n)
+        self.row = np.empty(len(token), np.int64)
+        self.row[order] = (begin[place // BLOCK] + np.repeat(rank, n)) * BLOCK + place % BLOCK
+        self.tokens = np.full((len(self.node_of), BLOCK), -1)
+        self.tokens.ravel()[self.row] = token
+
+    def per_node(self, values: np.ndarray) -> np.ndarray:
+        """Sum the blocks' values for each node, in place."""
+        at = self.having[0]
+        for n in self.having[1:]:
+            values[:n] += values[at:at + n]
+            at += n
+        return values[:self.having[0]]
+
+
+def _log_share(scores: np.ndarray, row: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+    """Natural-log probability of the chosen column in the given rows."""
+    scores -= scores.max(axis=1, keepdims=True)
+    mine = scores[row, chosen]
+    return mine - np.log(np.exp(scores, out=scores).sum(axis=1))[row]
+
+
+def _errors(context: np.ndarray, vectors: np.ndarray, share: np.ndarray, node_of: np.ndarray,
+            row: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Gradients of the blocks' scores and of each choice's context.
+
+    A score's gradient is how likely its slot is to be data, less what the data chose.
+    """
+    # Log-odds that a token comes from the noise and not from the data.
+    noise, against = NOISE * share, -vectors
+    against[..., SIZE] += np.log(noise + TINY)
+    against = against[node_of]
+    error = context @ against.transpose(0, 2, 1)
+    with np.errstate(over="ignore"):
+        np.exp(error, out=error)
+    error += 1
+    np.divide(noise[node_of][:, None], error, out=error)
+    at = row // error.shape[1], row % error.shape[1], chosen
+    error[at] += error[at] / noise[node_of[at[0]], chosen] - 1
+    return error, -(error @ against).reshape(-1, SIZE + 2)[row]
 
 
 def _descend(vectors: np.ndarray, grads: np.ndarray) -> None:
     """Move each vector against its gradient, by less the more it has moved before."""
-    vectors[:, -1] += (grads ** 2).mean(axis=1)
-    vectors[:, :grads.shape[1]] -= RATE * grads / np.sqrt(vectors[:, -1:] + 1e-6)
+    moved = np.einsum("...i,...i->...", grads, grads) / (SIZE + 1)
+    grads *= (-RATE / np.sqrt(vectors[..., -1] + moved + 1e-6))[..., None]
+    grads[..., -1] = moved
+    vectors += grads
 
 
 def _sequences(column: pa.Array, most: int = 500_000) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
@@ -190,6 +290,9 @@ def train(texts: DataFrame, model: Model) -> Model:
     total = int(model.counts.sum())
     rounds = PARTS * int(np.clip(-(-ENOUGH // max(total, 1)), 1, 8)) if total else 0
     rows_of_part = 4_096
+    # Every task sends all vectors, so it gets texts enough to be worth it, but no core stays idle.
+    cores = texts.sparkSession.sparkContext.defaultParallelism
+    tasks = cores * max(1, -(-total // (PARTS * TASK_TOKENS * cores)))
 
     def add(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
         out = sum(np.frombuffer(x.as_buffer(), np.float32).astype(np.float64) for x in rows["sums"])
@@ -209,8 +312,7 @@ def train(texts: DataFrame, model: Model) -> Model:
                     for at in range(0, len(units), STEP):
                         mine.learn(before[at:at + STEP], units[at:at + STEP])
             if seen.any():
-                weight = np.concatenate([seen, seen, np.add.reduceat(seen, model_first[:-1]),
-                                         np.full(CONTEXT, seen.sum())]) + 1e-3
+                weight = np.concatenate([seen, *mine.by_row(seen), np.full(CONTEXT, seen.sum())]) + 1e-3
                 sums = np.column_stack([mine.table * weight[:, None], weight]).astype(np.float32)
                 parts = [sums[i:i + rows_of_part].tobytes() for i in range(0, len(sums), rows_of_part)]
                 yield pa.RecordBatch.from_arrays(
@@ -218,11 +320,11 @@ def train(texts: DataFrame, model: Model) -> Model:
 
         model_first, model_counts = model.first, model.counts
         # Sum in two steps, so that no task gets a part from every task of a large corpus.
-        found = (texts.filter(F.pmod(F.xxhash64("row_id"), F.lit(PARTS)) == step % PARTS)
-                 .select("units").mapInArrow(run, schema)
-                 .withColumn("salt", F.pmod(F.spark_partition_id(), F.lit(64)))
-                 .groupBy("part", "salt").applyInArrow(add, schema)
-                 .groupBy("part").applyInArrow(add, schema)).collect()
+        found = store(texts.filter(F.pmod(F.xxhash64("row_id"), F.lit(PARTS)) == step % PARTS)
+                      .select("units").coalesce(tasks).mapInArrow(run, schema)
+                      .withColumn("some", F.shiftright(F.spark_partition_id(), 4))
+                      .groupBy("part", "some").applyInArrow(add, schema)
+                      .groupBy("part").applyInArrow(add, schema), "vectors").collect()
         if found:
             sums = np.frombuffer(b"".join(r["sums"] for r in sorted(found)), np.float32).reshape(-1, SIZE + 3)
             model = Model(model.first, model.counts, sums[:, :-1] / sums[:, -1:])
@@ -264,39 +366,36 @@ def score(docs: DataFrame, learn_from: Column) -> DataFrame:
     counts[first[:-1]] = rare_tokens
     mass = np.log10(rare_tokens + 0.5 * rare_words)
     base = np.log10(total + 0.5 * (distinct + 1))
+    # Unit of each place, and the log10 shares of its word in all and in its unit. A rare word's count is added later.
+    places = Places(list(frequent), common)
+    class_at = np.array([class_of(ending(w), common) for w in frequent] + list(range(CLASSES)))
+    share = np.append(np.log10(np.array(list(frequent.values()), np.int64) + 0.5), np.zeros(CLASSES))
+    unit_at = np.array([unit.get(w, -1) for w in frequent] + [-1] * CLASSES)
+    inside_at = np.where(unit_at < 0, share - mass[class_at], 0)
+    unit_at = np.where(unit_at < 0, first[class_at], unit_at).astype("<i4")
     driver = docs.sparkSession.sparkContext
-    shared = driver.broadcast((frequent, unit))
-    version = uuid.uuid4().hex
-
-    def describe(found: list[bytes]) -> np.ndarray:
-        """Unit, whether its count is known here, and the log10 shares of the word in all and in its unit."""
-        frequent, unit = shared.value
-        out = np.zeros((len(found), 4))
-        for row, word in zip(out, found):
-            c, n = class_of(ending(word), common), frequent.get(word, 0)
-            own = np.log10(n + 0.5) if n else 0.0
-            row[:] = unit.get(word, first[c]), n > 0, own - base, 0.0 if word in unit else own - mass[c]
-        return out
+    shared = driver.broadcast((places, unit_at, share - base, inside_at))
 
     def encode(batches):
-        memo = per_worker("words", version, lambda: WordMemo(describe))
+        places, unit_at, alone_at, inside_at = shared.value
         for batch in batches:
             kept = [batch.column(c) for c in ("doc_id", "row_id", "learn")]
             for at, texts in slices(batch.column("text").to_pylist()):
                 split = [tokens(t) for t in texts]
                 sizes = np.array([len(w) for w in split])
                 flat = list(chain.from_iterable(split))
-                rows = memo.rows(flat)
+                place = np.fromiter(map(places.__getitem__, flat), np.int64, len(flat))
                 starts = np.cumsum(sizes) - sizes
-                known, alone, inside = np.add.reduceat(rows[:, 1:], starts).T
-                units = rows[:, 0].astype("<i4")
+                known, alone, inside = (np.add.reduceat(x, starts) for x in (
+                    (place < places.size).astype(np.int64), alone_at[place], inside_at[place]))
+                units = unit_at[place]
                 coded = [units[a:a + n].tobytes() for a, n in zip(starts, sizes)]
                 yield pa.RecordBatch.from_arrays(
                     [*(k.slice(at, len(texts)) for k in kept), pa.nulls(len(texts), pa.binary()),
-                     pa.array(coded, pa.binary()), pa.array(sizes), pa.array(known.astype(np.int64)),
+                     pa.array(coded, pa.binary()), pa.array(sizes), pa.array(known),
                      pa.array(alone), pa.array(inside)], names)
                 # Rare words wait for their counts.
-                rest = np.flatnonzero(rows[:, 1] == 0)
+                rest = np.flatnonzero(place >= places.size)
                 if len(rest):
                     owner = pa.array(np.repeat(np.arange(len(texts)), sizes)[rest] + at)
                     yield pa.RecordBatch.from_arrays(

@@ -248,6 +248,23 @@ def test_word_vectors_are_normalised_and_learned():
     assert model.log_probability(before, units).mean() > alone + 1
 
 
+def test_words_of_a_large_class_are_chosen_in_two_steps():
+    rng = np.random.default_rng(0)
+    sizes = np.ones(language_model.CLASSES, np.int64)
+    sizes[3] = 1_000
+    first = np.append(0, np.cumsum(sizes))
+    counts = rng.integers(1, 100, first[-1])
+    model = language_model.Model(first, counts)
+    assert 2 * model.width < 100  # slots a token is compared with, beside the classes
+    before, units = rng.integers(0, first[-1], (2_000, language_model.CONTEXT)), rng.integers(0, first[-1], 2_000)
+    alone = model.log_probability(before, units).mean()
+    for _ in range(20):
+        model.learn(before, units)
+    assert model.log_probability(before, units).mean() > alone + 1
+    every = model.log_probability(np.repeat(before[:1], first[-1], axis=0), np.arange(first[-1]))
+    assert np.exp(every).sum() == pytest.approx(1, abs=1e-4)
+
+
 def test_contexts_stay_inside_their_text():
     texts = [np.array(t, "<i4").tobytes() for t in ([5, 6, 7, 8, 9], [4], [3, 2])]
     runs = list(language_model._sequences(pa.array(texts, pa.binary()), most=1_000))
